@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velotrip.operators import approx, hours, riders, stations, trips
 from velotrip.plans import report, sql
-from velotrip.sources.tables import read_rentals, read_stations
+from velotrip.session import scratch_uri
+from velotrip.sources import export_lines, store
+from velotrip.sources.tables import read_export_lines_table, read_rentals, read_stations
 
 # Station used by the station filters when run over the trip tables: the
 # busiest registered station.
@@ -221,3 +223,44 @@ def approx_heavy_hitter_routes(spark: SparkSession, tables_dir: str) -> DataFram
 def sample_rentals_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A one-percent reproducible sample of distinct rentals."""
     return approx.sample_rentals_per_station(read_rentals(spark, tables_dir), 0.01)
+
+
+# ------------------------------------------------------- export-file checks
+
+
+def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header status and data-line count of every export file."""
+    return export_lines.header_check(read_export_lines_table(spark, tables_dir))
+
+
+def csv_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inferred type of every header column of every export file."""
+    return export_lines.infer_file_schemas(read_export_lines_table(spark, tables_dir))
+
+
+def csv_malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine malformed export lines and load the good ones.
+
+    Malformed lines go to a new Parquet table under the shared folder, the
+    well-formed lines to a typed rentals table beside it; the quarantine is
+    read back and returned.
+    """
+    quarantine_uri = scratch_uri(spark, "export-quarantine")
+    good_uri = scratch_uri(spark, "export-rentals")
+    export_lines.quarantine(read_export_lines_table(spark, tables_dir), quarantine_uri, good_uri)
+    return spark.read.parquet(quarantine_uri)
+
+
+# ------------------------------------------------------------ stored tables
+
+
+def table_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All rentals saved to a new date-partitioned store and loaded back."""
+    return store.store_roundtrip(read_rentals(spark, tables_dir), scratch_uri(spark, "rentals-store"))
+
+
+def rental_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rentals written as a new Parquet table and read back."""
+    uri = scratch_uri(spark, "rentals-dedup")
+    trips.deduplicate(read_rentals(spark, tables_dir)).write.mode("errorifexists").parquet(uri)
+    return spark.read.parquet(uri)
