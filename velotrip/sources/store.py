@@ -79,3 +79,7 @@ def store_roundtrip(df: DataFrame, uri: str, format: str = "parquet") -> DataFra
     write_rentals(df, uri, format=format, partition_by_date=True, mode="errorifexists")
     return load_rentals(df.sparkSession, uri, format=format)
 
+
+
+# A round trip through the store gives back exactly the input rows.
+ROUNDTRIP_SQL = "SELECT * FROM rentals"
