@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velotrip.operators import approx, hours, riders, stations, trips
-from velotrip.plans import report, sql
+from velotrip.plans import graph, models, report, sql
 from velotrip.session import scratch_uri
 from velotrip.sources import export_lines, store
 from velotrip.sources.tables import read_export_lines_table, read_rentals, read_stations
@@ -264,3 +264,31 @@ def rental_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     uri = scratch_uri(spark, "rentals-dedup")
     trips.deduplicate(read_rentals(spark, tables_dir)).write.mode("errorifexists").parquet(uri)
     return spark.read.parquet(uri)
+
+
+# --------------------------------------------------------- graphs and models
+
+
+def station_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected networks of station names linked by trips."""
+    return graph.station_components(read_rentals(spark, tables_dir))
+
+
+def station_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stationary importance of each station name in the trip graph."""
+    return graph.station_flow_rank(read_rentals(spark, tables_dir))
+
+
+def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares tariff line of price on stored duration."""
+    return models.price_model(read_rentals(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day rentals per registered station after the last day of data."""
+    return models.demand_forecast(read_rentals(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+def station_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commuter, leisure and mixed stations from hourly demand profiles."""
+    return models.station_clusters(read_rentals(spark, tables_dir))
