@@ -66,6 +66,8 @@ def load_rentals(spark: SparkSession, uri: str, format: str = "parquet") -> Data
         reader = (
             reader.schema(RENTAL_SCHEMA)
             .option("header", "true")
+            # An unquoted empty field is NULL; a quoted "" is an empty string.
+            .option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
