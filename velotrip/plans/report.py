@@ -14,7 +14,8 @@ and age sum/count for every key.  Partial aggregation collapses the
 expansion inside each task, so the only exchange carries a few hundred rows
 per task whatever the input size.  Every section, including the two
 rankings, is then derived from that small aggregate.  The three global rows
-come from a keyless aggregate and therefore exist even on empty input.
+exist even on empty input, because one zero-weight row for the global key
+joins the trips before the aggregation.
 
 ``rental_report_by_sections`` builds the same table as a union of the
 individual analyses; it reads the input once per section and serves as the
@@ -64,7 +65,12 @@ def key_measures(
     last_hour: int = 12,
 ) -> DataFrame:
     """One row per (kind, item) with rows, duration sum/count, exact
-    revenue and age sum/count, from a single scan of ``df``."""
+    revenue and age sum/count, from a single scan of ``df``.
+
+    The global key ('all', NULL) is always present: one extra row of weight
+    zero joins the trips before the aggregation, so even empty input yields
+    it (with 0 rows and NULL sums).
+    """
     hour = start_hour()
     morning = hour.between(first_hour, last_hour)
     keys = F.array(
@@ -78,21 +84,30 @@ def key_measures(
             F.col("start_station").alias("item"),
         ),
     )
+    keyed = df.select(
+        F.inline(keys),
+        F.lit(1).alias("weight"),
+        F.col("duration_minutes").cast("bigint").alias("duration"),
+        F.col("price").cast("decimal(18,4)").alias("price"),
+        F.col("age").cast("bigint").alias("age"),
+    ).where(F.col("kind").isNotNull())
+    always = df.sparkSession.range(1).select(
+        F.lit("all").alias("kind"),
+        F.lit(None).cast("string").alias("item"),
+        F.lit(0).alias("weight"),
+        F.lit(None).cast("bigint").alias("duration"),
+        F.lit(None).cast("decimal(18,4)").alias("price"),
+        F.lit(None).cast("bigint").alias("age"),
+    )
     return (
-        df.select(
-            F.inline(keys),
-            "duration_minutes",
-            "price",
-            "age",
-        )
-        .where(F.col("kind").isNotNull())
+        keyed.unionByName(always)
         .groupBy("kind", "item")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.col("duration_minutes").cast("bigint")).alias("dur_sum"),
-            F.count("duration_minutes").alias("dur_n"),
-            F.sum(F.col("price").cast("decimal(18,4)")).alias("revenue"),
-            F.sum(F.col("age").cast("bigint")).alias("age_sum"),
+            F.sum("weight").cast("bigint").alias("rows"),
+            F.sum("duration").alias("dur_sum"),
+            F.count("duration").alias("dur_n"),
+            F.sum("price").alias("revenue"),
+            F.sum("age").alias("age_sum"),
             F.count("age").alias("age_n"),
         )
     )
@@ -107,41 +122,26 @@ def rental_report(
 ) -> DataFrame:
     """The report in one scan of ``df`` (see the module docstring)."""
     measures = key_measures(df, bands, other, first_hour, last_hour)
-
-    totals = measures.where(F.col("kind") == "all").agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("age_sum").alias("age_sum"),
-        F.coalesce(F.sum("age_n"), F.lit(0)).alias("age_n"),
-    )
-    global_rows = totals.select(
-        F.inline(
-            F.array(
-                _row("total_rentals", None, F.col("rows")),
-                _row("total_revenue", None, F.col("revenue")),
-                _row("average_age", None, _ratio("age_sum", "age_n")),
-            )
-        )
-    )
-
     rank = F.row_number().over(
         Window.partitionBy("kind").orderBy(*most_first("rows", "item"))
     )
-    grouped = measures.where(F.col("kind") != "all").withColumn("rank", rank)
     kind, item, rows = F.col("kind"), F.col("item"), F.col("rows")
+    top = (F.col("rank") == 1) & (rows > 0)
     candidates = F.array(
+        F.when(kind == "all", _row("total_rentals", None, rows)),
+        F.when(kind == "all", _row("total_revenue", None, F.col("revenue"))),
+        F.when(kind == "all", _row("average_age", None, _ratio("age_sum", "age_n"))),
         F.when(kind == "station", _row("rentals_per_station", item, rows)),
         F.when(kind == "station", _row("avg_duration_per_station", item, _ratio("dur_sum", "dur_n"))),
         F.when(kind == "hour", _row("rentals_per_hour", item, rows)),
         F.when(kind == "gender", _row("rentals_by_gender", item, rows)),
         F.when(kind == "band", _row("rentals_by_age_group", item, rows)),
-        F.when((kind == "station") & (F.col("rank") == 1), _row("top_station", item, rows)),
-        F.when((kind == "morning") & (F.col("rank") == 1), _row("top_morning_station", item, rows)),
+        F.when((kind == "station") & top, _row("top_station", item, rows)),
+        F.when((kind == "morning") & top, _row("top_morning_station", item, rows)),
     )
-    group_rows = grouped.select(
+    return measures.withColumn("rank", rank).select(
         F.inline(F.filter(candidates, lambda r: r.isNotNull()))
     )
-    return global_rows.unionByName(group_rows)
 
 
 def rental_report_by_sections(df: DataFrame) -> DataFrame:
