@@ -6,11 +6,10 @@ total_revenue, average_age, rentals_per_station, avg_duration_per_station,
 rentals_per_hour, rentals_by_gender, rentals_by_age_group, top_station and
 top_morning_station.
 
-``rental_report`` reads the trips once.  Each trip is expanded into the
-keys it contributes to -- its start station, hour, gender, age band, its
-start station again when it starts in the morning, and one global key --
-and a single aggregation computes rows, duration sum/count, exact revenue
-and age sum/count for every key.  Partial aggregation collapses the
+``rental_report`` reads the trips once.  One aggregation over grouping sets
+-- start station, hour, gender, age band, start station of morning trips,
+and everything -- computes rows, duration sum/count, exact revenue and age
+sum/count for every key.  Partial aggregation collapses the
 expansion inside each task, so the only exchange carries a few hundred rows
 per task whatever the input size.  Every section, including the two
 rankings, is then derived from that small aggregate.  The three global rows
@@ -57,6 +56,18 @@ def _ratio(num: str, den: str) -> F.Column:
     return F.when(F.col(den) > 0, F.col(num).cast("double") / F.col(den))
 
 
+# grouping_id() of each grouping set over (station, hour, gender, band,
+# morning): a bit is set for every column the set does not group by.
+_SET_KINDS = {
+    0b01111: "station",
+    0b10111: "hour",
+    0b11011: "gender",
+    0b11101: "band",
+    0b01110: "morning",
+    0b11111: "all",
+}
+
+
 def key_measures(
     df: DataFrame,
     bands=AGE_BANDS,
@@ -67,42 +78,43 @@ def key_measures(
     """One row per (kind, item) with rows, duration sum/count, exact
     revenue and age sum/count, from a single scan of ``df``.
 
-    The global key ('all', NULL) is always present: one extra row of weight
-    zero joins the trips before the aggregation, so even empty input yields
-    it (with 0 rows and NULL sums).
+    The grouping sets (station; hour; gender; age band; morning and
+    station; everything) are computed by one aggregation over an expand
+    that stays inside whole-stage code generation.  The global key
+    ('all', NULL) is always present: one extra row of weight zero joins the
+    trips before the aggregation, so even empty input yields it (with 0
+    rows and NULL sums); the zero-row groups it adds elsewhere are dropped.
     """
     hour = start_hour()
-    morning = hour.between(first_hour, last_hour)
-    keys = F.array(
-        F.struct(F.lit("all").alias("kind"), F.lit(None).cast("string").alias("item")),
-        F.struct(F.lit("station").alias("kind"), F.col("start_station").alias("item")),
-        F.struct(F.lit("hour").alias("kind"), hour.cast("string").alias("item")),
-        F.struct(F.lit("gender").alias("kind"), F.col("gender").alias("item")),
-        F.struct(F.lit("band").alias("kind"), age_band("age", bands, other).alias("item")),
-        F.struct(
-            F.when(morning, F.lit("morning")).alias("kind"),
-            F.col("start_station").alias("item"),
-        ),
-    )
     keyed = df.select(
-        F.inline(keys),
+        F.col("start_station").alias("station"),
+        hour.alias("hour"),
+        F.col("gender"),
+        age_band("age", bands, other).alias("band"),
+        F.when(hour.between(first_hour, last_hour), F.lit(True)).alias("morning"),
         F.lit(1).alias("weight"),
         F.col("duration_minutes").cast("bigint").alias("duration"),
         F.col("price").cast("decimal(18,4)").alias("price"),
         F.col("age").cast("bigint").alias("age"),
-    ).where(F.col("kind").isNotNull())
+    )
     always = df.sparkSession.range(1).select(
-        F.lit("all").alias("kind"),
-        F.lit(None).cast("string").alias("item"),
+        *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("station", "string"), ("hour", "int"), ("gender", "string"), ("band", "string"),
+            ("morning", "boolean"),
+        )],
         F.lit(0).alias("weight"),
         F.lit(None).cast("bigint").alias("duration"),
         F.lit(None).cast("decimal(18,4)").alias("price"),
         F.lit(None).cast("bigint").alias("age"),
     )
-    return (
+    keys = ["station", "hour", "gender", "band", "morning"]
+    grouped = (
         keyed.unionByName(always)
-        .groupBy("kind", "item")
+        .groupingSets(
+            [["station"], ["hour"], ["gender"], ["band"], ["morning", "station"], []], *keys
+        )
         .agg(
+            F.grouping_id().alias("gid"),
             F.sum("weight").cast("bigint").alias("rows"),
             F.sum("duration").alias("dur_sum"),
             F.count("duration").alias("dur_n"),
@@ -111,6 +123,33 @@ def key_measures(
             F.count("age").alias("age_n"),
         )
     )
+    kind = None
+    for gid, name in _SET_KINDS.items():
+        cond = F.col("gid") == gid
+        kind = F.when(cond, F.lit(name)) if kind is None else kind.when(cond, F.lit(name))
+    item = (
+        F.when(F.col("kind").isin("station", "morning"), F.col("station"))
+        .when(F.col("kind") == "hour", F.col("hour").cast("string"))
+        .when(F.col("kind") == "gender", F.col("gender"))
+        .when(F.col("kind") == "band", F.col("band"))
+    )
+    return (
+        grouped.withColumn("kind", kind)
+        .where(
+            (F.col("kind") == "all")
+            | ((F.col("rows") > 0) & ((F.col("kind") != "morning") | F.col("morning")))
+        )
+        .select(
+            "kind",
+            item.alias("item"),
+            "rows",
+            "dur_sum",
+            "dur_n",
+            "revenue",
+            "age_sum",
+            "age_n",
+        )
+    )
 
 
 def rental_report(
