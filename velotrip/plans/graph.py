@@ -17,12 +17,13 @@ recomputes from the last checkpoint rather than from the trips.
 * ``station_flow_rank``: PageRank with damping 0.85 over trip counts as
   weights; the rank of names with no outgoing trip is spread evenly over
   all names.  Power iteration until the largest relative change is below
-  a tolerance.
+  a tolerance.  The only single-partition step is a sum over the rank
+  frame, which holds one row per station name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotrip.session import BROADCAST_MAX_ROWS, ensure_checkpoint_dir
@@ -94,79 +95,75 @@ def station_components(rentals: DataFrame, max_rounds: int = 1000) -> DataFrame:
 def station_flow_rank(
     rentals: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-10,
     max_rounds: int = 1000,
-    check_every: int = 10,
+    check_every: int = 5,
 ) -> DataFrame:
     """``flow_rank`` per station name: the stationary distribution of a
     walk that follows trips (weighted by count, round trips excluded) with
     probability ``damping`` and jumps to a uniformly random name otherwise;
     from a name with no outgoing trip it always jumps.  Ranks sum to 1.
 
-    With uniform jumps, that distribution is proportional to the solution
-    of x = 1 + damping * P^T x, where P holds the trip transition
-    probabilities (zero rows for names without outgoing trips).  The
-    iteration on x needs no global sum per round, so rounds chain lazily
-    and are checkpointed every ``check_every`` rounds, when the largest
-    relative change of a round is checked; x is normalised once at the end.
+    Power iteration on the rank vector.  Each name also gets a zero-weight
+    loop, so every round's inflow frame lists every name; the rank held by
+    names without outgoing trips is then one minus the total inflow, a sum
+    over that frame.  A round therefore reads the previous ranks once (a
+    broadcast join), and the error shrinks by the second eigenvalue of the
+    walk per round, not merely by the damping factor.  Rounds are
+    checkpointed every ``check_every`` rounds, when the largest relative
+    change is compared with ``tolerance``.
     """
     edges = trip_edges(rentals).where(F.col("src") != F.col("dst"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    # Hash-partitioned by destination and checkpointed with that
-    # partitioning, so each round's aggregation by destination runs where
-    # the rows already are: a round is one broadcast join and one
-    # aggregation, with no shuffle.
-    transitions = _materialise(
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-        .repartition("dst")
+    moves = edges.join(out_weight, "src").select(
+        "src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")
     )
     nodes = _materialise(
-        transitions.select(F.col("src").alias("name"))
-        .unionByName(transitions.select(F.col("dst").alias("name")))
+        moves.select(F.col("src").alias("name"))
+        .unionByName(moves.select(F.col("dst").alias("name")))
         .distinct()
     )
+    transitions = _materialise(
+        moves.unionByName(
+            nodes.select(F.col("name").alias("src"), F.col("name").alias("dst"), F.lit(0.0).alias("p"))
+        )
+    )
     n = nodes.count()
-
-    def step(x: DataFrame) -> DataFrame:
-        # x lists the names that have inflow; every other name has x = 1.
-        side = _rank_side(x, n)
-        return (
-            transitions.join(side, transitions["src"] == side["name"], "left")
+    if n == 0:
+        return nodes.select(F.col("name").alias("station_name"), F.lit(None).cast("double").alias("flow_rank"))
+    everyone = Window.partitionBy()
+
+    def step(ranks: DataFrame) -> DataFrame:
+        side = _rank_side(ranks, n)
+        inflow = (
+            transitions.join(side, transitions["src"] == side["name"])
             .groupBy("dst")
-            .agg(
-                (
-                    F.lit(1.0)
-                    + F.lit(damping) * F.sum(F.coalesce(F.col("x"), F.lit(1.0)) * F.col("p"))
-                ).alias("x")
-            )
-            .withColumnRenamed("dst", "name")
+            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+        )
+        dangling = F.lit(1.0) - F.sum("inflow").over(everyone)
+        return inflow.select(
+            F.col("dst").alias("name"),
+            (
+                F.lit((1.0 - damping) / n)
+                + F.lit(damping) * (F.col("inflow") + dangling / F.lit(n))
+            ).alias("rank"),
         )
 
-    # Start from the mean of the solution when no name is dangling.
-    x = nodes.select("name", F.lit(1.0 / (1.0 - damping)).alias("x"))
+    ranks = nodes.select("name", F.lit(1.0 / n).alias("rank"))
     for round_no in range(1, max_rounds + 1):
         if round_no % check_every == 0:
-            previous = _materialise(x)
-            x = _materialise(step(previous))
+            previous = _materialise(ranks)
+            ranks = _materialise(step(previous))
             change = (
-                x.join(previous.withColumnRenamed("x", "old"), "name", "left")
-                .agg(
-                    F.max(
-                        F.abs(F.col("x") - F.coalesce(F.col("old"), F.lit(1.0))) / F.col("x")
-                    )
-                )
+                ranks.join(previous.withColumnRenamed("rank", "old"), "name")
+                .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")))
                 .first()[0]
             )
             if change is None or change < tolerance:
                 break
         else:
-            x = step(x)
-    full = nodes.join(x, "name", "left").select(
-        "name", F.coalesce(F.col("x"), F.lit(1.0)).alias("x")
-    )
-    total = full.agg(F.sum("x")).scalar()
-    return full.select(F.col("name").alias("station_name"), (F.col("x") / total).alias("flow_rank"))
+            ranks = step(ranks)
+    return ranks.select(F.col("name").alias("station_name"), F.col("rank").alias("flow_rank"))
 
 
 STATION_COMPONENTS_SQL = """
