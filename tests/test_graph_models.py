@@ -103,16 +103,18 @@ def test_forecast_matches_brute_force_and_beats_no_change(spark, small_tables, r
         recent = sum(daily[(name, as_of - dt.timedelta(days=d))] for d in range(7)) / 7
         weekday = sum(daily[(name, as_of - dt.timedelta(days=7 * k - 1))] for k in range(1, 5)) / 4
         assert math.isclose(got[name], 0.5 * recent + 0.5 * weekday, abs_tol=1e-12)
-    # Held out: over two weeks of December, the blend is no worse than repeating the
-    # previous day's count.
+    # Held out: over two weeks of December and every registered station,
+    # the blend is no worse than repeating the previous day's count.  The
+    # forecast is an expected count, so it is scored by squared error (with
+    # a few trips per station-day, absolute error would favour predicting 0).
     blend_error = naive_error = 0.0
     for offset in range(0, 14):
         day = dt.date(2024, 12, 1) + dt.timedelta(days=offset)
         forecast = models.demand_forecast(rentals, stations, as_of=day - dt.timedelta(days=1))
-        for r in forecast.where(F.col("station_name") == "Central Station Plaza").collect():
+        for r in forecast.collect():
             actual = daily[(r.station_name, day)]
-            blend_error += abs(r.forecast - actual)
-            naive_error += abs(daily[(r.station_name, day - dt.timedelta(days=1))] - actual)
+            blend_error += (r.forecast - actual) ** 2
+            naive_error += (daily[(r.station_name, day - dt.timedelta(days=1))] - actual) ** 2
     assert blend_error <= naive_error
 
 

@@ -103,12 +103,12 @@ def station_rank(df: DataFrame) -> DataFrame:
     """Every start station ranked by rentals (ties by name, NULL last), with
     its share of all rows.
 
-    The total is a scalar subquery (one number), and the rank is a window
-    over the aggregated frame, which holds one row per station name.
+    Rank and total are windows over the aggregated frame, which holds one
+    row per station name, so the trips are read once.
     """
     counts = rentals_per_station(df)
-    total = df.agg(F.count(F.lit(1))).scalar()
     order = Window.orderBy(*most_first("rentals", "start_station"))
+    total = F.sum("rentals").over(Window.partitionBy())
     return counts.select(
         "start_station",
         "rentals",
