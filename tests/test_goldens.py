@@ -46,7 +46,9 @@ def sample(spark):
 def edges(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("edge") / "edge.csv"
     path.write_text(EDGE_CSV)
-    return read_rentals_csv(spark, str(path)).cache()
+    cached = read_rentals_csv(spark, str(path)).cache()
+    yield cached
+    cached.unpersist()
 
 
 def ids(df):

@@ -18,7 +18,9 @@ from velotrip.sources.tables import read_rentals, read_stations
 
 @pytest.fixture(scope="module")
 def rentals(spark, small_tables):
-    return read_rentals(spark, small_tables).cache()
+    cached = read_rentals(spark, small_tables).cache()
+    yield cached
+    cached.unpersist()
 
 
 @pytest.fixture(scope="module")

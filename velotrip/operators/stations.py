@@ -247,6 +247,18 @@ def peak_hour_per_station(df: DataFrame) -> DataFrame:
     )
 
 
+def round_trip_share_per_station(df: DataFrame) -> DataFrame:
+    """Per start station: rows, round trips (ending at the same station,
+    exact text; an unknown end is not a round trip) and their share.  A
+    high share marks leisure use next to the hourly profile."""
+    round_trip = F.when(F.col("end_station") == F.col("start_station"), 1).otherwise(0)
+    return (
+        df.groupBy("start_station")
+        .agg(count_rows("rentals"), F.sum(round_trip).cast("bigint").alias("round_trips"))
+        .withColumn("round_trip_share", F.col("round_trips") / F.col("rentals"))
+    )
+
+
 # ---------------------------------------------------------------- register
 
 
@@ -326,6 +338,27 @@ def unknown_stations(rentals: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def station_daily_utilization(rentals: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per registered station and day with departures: departures, the
+    register's dock capacity and departures per dock, the daily turnover
+    that rebalancing plans for.  Trips are matched by exact name and
+    aggregated per (name, day) before meeting the register."""
+    daily = (
+        rentals.where(F.col("start_station").isNotNull() & F.col("start_time").isNotNull())
+        .groupBy("start_station", start_date().alias("rental_date"))
+        .agg(count_rows("departures"))
+    )
+    register = bounded_broadcast(stations.select("station_id", "station_name", "capacity"))
+    return daily.join(register, daily["start_station"] == register["station_name"]).select(
+        "station_id",
+        "station_name",
+        "rental_date",
+        "departures",
+        "capacity",
+        (F.col("departures") / F.col("capacity")).alias("departures_per_dock"),
+    )
+
+
 RENTALS_PER_STATION_SQL = (
     "SELECT start_station, COUNT(*) AS rentals FROM rentals GROUP BY start_station"
 )
@@ -482,3 +515,18 @@ SELECT name AS station_name, CAST(start_uses AS BIGINT) AS start_uses,
 FROM names
 WHERE lower(trim(name, ' ')) NOT IN (SELECT lower(trim(station_name, ' ')) FROM stations)
 """
+
+ROUND_TRIP_SHARE_PER_STATION_SQL = """
+SELECT start_station, COUNT(*) AS rentals,
+       COUNT(*) FILTER (WHERE end_station = start_station) AS round_trips,
+       COUNT(*) FILTER (WHERE end_station = start_station) / COUNT(*) AS round_trip_share
+FROM rentals GROUP BY start_station
+"""
+
+STATION_DAILY_UTILIZATION_SQL = """
+SELECT s.station_id, s.station_name, CAST(r.start_time AS DATE) AS rental_date,
+       COUNT(*) AS departures, s.capacity, COUNT(*) / s.capacity AS departures_per_dock
+FROM rentals r JOIN stations s ON r.start_station = s.station_name
+WHERE r.start_time IS NOT NULL
+GROUP BY 1, 2, 3, 5
+"""

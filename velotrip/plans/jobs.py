@@ -225,6 +225,16 @@ def sample_rentals_per_station(spark: SparkSession, tables_dir: str) -> DataFram
     return approx.sample_rentals_per_station(read_rentals(spark, tables_dir), 0.01)
 
 
+def round_trip_share_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.round_trip_share_per_station(read_rentals(spark, tables_dir))
+
+
+def station_daily_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.station_daily_utilization(
+        read_rentals(spark, tables_dir), read_stations(spark, tables_dir)
+    )
+
+
 # ------------------------------------------------------- export-file checks
 
 

@@ -18,7 +18,7 @@ joins the trips before the aggregation.
 
 ``rental_report_by_sections`` builds the same table as a union of the
 individual analyses; it reads the input once per section and serves as the
-plain reference for the one-scan form.
+plain baseline the one-scan form is tested against.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotrip.functions import age_band, exact_revenue, most_first, start_hour
+from velotrip.functions import age_band, most_first, start_hour
 from velotrip.operators import hours, riders, stations, trips
 from velotrip.schema import AGE_BANDS, OTHER_AGE_BAND
 

@@ -49,7 +49,7 @@ def station_long_rentals(
     return query(df, sql, view, {"station": station, "minutes": minutes})
 
 
-STATION_LONG_RENTALS_ORACLE_SQL = """
+STATION_LONG_RENTALS_EXPECTED_SQL = """
 SELECT * FROM rentals
 WHERE start_station = 'Central Station Plaza' AND duration_minutes > 30
 """

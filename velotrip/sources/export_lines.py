@@ -239,17 +239,16 @@ def quarantine(lines: DataFrame, quarantine_uri: str, good_uri: str, mode: str =
     """Write malformed lines to ``quarantine_uri`` and the well-formed lines
     as typed rentals to ``good_uri`` (both Parquet).
 
-    Both outputs come from one pass over the bound lines, cached for the
-    two writes.
+    Each output is its own filtered pass over the lines rather than one
+    cached pass: re-reading the source is cheaper than holding every line
+    in executor memory or spill at scale, and each write stays a plain
+    scan-filter-write pipeline that a lost executor simply recomputes.
     """
-    faults = with_fault(bound_lines(lines)).persist()
-    try:
-        faults.where(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "line", "reason"
-        ).write.mode(mode).parquet(quarantine_uri)
-        typed_rentals(faults.where(F.col("reason").isNull())).write.mode(mode).parquet(good_uri)
-    finally:
-        faults.unpersist()
+    faults = with_fault(bound_lines(lines))
+    faults.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "line", "reason"
+    ).write.mode(mode).parquet(quarantine_uri)
+    typed_rentals(faults.where(F.col("reason").isNull())).write.mode(mode).parquet(good_uri)
 
 
 # ----------------------------------------------------------- file checks
