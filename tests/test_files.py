@@ -124,12 +124,20 @@ def test_malformed_lines(spark):
 
 
 def test_quarantine_writes_both_sides(spark, scratch):
-    q, good = f"{scratch}/q", f"{scratch}/good"
-    export_lines.quarantine(lines_frame(spark), q, good)
-    assert spark.read.parquet(q).count() == 5
-    assert spark.read.parquet(good).count() == 4
+    uri = f"{scratch}/load"
+    export_lines.quarantine(lines_frame(spark), uri)
+    malformed = export_lines.read_malformed(spark, uri)
+    assert sorted(tuple(r) for r in malformed.collect()) == sorted(
+        tuple(r) for r in export_lines.malformed_lines(lines_frame(spark)).collect()
+    )
+    loaded = export_lines.read_loaded(spark, uri)
+    assert loaded.columns == list(RENTAL_COLUMNS)
+    assert sorted(map(tuple, loaded.collect()), key=str) == sorted(
+        map(tuple, export_lines.well_formed_rentals(lines_frame(spark)).collect()), key=str
+    )
+    assert loaded.count() == 4
     with pytest.raises(AnalysisException):
-        export_lines.quarantine(lines_frame(spark), q, good)
+        export_lines.quarantine(lines_frame(spark), uri)
 
 
 def test_header_check(spark):

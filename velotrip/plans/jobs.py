@@ -251,14 +251,13 @@ def csv_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine malformed export lines and load the good ones.
 
-    Malformed lines go to a new Parquet table under the shared folder, the
-    well-formed lines to a typed rentals table beside it; the quarantine is
-    read back and returned.
+    All data lines are written in one pass to a new Parquet table under the
+    shared folder, malformed lines and typed rentals in separate
+    partitions; the quarantined lines are read back and returned.
     """
-    quarantine_uri = scratch_uri(spark, "export-quarantine")
-    good_uri = scratch_uri(spark, "export-rentals")
-    export_lines.quarantine(read_export_lines_table(spark, tables_dir), quarantine_uri, good_uri)
-    return spark.read.parquet(quarantine_uri)
+    uri = scratch_uri(spark, "export-load")
+    export_lines.quarantine(read_export_lines_table(spark, tables_dir), uri)
+    return export_lines.read_malformed(spark, uri)
 
 
 # ------------------------------------------------------------ stored tables

@@ -34,6 +34,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velotrip.schema import RENTAL_COLUMNS, RENTAL_SCHEMA
 from velotrip.session import bounded_broadcast
@@ -235,20 +236,53 @@ def well_formed_rentals(lines: DataFrame) -> DataFrame:
     return typed_rentals(with_fault(bound_lines(lines)).where(F.col("reason").isNull()))
 
 
-def quarantine(lines: DataFrame, quarantine_uri: str, good_uri: str, mode: str = "errorifexists") -> None:
-    """Write malformed lines to ``quarantine_uri`` and the well-formed lines
-    as typed rentals to ``good_uri`` (both Parquet).
+# Schema of the table written by ``quarantine``.
+LOAD_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+    + list(RENTAL_SCHEMA.fields)
+    + [T.StructField("outcome", T.StringType())]
+)
+
+
+def quarantine(lines: DataFrame, uri: str, mode: str = "errorifexists") -> None:
+    """Load export lines in one pass, quarantining the malformed ones.
 
-    Each output is its own filtered pass over the lines rather than one
-    cached pass: re-reading the source is cheaper than holding every line
-    in executor memory or spill at scale, and each write stays a plain
-    scan-filter-write pipeline that a lost executor simply recomputes.
+    Every non-empty data line is written once to the Parquet table at
+    ``uri``, partitioned by ``outcome``: 'malformed' rows keep the line
+    unchanged with its ``reason``; 'loaded' rows hold the ten typed rental
+    columns.  Both keep ``file_name`` and ``line_no``, so every loaded
+    rental can be traced to its line.  One scan, one write: nothing is
+    cached, and a lost executor recomputes only its own lines.  Read the
+    sides back with ``read_malformed`` and ``read_loaded``.
     """
     faults = with_fault(bound_lines(lines))
-    faults.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
-    ).write.mode(mode).parquet(quarantine_uri)
-    typed_rentals(faults.where(F.col("reason").isNull())).write.mode(mode).parquet(good_uri)
+    good = F.col("reason").isNull()
+    typed = typed_rentals(faults, keep=("file_name", "line_no", "line", "reason"))
+    typed.select(
+        "file_name",
+        "line_no",
+        F.when(~good, F.col("line")).alias("line"),
+        "reason",
+        *[F.when(good, F.col(name)).alias(name) for name in RENTAL_COLUMNS],
+        F.when(good, F.lit("loaded")).otherwise(F.lit("malformed")).alias("outcome"),
+    ).write.mode(mode).partitionBy("outcome").parquet(uri)
+
+
+def read_malformed(spark: SparkSession, uri: str) -> DataFrame:
+    """The quarantined lines of a table written by ``quarantine``."""
+    table = spark.read.schema(LOAD_SCHEMA).parquet(uri)
+    return table.where(F.col("outcome") == "malformed").select("file_name", "line_no", "line", "reason")
+
+
+def read_loaded(spark: SparkSession, uri: str) -> DataFrame:
+    """The typed rentals of a table written by ``quarantine``."""
+    table = spark.read.schema(LOAD_SCHEMA).parquet(uri)
+    return table.where(F.col("outcome") == "loaded").select(*RENTAL_COLUMNS)
 
 
 # ----------------------------------------------------------- file checks
