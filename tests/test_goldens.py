@@ -1,5 +1,5 @@
-"""Answers worked out by hand for two small inputs: the five-row sample
-the original analysis ships with, and ten edge rows that cover band edges,
+"""Answers worked out by hand for two small inputs: a five-row sample of
+ordinary trips, and ten edge rows that cover band edges,
 both ends of the morning, exactly 30 minutes, a repeat rider, mixed case,
 NULLs, a refund, a trip over midnight, a time in New York's daylight-saving
 gap and a tie with a NULL key."""
@@ -13,7 +13,7 @@ from velotrip.operators import hours, riders, stations, trips
 from velotrip.plans.report import rental_report, rental_report_by_sections
 from velotrip.sources.csv_files import read_rentals_csv
 
-# The five rows of the original analysis' sample file.
+# Five ordinary trips on one morning.
 SAMPLE = [
     (1, 101, 25, "M", "2025-01-01 08:10:00", "2025-01-01 08:35:00", "Station A", "Station C", 25, 4.5),
     (2, 102, 32, "F", "2025-01-01 09:00:00", "2025-01-01 09:50:00", "Station B", "Station A", 50, 7.0),

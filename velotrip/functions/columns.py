@@ -59,7 +59,7 @@ def age_band(
     """Label an age with the first inclusive band that holds it.
 
     Every age outside the bands -- under-18s, outliers and NULL -- gets
-    ``other``, as the searched CASE of the original analysis does.
+    ``other``.
     """
     col = F.col(age)
     expr = None

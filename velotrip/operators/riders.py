@@ -1,7 +1,7 @@
 """Rider analyses.
 
-The two "user" figures of the original analysis work on rentals, not on
-riders: a repeat rider counts once per trip in the average age and in the
+The two "user" figures (average age, gender counts) work on rentals, not
+on riders: a repeat rider counts once per trip in the average age and in the
 gender counts (whose column is nevertheless called ``total_users``).  The
 per-rider summaries below group by ``user_id`` and, where stated, count a
 repeated row once.
@@ -38,8 +38,7 @@ def rentals_by_age_group(
     """Rows per age band, busiest band first, then band ascending.
 
     Ages outside every band -- under-18s, outliers and NULL -- count in
-    ``other`` ('51+'), as the searched CASE of the original analysis does;
-    pass ``bands``/``other`` to separate them.
+    ``other`` ('51+'); pass ``bands``/``other`` to separate them.
     """
     return (
         df.groupBy(age_band("age", bands, other).alias("age_group"))

@@ -1,12 +1,11 @@
 """The whole analysis run over a folder of trip export files.
 
-Steps, as the original batch program takes them: read every export file
-with its own header, report the schema read, preview five rows, count the
-rows, register the rows under a SQL name and answer all the analyses in one
-report table.  Everything except the schema stays lazy: the preview, the
-count and the report are DataFrames the caller runs (or writes) when it
-wants them, so the export files are not re-read for each caption the way
-the original program re-read its CSV for every printed result.
+Steps: read every export file with its own header, report the schema
+read, preview five rows, count the rows, register the rows under a SQL name
+and answer all the analyses in one report table.  Everything except the
+schema stays lazy: the preview, the count and the report are DataFrames the
+caller runs (or writes) when it wants them, and the report reads the files
+once for all its sections.
 """
 
 from __future__ import annotations

@@ -2,8 +2,8 @@
 
 ``tables_dir`` is a folder holding ``<table>.parquet`` tables (``rentals``,
 ``stations``, ``rental_feed``, ``rental_csv``).  Each function reads what it
-needs and returns a lazy DataFrame; parameters are the defaults of the
-original analyses unless the docstring says otherwise.
+needs and returns a lazy DataFrame; parameters are the library defaults
+unless the docstring says otherwise.
 """
 
 from __future__ import annotations

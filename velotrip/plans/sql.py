@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-# Name the original analysis registers its rentals under.
+# Default SQL name of the rentals view.
 RENTALS_VIEW = "bike_rentals_view"
 
 # Long rentals from one station, with both values as named parameters.

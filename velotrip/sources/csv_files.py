@@ -1,7 +1,7 @@
 """Rentals from CSV files that share one column order, with Spark's CSV reader.
 
-This is the plain loader of the original analysis: a header line, comma
-separated fields, ``yyyy-MM-dd HH:mm:ss`` timestamps without zone.  Two
+The plain loader for one export layout: a header line, comma separated
+fields, ``yyyy-MM-dd HH:mm:ss`` timestamps without zone.  Two
 modes:
 
 * declared schema (default): no inference pass over the data; a bad cell
@@ -11,7 +11,7 @@ modes:
   ``velotrip.sources.export_lines`` for folders whose files differ in
   column order.
 * ``infer_schema=True``: Spark infers types with a full distributed pass,
-  as the original job does; one bad cell then turns its column into a
+  for exploring unknown files; one bad cell then turns its column into a
   string.
 
 Spaces around values are kept (the CSV reader's defaults for reading).
