@@ -68,6 +68,13 @@ def test_read_export_lines_numbers_every_line(spark, export_root):
     assert got == sorted(tuple(r) for r in lines_frame(spark).collect())
 
 
+def test_file_names_are_relative_to_any_root(spark, tmp_path):
+    root = tmp_path / "exports 2024" / "exports 2024"
+    write_files(root)
+    names = {r.file_name for r in export_lines.read_export_lines(spark, str(root)).collect()}
+    assert names == set(FILES)
+
+
 def test_line_numbers_survive_block_splits(spark, tmp_path):
     # One file large enough to be split into many blocks.
     lines = [HEADER] + [

@@ -87,10 +87,10 @@ def read_export_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> Da
         "first_line", F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.lit(1)
     ).drop("n")
     numbered = raw.join(bounded_broadcast(blocks), ["path", "block"])
+    # File paths come URL-encoded; the name is what follows the root folder.
     prefix = urlparse(root).path.rstrip("/") + "/"
-    relative = F.url_decode(
-        F.substring_index(F.col("path"), prefix, -1)
-    )
+    decoded = F.url_decode(F.col("path"))
+    relative = F.substr(decoded, F.instr(decoded, prefix) + F.lit(len(prefix)))
     return numbered.select(
         relative.alias("file_name"),
         (F.col("first_line") + F.col("pos") - F.col("first_pos")).cast("bigint").alias("line_no"),
