@@ -92,3 +92,21 @@ def test_batching_does_not_change_windows(spark, scratch, files):
         jobs.station_hourly_windows(jobs.read_feed(spark, landing), f"{scratch}/out", f"{scratch}/ckpt")
     )
     assert jobs.load_window_counts(spark, f"{scratch}/out").count() == 5
+
+
+def test_first_delivery_wins_within_a_batch(spark, scratch):
+    # Made-up feed: the second delivery of trip 200 lost its station and
+    # arrives in the same file as the first; it must not replace it.
+    rows = [delivery(2, 200, 5, 30, None), delivery(1, 200, 5, 20, "X"), delivery(3, 201, 6, 25, "Y")]
+    landing = f"{scratch}/landing"
+    land(spark, landing, rows, 0)
+    jobs.run_until_drained(
+        jobs.append_new_trips(jobs.read_feed(spark, landing), f"{scratch}/trips", f"{scratch}/ckpt1")
+    )
+    got = {r.rental_id: r.start_station for r in spark.read.parquet(f"{scratch}/trips").collect()}
+    assert got == {200: "X", 201: "Y"}
+    jobs.run_until_drained(
+        jobs.station_hourly_windows(jobs.read_feed(spark, landing), f"{scratch}/out", f"{scratch}/ckpt2")
+    )
+    windows = {(r.start_station, r.rentals) for r in jobs.load_window_counts(spark, f"{scratch}/out").collect()}
+    assert windows == {("X", 1), ("Y", 1)}

@@ -10,6 +10,9 @@ Every job keeps its progress in a checkpoint folder, so a stopped job
 restarted with the same checkpoint continues where it stopped, without
 losing or double counting a delivery:
 
+* ``first_deliveries`` keeps each trip's first delivery in feed order,
+  remembered per trip in Spark's state store; every job but the late
+  side output builds on it.
 * ``append_new_trips`` writes each trip once to a Parquet table through
   Spark's file sink, whose commit log makes the output exactly-once.
 * ``rentals_per_hour`` and ``revenue_per_day`` keep running aggregates of
@@ -20,8 +23,8 @@ losing or double counting a delivery:
   ``late_deliveries`` is its side output of deliveries that came after
   their window closed.
 
-State: de-duplication remembers every trip id it has seen, because a
-repeat may come however late, so state grows with the number of trips.  On a
+State: ``first_deliveries`` remembers every trip id it has seen, because
+a repeat may come however late, so state grows with the number of trips.  On a
 cluster run these jobs with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass =
 org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
@@ -82,6 +85,48 @@ def _publish_snapshot(output_uri: str):
 
 # ------------------------------------------------------------- trip table
 
+_SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+
+
+def _first_delivery_picker():
+    """The per-trip state function of ``first_deliveries``.
+
+    Built as a closure so Spark ships it to Python workers by value; the
+    workers need no copy of this package.
+    """
+
+    def pick(key, batches, state):
+        # A trip already seen in an earlier micro-batch yields nothing;
+        # otherwise its earliest delivery of this micro-batch is the first.
+        if state.exists:
+            return
+        frames = [frame for frame in batches if len(frame)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True).sort_values("feed_seq")
+        state.update((True,))
+        yield rows.head(1)
+
+    return pick
+
+
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each trip's first delivery in feed order, exactly once.
+
+    Keyed by ``rental_id``, Spark's state store remembers which trips were
+    delivered before; within a micro-batch the delivery with the lowest
+    ``feed_seq`` wins, so the result does not depend on how deliveries are
+    batched, and a later delivery that differs (a NULL filled in, say)
+    never replaces the first.
+    """
+    return feed.groupBy("rental_id").applyInPandasWithState(
+        _first_delivery_picker(),
+        FEED_SCHEMA,
+        _SEEN_STATE,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
 
 def append_new_trips(
     feed: DataFrame, table_uri: str, checkpoint_uri: str, trigger: dict | None = None
@@ -89,7 +134,7 @@ def append_new_trips(
     """Append each trip of the feed exactly once to the Parquet table at
     ``table_uri``: the first delivery of a ``rental_id`` is kept, later
     ones are dropped however late they come."""
-    trips = feed.dropDuplicates(["rental_id"]).select(*RENTAL_COLUMNS)
+    trips = first_deliveries(feed).select(*RENTAL_COLUMNS)
     return _start(
         trips.writeStream.format("parquet").outputMode("append"), checkpoint_uri, trigger, table_uri
     )
@@ -101,11 +146,12 @@ def append_new_trips(
 def rentals_per_hour(
     feed: DataFrame, output_uri: str, checkpoint_uri: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep distinct trips per hour of day (0-23 as written, all dates
-    together; NULL start time one row) current at ``output_uri``.  No
-    lateness limit: every delivered trip counts once."""
+    """Keep distinct trips per hour of day (0-23 as written by the trip's
+    first delivery, all dates together; NULL start time one row) current
+    at ``output_uri``.  No lateness limit: every delivered trip counts
+    once."""
     counts = (
-        feed.dropDuplicates(["rental_id"])
+        first_deliveries(feed)
         .groupBy(start_hour().alias("hour"))
         .agg(F.count(F.lit(1)).alias("rentals"))
     )
@@ -122,7 +168,7 @@ def revenue_per_day(
     """Keep distinct trips and their exact revenue per start date current
     at ``output_uri``."""
     totals = (
-        feed.dropDuplicates(["rental_id"])
+        first_deliveries(feed)
         .groupBy(start_date().alias("rental_date"))
         .agg(
             F.count(F.lit(1)).alias("rentals"),
@@ -176,8 +222,9 @@ def station_hourly_windows(
 ) -> StreamingQuery:
     """Distinct trips per (start station, one-hour window of start_time).
 
-    A trip counts when its first delivery arrives no later than its window
-    end plus ``close_after_hours``; later deliveries never count (they are
+    A trip counts when its first delivery (which also gives its station and
+    start time) arrives no later than its window end plus
+    ``close_after_hours``; later deliveries never count (late ones are
     ``late_deliveries``).  The lateness test uses each delivery's own
     ``received_at``, so it does not depend on how deliveries are batched.
 
@@ -195,14 +242,13 @@ def station_hourly_windows(
     """
     delay = f"{close_after_hours + 1} hours 1 minute"
     on_time = (
-        _window_columns(feed, close_after_hours)
+        _window_columns(first_deliveries(feed), close_after_hours)
         .where(~F.col("late"))
         .withColumn("event_clock", _event_clock("window_start"))
         .withWatermark("event_clock", delay)
     )
     counts = (
-        on_time.dropDuplicates(["rental_id", "event_clock"])
-        .groupBy("start_station", "event_clock", "window_start", "window_end")
+        on_time.groupBy("start_station", "event_clock", "window_start", "window_end")
         .agg(F.count(F.lit(1)).alias("rentals"))
     )
 
