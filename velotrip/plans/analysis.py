@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from velotrip.operators import trips
 from velotrip.plans.report import rental_report
 from velotrip.plans.sql import RENTALS_VIEW, register
-from velotrip.sources.export_lines import parse_export_lines, read_export_lines
+from velotrip.sources.export_lines import parse_export_lines, read_export_files
 from velotrip.sources.store import load_rentals, write_rentals
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,8 @@ class AnalysisRun:
 def load_export_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """Typed rentals from every export file under ``root``, each file read
     with its own header."""
-    return parse_export_lines(read_export_lines(spark, root, glob))
+    files = read_export_files(spark, root, glob)
+    return parse_export_lines(files.lines, files.headers)
 
 
 def run_analysis(

@@ -11,10 +11,12 @@ header's names.
 
 Everything is distributed:
 
-* ``read_export_lines`` numbers lines without ever putting a whole file in
-  one task: Spark splits large files into blocks; a tiny per-block table
-  (rows per block) gives each block's first line number by a running sum,
-  and each line adds its position inside the block.
+* ``read_export_files`` numbers lines without ever putting a whole file in
+  one task: Spark splits large files into blocks; a small checkpointed
+  per-block index gives each block's first line number by a running sum
+  (and each file's header), and each line adds its position inside the
+  block.  The files are read twice: once for the index, once for the
+  lines.
 * Headers form a one-row-per-file table that is broadcast (after a size
   check) to every task, so binding lines to their header never shuffles
   the lines, whatever file holds most of them.
@@ -30,6 +32,7 @@ spaces included.  Empty lines are skipped.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velotrip.schema import RENTAL_COLUMNS, RENTAL_SCHEMA
-from velotrip.session import bounded_broadcast
+from velotrip.session import bounded_broadcast, ensure_checkpoint_dir
 
 # The standard header of the export files.
 EXPECTED_HEADER = ",".join(RENTAL_COLUMNS)
@@ -55,13 +58,26 @@ _UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # ------------------------------------------------------------------ files
 
 
-def read_export_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """Every line of every export file under ``root`` as (``file_name``,
-    ``line_no``, ``line``).
+@dataclass(frozen=True)
+class ExportFiles:
+    """Export files read as lines: every line numbered within its file,
+    and each file's header (its line 1)."""
 
-    ``file_name`` is the file's path relative to ``root``; ``line_no``
-    counts from 1 within the file.  Large files are split into blocks read
-    by different tasks.
+    lines: DataFrame
+    headers: DataFrame
+
+
+def read_export_files(spark: SparkSession, root: str, glob: str = "*.csv") -> ExportFiles:
+    """Every export file under ``root`` as numbered lines plus headers.
+
+    The files are read twice in all.  The first pass builds a small index
+    with one row per file block -- its line count, the id of its first
+    line and that line's text -- and checkpoints it in the shared folder.
+    A block's first line number is the count of lines in the file's
+    earlier blocks plus one, and block 0's first line is the file's
+    header, so the headers come from the index without another pass.  The
+    second pass numbers every line by joining it with the index, broadcast
+    when the checkpointed index is small enough.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -75,27 +91,52 @@ def read_export_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> Da
         )
     )
     # Rows of one block are read in order by one task, so their ids are
-    # consecutive; a block's first line number is the count of lines in the
-    # file's earlier blocks, plus one.
-    blocks = raw.groupBy("path", "block").agg(
-        F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos")
-    )
+    # consecutive.
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    blocks = blocks.withColumn(
-        "first_line", F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.lit(1)
-    ).drop("n")
-    numbered = raw.join(bounded_broadcast(blocks), ["path", "block"])
+    ensure_checkpoint_dir(spark)
+    index = (
+        raw.groupBy("path", "block")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("pos").alias("first_pos"),
+            F.min_by("line", "pos").alias("first_text"),
+        )
+        .withColumn("first_line", F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.lit(1))
+        .drop("n")
+        .checkpoint(eager=True)
+    )
+
     # File paths come URL-encoded; the name is what follows the root folder.
     prefix = urlparse(root).path.rstrip("/") + "/"
-    decoded = F.url_decode(F.col("path"))
-    relative = F.substr(decoded, F.instr(decoded, prefix) + F.lit(len(prefix)))
-    return numbered.select(
-        relative.alias("file_name"),
+
+    def relative(path: Column) -> Column:
+        decoded = F.url_decode(path)
+        return F.substr(decoded, F.instr(decoded, prefix) + F.lit(len(prefix)))
+
+    lines = raw.join(bounded_broadcast(index.drop("first_text")), ["path", "block"]).select(
+        relative(F.col("path")).alias("file_name"),
         (F.col("first_line") + F.col("pos") - F.col("first_pos")).cast("bigint").alias("line_no"),
         "line",
     )
+    headers = index.where(F.col("block") == 0).select(
+        relative(F.col("path")).alias("file_name"),
+        F.lit(1).cast("bigint").alias("line_no"),
+        F.col("first_text").alias("line"),
+    )
+    return ExportFiles(lines=lines, headers=headers)
+
+
+def read_export_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """Every line of every export file under ``root`` as (``file_name``,
+    ``line_no``, ``line``).
+
+    ``file_name`` is the file's path relative to ``root``; ``line_no``
+    counts from 1 within the file.  Large files are split into blocks read
+    by different tasks; no file is ever read whole by one task.
+    """
+    return read_export_files(spark, root, glob).lines
 
 
 # ------------------------------------------------------------ line fields
@@ -117,20 +158,22 @@ def split_fields(line: Column) -> Column:
     return F.when(F.instr(line, '"') > 0, quoted).otherwise(plain)
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def headers(lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
     """One row per file: ``file_name``, ``header_line`` and ``names`` (the
-    header's column names in order)."""
-    return lines.where(F.col("line_no") == 1).select(
+    header's column names in order).  ``header_lines`` are the files' line
+    1 when already known (as from ``read_export_files``)."""
+    source = header_lines if header_lines is not None else lines
+    return source.where(F.col("line_no") == 1).select(
         "file_name",
         F.col("line").alias("header_line"),
         split_fields(F.col("line")).alias("names"),
     )
 
 
-def header_positions(lines: DataFrame) -> DataFrame:
+def header_positions(lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
     """One row per file with the 1-based position of each rental column in
     its header (0 when the header lacks it)."""
-    return headers(lines).select(
+    return headers(lines, header_lines).select(
         "file_name",
         "header_line",
         "names",
@@ -160,14 +203,16 @@ def _typed(cell: Column, data_type: str) -> Column:
     return F.when(present & _valid(cell, data_type), cell.try_cast(data_type))
 
 
-def bound_lines(lines: DataFrame) -> DataFrame:
+def bound_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
     """Non-empty data lines with their fields bound to the rental columns by
     their file's header.
 
     Columns: ``file_name``, ``line_no``, ``line``, ``field_count``, and one
     raw text cell ``_raw_<column>`` per rental column.
     """
-    positions = bounded_broadcast(header_positions(lines).drop("header_line", "names"))
+    positions = bounded_broadcast(
+        header_positions(lines, header_lines).drop("header_line", "names")
+    )
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     joined = data.join(positions, "file_name").withColumn("_fields", split_fields(F.col("line")))
     cells = [
@@ -194,10 +239,10 @@ def typed_rentals(bound: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def parse_export_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
     """Rentals from export lines: one row per non-empty data line, repeated
     lines kept, the ten typed columns in standard order."""
-    return typed_rentals(bound_lines(lines))
+    return typed_rentals(bound_lines(lines, header_lines))
 
 
 def with_fault(bound: DataFrame) -> DataFrame:
