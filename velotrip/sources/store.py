@@ -33,9 +33,10 @@ def write_rentals(
     partition_by_date: bool = True,
     mode: str = "errorifexists",
     partitions: int | None = None,
+    max_rows_per_file: int = 5_000_000,
 ) -> None:
     """Save rentals at ``uri``; ``mode`` 'errorifexists' refuses an existing
-    target."""
+    target.  No file holds more than ``max_rows_per_file`` rows."""
     out = df.select(*RENTAL_COLUMNS)
     writer_df = out
     if partition_by_date:
@@ -44,7 +45,7 @@ def write_rentals(
         writer_df = (
             out.repartitionByRange(partitions, *keys) if partitions else out.repartitionByRange(*keys)
         )
-    writer = writer_df.write.mode(mode).format(format)
+    writer = writer_df.write.mode(mode).format(format).option("maxRecordsPerFile", max_rows_per_file)
     if format == "csv":
         writer = (
             writer.option("header", "true")
