@@ -41,3 +41,14 @@ def test_report_scans_rentals_once(rentals):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1, final
+
+
+def test_header_binding_never_shuffles_lines(spark, small_tables):
+    from velotrip.sources import export_lines
+    from velotrip.sources.tables import read_export_lines_table
+
+    parsed = export_lines.parse_export_lines(read_export_lines_table(spark, small_tables))
+    plan = plan_of(parsed)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+    assert "Exchange hashpartitioning" not in plan
