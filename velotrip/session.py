@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Default row bound for a broadcast side.  Small dimension tables (station
-# register, per-file headers, per-station aggregates) sit far below it.
-BROADCAST_MAX_ROWS = 2_000_000
+# register, per-file headers, per-station aggregates) sit far below it; the
+# widest broadcast rows (a file path and a few numbers) stay near 100 bytes,
+# so a broadcast stays within tens of megabytes.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def shared_dir(spark: SparkSession) -> str:
