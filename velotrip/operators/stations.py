@@ -318,14 +318,13 @@ def station_name_variants(rentals: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("name").alias("raw_name"),
         (F.col("start_uses") + F.col("end_uses")).alias("uses"),
     )
-    register = bounded_broadcast(stations.select("station_name"))
-    exact = names.join(register, names["raw_name"] == register["station_name"], "left_anti")
-    keyed_register = bounded_broadcast(
+    register = bounded_broadcast(
         stations.select("station_name", _name_key("station_name").alias("key"))
     )
-    return exact.join(
-        keyed_register, _name_key("raw_name") == keyed_register["key"], "inner"
-    ).select("raw_name", "station_name", "uses")
+    exact = names.join(register, names["raw_name"] == register["station_name"], "left_anti")
+    return exact.join(register, _name_key("raw_name") == register["key"], "inner").select(
+        "raw_name", "station_name", "uses"
+    )
 
 
 def unknown_stations(rentals: DataFrame, stations: DataFrame) -> DataFrame:
