@@ -61,6 +61,19 @@ def scratch_uri(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/velotrip/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    The written table cuts lineage: a lost executor costs a reread, never a
+    recomputation of what came before, and a frame used twice is computed
+    once.
+    """
+    spark = df.sparkSession
+    uri = scratch_uri(spark, name)
+    df.write.parquet(uri)
+    return spark.read.schema(df.schema).parquet(uri)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
