@@ -31,21 +31,41 @@ def mixed(values: np.ndarray) -> np.ndarray:
     values *= np.uint64(0xBF58476D1CE4E5B9)
     values ^= values >> np.uint64(27)
     values *= np.uint64(0x94D049BB133111EB)
-    return values ^ values >> np.uint64(31)
+    values ^= values >> np.uint64(31)
+    return values
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+_powers: dict[int, np.ndarray] = {}
+
+
+def _powers_of(base: int, n: int) -> np.ndarray:
     """``base`` to the power of 0 to ``n`` - 1, modulo 2 to the power of 64."""
-    powers = np.full(n, base, np.uint64)
-    powers[:1] = 1
-    return np.multiply.accumulate(powers)
+    known = _powers.get(base)
+    if known is None or len(known) < n:
+        known = np.full(n + n // 4 + 1, base, np.uint64)
+        known[0] = 1
+        _powers[base] = np.multiply.accumulate(known, out=known)
+    return known[:n]
+
+
+def _running_sums(data: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * _powers_of(_BASE, len(data)), out=sums[1:])
+    return sums
 
 
 def hashed_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The hash of the bytes from each of ``starts`` up to its end."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _powers(_BASE, len(data)))])
+    sums = _running_sums(data)
     # Shifted back to the front, equal stretches have equal sums.
-    return mixed((sums[ends] - sums[starts]) * np.append(_powers(_INVERSE, len(data)), np.uint64(0))[starts])
+    return mixed((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data) + 1)[starts])
+
+
+def hashed_windows(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` bytes from each place that has so many."""
+    n = max(0, len(data) - size + 1)
+    sums = _running_sums(data)
+    return mixed((sums[size : size + n] - sums[:n]) * _powers_of(_INVERSE, n))
 
 
 def hashed_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

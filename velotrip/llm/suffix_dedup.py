@@ -23,20 +23,24 @@ from pyspark.sql import functions as F
 
 from velotrip.llm.batches import text_groups
 from velotrip.llm.cut_text import cut_spans
-from velotrip.llm.shingles import hashed_stretches
+from velotrip.llm.shingles import hashed_stretches, hashed_windows
 from velotrip.llm.suffix_order import suffix_ranks
 from velotrip.session import bounded_broadcast, stored
 
 # Bytes of the piece that a string is filed under.
 PIECE = 40
 
-# A piece that occurs more often is too common to file strings under; its
-# strings are filed one by one, under a hash of their own.
-COMMON = 3_000
+# A piece that occurs more often is too common to file strings under: with some
+# 130 bytes for each, its segments would outgrow a task.  Its strings are filed
+# one by one, under a hash of their own.
+COMMON = 100_000
 
-# Letters sorted at once, and segments held back to find equal ones.
-SORTED_LETTERS = 1_000_000
+# Segments held back where they are cut, to find equal ones; letters of
+# different segments compared at once, but for those of a single piece; and
+# strings whose suffixes are sorted at once.
 HELD_SEGMENTS = 100_000
+HELD_LETTERS = 2_000_000
+SORTED_STRINGS = 300_000
 
 SEGMENTS = "key long, doc_id long, start int, segment binary"
 SPANS = "doc_id long, start int, end int"
@@ -57,10 +61,10 @@ def string_runs(texts: list[str], length: int) -> tuple[np.ndarray, ...]:
     none = np.zeros(0, np.int64)
     if n <= 0:
         return data, none, none, none, none, none
-    places = np.arange(len(data) - PIECE + 1)
-    hashes = hashed_stretches(data, places, places + PIECE)
+    hashes = hashed_windows(data, PIECE)
     # The upper half of a hash decides, then the first place.
-    smallest = hashes & np.uint64(0xFFFFFFFF00000000) | places.astype(np.uint64)
+    smallest = hashes & np.uint64(0xFFFFFFFF00000000)
+    smallest |= np.arange(len(hashes), dtype=np.uint64)
     span, reach = length - PIECE + 1, 1
     while 2 * reach <= span:
         smallest = np.minimum(smallest[:-reach], smallest[reach:])
@@ -91,13 +95,6 @@ def run_keys(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, start int, key long")
 
 
-def _later(doc_ids: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Which places are not the first of their group; equal groups adjoin."""
-    places = np.unique(doc_ids, return_inverse=True)[1] << 32 | starts
-    first = np.minimum.reduceat(places, np.flatnonzero(np.diff(groups, prepend=-1)))
-    return places > first[groups]
-
-
 def cut_segments(docs: DataFrame, length: int) -> DataFrame:
     """Segments of the runs named in ``runs`` and ``common_runs``.
 
@@ -149,35 +146,70 @@ def _segments(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["key", "doc_id", "start", "segment"])
 
 
-def repeated_spans(doc_ids: np.ndarray, starts: np.ndarray, segments: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Spans of the strings in ``segments`` that repeat an earlier one."""
-    sizes = np.array([len(segment) for segment in segments])
-    data = np.frombuffer(b"".join([*segments, bytes(8)]), np.uint8)
-    n = len(data) - 8
-    owners = np.repeat(np.arange(len(segments)), sizes)
-    offsets = np.arange(n) - (np.cumsum(sizes) - sizes)[owners]
-    places = np.flatnonzero(offsets + length <= sizes[owners])
-    ranks = suffix_ranks(data[:n].astype(np.int64) + 1, length)
-    places = places[np.argsort(ranks[places], kind="stable")]
-    # Neighbours in suffix order are compared eight bytes at a time.
-    words = np.zeros(n, np.uint64)
-    for k in range(8):
-        words |= data[k : k + n].astype(np.uint64) << np.uint64(8 * k)
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+def later_strings(data: np.ndarray, places: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+    """Those ``places`` in ``data`` whose string also stands at an earlier one.
+
+    ``places`` ascend; ``order`` tells which of them is earlier.  The suffixes
+    of the text that their strings cover are sorted, and each string is
+    compared with its neighbour.
+    """
+    new = np.diff(places, prepend=-2) != 1
+    runs = np.flatnonzero(new)
+    counts = np.diff(np.append(runs, len(places)))
+    text = data[_ranges(places[runs], counts + length - 1)]
+    begins = np.arange(len(places)) + (np.cumsum(new) - 1) * (length - 1)
+
+    ranks = suffix_ranks(text.astype(np.int64) + 1, length)[begins]
+    by_rank = np.argsort(ranks, kind="stable")
+    sorted_begins = begins[by_rank]
+    # Eight bytes at a time, those that differ last first.
+    words = np.lib.stride_tricks.sliding_window_view(np.append(text, np.zeros(8, np.uint8)), 8)
+    words = np.ascontiguousarray(words).view(np.uint64).ravel()
     equal = np.arange(len(places) - 1)
     for step in sorted({*range(0, length - 7, 8), length - 8}, reverse=True):
-        equal = equal[words[places[equal] + step] == words[places[equal + 1] + step]]
-    new = np.ones(len(places), bool)
-    new[equal + 1] = False
-    owner, begin = owners[places], starts[owners[places]] + offsets[places]
-    later = _later(doc_ids[owner], begin, np.cumsum(new) - 1)
-    owner, begin = owner[later], begin[later]
-    order = np.lexsort((begin, owner))
-    owner, begin = owner[order], begin[order]
-    if not len(owner):
-        return owner, begin, begin
-    edge = np.flatnonzero((np.diff(owner) != 0) | (np.diff(begin) != 1))
-    first, last = np.append(0, edge + 1), np.append(edge, len(owner) - 1)
-    return doc_ids[owner[first]], begin[first], begin[last] + length
+        equal = equal[words[sorted_begins[equal] + step] == words[sorted_begins[equal + 1] + step]]
+    first = np.ones(len(places), bool)
+    first[equal + 1] = False
+    earliest = np.minimum.reduceat(order[by_rank], np.flatnonzero(first))
+    return places[by_rank[order[by_rank] > earliest[np.cumsum(first) - 1]]]
+
+
+def repeated_spans(doc_ids: np.ndarray, starts: np.ndarray, segments: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """``doc_id``, start and end of the strings in different ``segments`` that
+    repeat an earlier one, joined where they follow each other.
+
+    Strings whose hash is met once are left out of the sorting.
+    """
+    sizes = np.array([len(segment) for segment in segments])
+    firsts = np.cumsum(sizes) - sizes
+    data = np.frombuffer(b"".join(segments), np.uint8)
+    places = _ranges(firsts, sizes - length + 1)
+    hashes = hashed_windows(data, length)[places]
+    by_hash = np.argsort(hashes)
+    same = hashes[by_hash[1:]] == hashes[by_hash[:-1]]
+    met = np.zeros(len(places), bool)
+    met[by_hash[1:][same]] = met[by_hash[:-1][same]] = True
+
+    places, hashes = places[met], hashes[met]
+    owners = np.searchsorted(firsts, places, "right") - 1
+    order = np.unique(doc_ids, return_inverse=True)[1][owners] << 32 | starts[owners] + places - firsts[owners]
+    parts = 1 + len(places) // SORTED_STRINGS
+    later = [np.zeros(0, np.int64)]
+    for part in range(parts):
+        own = hashes % np.uint64(parts) == part
+        if own.any():
+            later.append(later_strings(data, places[own], order[own], length))
+    later = np.sort(np.concatenate(later))
+    owners = np.searchsorted(firsts, later, "right") - 1
+    new = np.flatnonzero((np.diff(later, prepend=-2) != 1) | (np.diff(owners, prepend=-1) != 0))
+    last = np.append(new[1:], len(later))[: len(new)] - 1
+    shift = starts[owners] - firsts[owners]
+    return doc_ids[owners[new]], (later + shift)[new], (later + shift)[last] + length
 
 
 def sort_segments(segments: DataFrame, length: int) -> DataFrame:
@@ -190,26 +222,34 @@ def sort_segments(segments: DataFrame, length: int) -> DataFrame:
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, letters, last = [], 0, None
+        held: dict[bytes, tuple[int, int]] = {}
+        letters, last = 0, None
 
         def compared() -> pa.RecordBatch:
-            doc_ids, starts, texts = zip(*held)
+            doc_ids, starts = (np.array(x) for x in zip(*held.values()))
+            found = repeated_spans(doc_ids, starts, list(held), length)
             held.clear()
-            return spans(*repeated_spans(np.array(doc_ids), np.array(starts), list(texts), length))
+            return spans(*found)
 
         for batch in batches:
-            bare = []
+            known = []
             for key, doc_id, start, segment in zip(*(column.to_pylist() for column in batch.columns)):
                 if len(segment) == 4:  # a span already known to repeat
-                    bare.append((doc_id, start, start + int.from_bytes(segment, "little")))
+                    known.append((doc_id, start, start + int.from_bytes(segment, "little")))
                     continue
-                if letters >= SORTED_LETTERS and key != last:
+                if letters >= HELD_LETTERS and key != last:
                     yield compared()
                     letters = 0
-                held.append((doc_id, start, segment))
-                letters, last = letters + len(segment), key
-            if bare:
-                yield spans(*zip(*bare))
+                place, last = (doc_id, start), key
+                earlier = held.get(segment)
+                if earlier is None:
+                    letters += len(segment)
+                else:
+                    place, later = sorted((earlier, place))
+                    known.append((*later, later[1] + len(segment)))
+                held[segment] = place
+            if known:
+                yield spans(*zip(*known))
         if held:
             yield compared()
 
