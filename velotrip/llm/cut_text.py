@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velotrip.session import bounded_broadcast, stored
+from velotrip.llm.packed import packed_by_document
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,29 +39,28 @@ def cut_spans(docs: DataFrame, spans: DataFrame, least_bytes: int = 1) -> DataFr
     ``docs`` as it was, but for its text).
     """
 
-    def cut(text: str, spans: pa.Scalar) -> tuple[int, int, int, str, str]:
+    def pack(starts: np.ndarray, ends: np.ndarray) -> bytes:
+        starts, ends = merged(starts, ends)
+        long = ends - starts >= least_bytes
+        return np.stack([starts[long], ends[long]]).astype("<i4").tobytes()
+
+    def cut(text: str, spans: bytes | None) -> tuple[int, int, int, str, str]:
         data = text.encode()
-        kept, n_spans = data, 0
-        if spans.is_valid:
-            starts, ends = merged(*(spans.values.field(name).to_numpy() for name in ("start", "end")))
-            long = ends - starts >= least_bytes
-            kept, n_spans = without_spans(data, starts[long], ends[long]), int(long.sum())
-        return len(data), len(data) - len(kept), n_spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")
+        starts, ends = np.frombuffer(spans or b"", "<i4").reshape(2, -1)
+        kept = without_spans(data, starts, ends)
+        return len(data), len(data) - len(kept), len(starts), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
         for batch in batches:
             if batch.num_rows:
-                found = [cut(t.as_py() or "", s) for t, s in zip(batch["text"], batch["spans"], strict=True)]
+                found = [cut(t.as_py() or "", s.as_py()) for t, s in zip(batch["text"], batch["spans"], strict=True)]
                 columns = [pa.array(values, kind) for values, kind in zip(zip(*found), kinds)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns, batch["row"]], names)
 
     others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
     row = F.struct(*others).alias("row")
-    per_doc = bounded_broadcast(
-        stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans-to-cut")
-    )
-    joined = docs.select("doc_id", "text", row).join(per_doc, "doc_id", "left")
+    joined = docs.select("doc_id", "text", row).join(packed_by_document(spans, pack, "spans"), "doc_id", "left")
     schema = (
         T.StructType()
         .add("doc_id", "long")

@@ -32,8 +32,8 @@ MISSED = 0.02
 # Vectors of a group compared in one task.
 BLOCK = 2_000
 
-# Rounds without a new link after which the search ends.
-IDLE_ROUNDS = 2
+# Leaders of a bucket in every round but the first, which has one.
+LEADERS = 8
 
 
 def same_slot(distance: float, slot: float = SLOT) -> float:
@@ -136,7 +136,7 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     rows without a ``vec_id``.  Other columns are ignored.
 
     Equal vectors are compared once, with their number.  Groups are found by
-    comparing the vectors of a bucket with one leader, a different one each
+    comparing the vectors of a bucket with a few leaders, different ones each
     round, as long as links turn up; within a group all links are counted.
     """
     values = F.transform("embedding", lambda x: x.cast("double"))
@@ -165,22 +165,22 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     few = 64 * angle + 6 * math.sqrt(64 * angle * (1 - angle))
 
     links = tops = None
-    idle = rounds = 0
-    while idle < IDLE_ROUNDS:
+    rounds = 0
+    while True:
         grouped = (
             placed.withColumn("top", F.col("vec_id"))
             if tops is None
             else placed.join(tops, "vec_id", "left").withColumn("top", F.coalesce("top", "vec_id"))
         )
-        order = F.xxhash64("vec_id", F.lit(rounds)).alias("order")
+        order = F.xxhash64("vec_id", F.lit(rounds))
+        slot = F.pmod(order, F.lit(LEADERS)) if rounds else F.lit(0)
+        mixed_buckets = (
+            grouped.groupBy("table", "key").agg(F.min("top").alias("low"), F.max("top").alias("high")).where("low < high")
+        )
         leaders = (
-            grouped.groupBy("table", "key")
-            .agg(
-                F.min(F.struct(order, "vec_id", "top", "signs")).alias("leader"),
-                F.min("top").alias("low"),
-                F.max("top").alias("high"),
-            )
-            .where("low < high")
+            grouped.groupBy("table", "key", slot.alias("slot"))
+            .agg(F.min(F.struct((order if rounds else F.lit(0)).alias("order"), "vec_id", "top", "signs")).alias("leader"))
+            .join(mixed_buckets, ["table", "key"])
             .select("table", "key", "leader")
         )
         pairs = (
@@ -193,9 +193,9 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
         new = stored(close_pairs(pairs, classes, cosine), "vector-links")
         rounds += 1
         if new.isEmpty():
-            idle += 1
+            if rounds > 1:
+                break
             continue
-        idle = 0
         links = new if links is None else links.union(new)
         tops = connected_components(links).toDF("vec_id", "top")
 

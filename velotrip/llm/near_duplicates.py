@@ -24,8 +24,8 @@ from velotrip.session import stored
 # At a similarity of 0.8 all 24 bands of 5 fail for one pair in 14,000.
 BANDS, ROWS = 24, 5
 
-# Rounds without a new link after which the search ends.
-IDLE_ROUNDS = 2
+# Leaders of a bucket in every round but the first, which has one.
+LEADERS = 8
 
 
 def signatures(docs: DataFrame, words: int = 5, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -102,7 +102,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     ``doc_id`` are one document.  Other columns are ignored.
 
     Equal documents count as one.  In every bucket the others are compared
-    with one leader, first the smallest and then others by chance, as long as
+    with a leader, first the smallest and then several by chance, as long as
     the bucket holds documents of different groups and links turn up.  So a
     group of any size costs a few comparisons for each of its documents.
     """
@@ -121,33 +121,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     )
 
     found = None
-    idle = rounds = 0
+    rounds = 0
     tops = None
-    while idle < IDLE_ROUNDS:
+    while True:
         grouped = (
             placed.withColumn("top", F.col("doc_id"))
             if tops is None
             else placed.join(tops, "doc_id", "left").withColumn("top", F.coalesce("top", "doc_id"))
         )
-        order = F.xxhash64("doc_id", F.lit(rounds)) if rounds else F.col("doc_id")
+        order = F.xxhash64("doc_id", F.lit(rounds))
+        slot = F.pmod(order, F.lit(LEADERS)) if rounds else F.lit(0)
+        mixed_buckets = (
+            grouped.groupBy("band", "key").agg(F.min("top").alias("low"), F.max("top").alias("high")).where("low < high")
+        )
         leaders = (
-            grouped.groupBy("band", "key")
-            .agg(F.min(F.struct(order.alias("order"), "doc_id", "top")).alias("leader"), F.min("top").alias("low"), F.max("top").alias("high"))
-            .where("low < high")
-            .select("band", "key", F.col("leader.doc_id").alias("leader"), F.col("leader.top").alias("leader_top"))
+            grouped.groupBy("band", "key", slot.alias("slot"))
+            .agg(F.min(F.struct((order if rounds else F.lit(0)).alias("order"), "doc_id", "top")).alias("leader"))
+            .join(mixed_buckets, ["band", "key"])
+            .select("band", "key", "leader")
         )
         pairs = (
             grouped.join(leaders, ["band", "key"])
-            .where("top <> leader_top")
-            .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
+            .where(F.col("top") != F.col("leader.top"))
+            .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"))
             .distinct()
         )
         new = stored(similar_pairs(pairs, sets, similarity), "near-duplicates")
         rounds += 1
         if new.isEmpty():
-            idle += 1
+            if rounds > 1:
+                break
             continue
-        idle = 0
         found = new if found is None else found.union(new)
         tops = connected_components(found).toDF("doc_id", "top")
 

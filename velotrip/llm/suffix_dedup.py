@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from velotrip.llm.batches import text_groups
 from velotrip.llm.cut_text import cut_spans
+from velotrip.llm.packed import packed_by_document
 from velotrip.llm.shingles import hashed_stretches, hashed_windows
 from velotrip.llm.suffix_order import suffix_ranks
-from velotrip.session import bounded_broadcast, stored
 
 # Bytes of the piece that a string is filed under.
-PIECE = 40
+PIECE = 32
 
 # A piece that occurs more often is too common to file strings under: with some
 # 130 bytes for each, its segments would outgrow a task.  Its strings are filed
@@ -46,6 +46,11 @@ SEGMENTS = "key long, doc_id long, start int, segment binary"
 SPANS = "doc_id long, start int, end int"
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
 def string_runs(texts: list[str], length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings filed under the same piece.
 
@@ -82,63 +87,78 @@ def string_runs(texts: list[str], length: int) -> tuple[np.ndarray, ...]:
 
 
 def run_keys(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``key`` (hash of the piece) of every run."""
+    """``doc_id``, ``run`` (its number in the text) and ``key`` of every run."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in text_groups(batches):
-            _, owners, _, starts, _, keys = string_runs(texts, length)
+            _, owners, _, _, _, keys = string_runs(texts, length)
+            numbers = np.arange(len(owners)) - np.searchsorted(owners, owners)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()).take(pa.array(owners)), pa.array(starts.astype(np.int32)), pa.array(keys)],
-                ["doc_id", "start", "key"],
+                [pa.array(doc_ids, pa.int64()).take(pa.array(owners)), pa.array(numbers.astype(np.int32)), pa.array(keys)],
+                ["doc_id", "run", "key"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, start int, key long")
+    return docs.mapInArrow(run, "doc_id long, run int, key long")
+
+
+def pack_runs(runs: np.ndarray, common: np.ndarray) -> bytes:
+    """Two bits for each run: whether its piece is repeated, and common."""
+    bits = np.zeros((runs.max() + 1, 2), np.uint8)
+    bits[runs, 0] = 1
+    bits[runs, 1] = common
+    return np.packbits(bits).tobytes()
 
 
 def cut_segments(docs: DataFrame, length: int) -> DataFrame:
-    """Segments of the runs named in ``runs`` and ``common_runs``.
+    """Segments of the runs that ``runs`` marks, as ``pack_runs`` packs them.
 
     Of equal segments met in a task only the first is sent on; the others
     repeat it and are sent as bare spans, without bytes.
     """
 
-    def flush(held: dict[bytes, tuple[int, int, int]]) -> pa.RecordBatch:
-        rows = [(key, doc_id, start, segment) for segment, (doc_id, start, key) in held.items()]
-        held.clear()
-        return _segments(rows)
+    def pieces(text: str, marks: bytes) -> Iterator[tuple[bytes, int, int]]:
+        """Bytes, place and key of each segment to send."""
+        data, _, _, starts, counts, keys = string_runs([text], length)
+        marks = np.unpackbits(np.frombuffer(marks, np.uint8))[: 2 * len(starts)]
+        repeated, common = np.pad(marks, (0, 2 * len(starts) - len(marks))).reshape(-1, 2).T.astype(bool)
+        whole, coded = repeated & ~common, data.tobytes()
+        for start, count, key in zip(starts[whole].tolist(), counts[whole].tolist(), keys[whole].tolist()):
+            yield coded[start : start + count + length - 1], start, key
+        if common.any():
+            hashes = hashed_windows(data, length).view(np.int64)
+            for start in _ranges(starts[common], counts[common]).tolist():
+                yield coded[start : start + length], start, int(hashes[start])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bytes, tuple[int, int, int]] = {}
+
+        def flush() -> pa.RecordBatch:
+            rows = [(key, doc_id, start, segment) for segment, (doc_id, start, key) in held.items()]
+            held.clear()
+            return _segments(rows)
+
         for batch in batches:
-            for row in range(batch.num_rows):
-                one = batch.slice(row, 1)
-                doc_id, named = one["doc_id"][0].as_py(), one["runs"][0].values.to_numpy()
-                data, _, _, starts, counts, keys = string_runs([one["text"][0].as_py()], length)
-                text = data.tobytes()
-                common = np.isin(starts, one["common_runs"][0].values.to_numpy())
-                pieces = []
-                for start, count, key in zip(*(x[np.isin(starts, named) & ~common].tolist() for x in (starts, counts, keys))):
-                    pieces.append((text[start : start + count + length - 1], start, key))
-                if common.any():
-                    single = np.concatenate([np.arange(a, a + c) for a, c in zip(starts[common], counts[common])])
-                    hashes = hashed_stretches(data, single, single + length).view(np.int64)
-                    pieces += [(text[a : a + length], a, key) for a, key in zip(single.tolist(), hashes.tolist())]
-                repeated = []
-                for segment, start, key in pieces:
+            later: list[list[int]] = []
+            for doc_id, text, marks in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
+                doc_id = doc_id.as_py()
+                for segment, start, key in pieces(text.as_py(), marks.as_py()):
                     earlier = held.get(segment)
                     if earlier is None or (doc_id, start) < earlier[:2]:
                         held[segment] = (doc_id, start, key)
                     if earlier is not None:
-                        later = max(earlier[:2], (doc_id, start))
-                        repeated.append((later[0], *later, len(segment).to_bytes(4, "little")))
-                if repeated:
-                    yield _segments(repeated)
+                        owner, place = max(earlier[:2], (doc_id, start))
+                        if later and later[-1][0] == owner and later[-1][1] <= place <= later[-1][2]:
+                            later[-1][2] = max(later[-1][2], place + len(segment))
+                        else:
+                            later.append([owner, place, place + len(segment)])
                 if len(held) >= HELD_SEGMENTS:
-                    yield flush(held)
+                    yield flush()
+            if later:
+                yield _segments([(owner, owner, a, (b - a).to_bytes(4, "little")) for owner, a, b in later])
         if held:
-            yield flush(held)
+            yield flush()
 
-    return docs.select("doc_id", "text", "runs", "common_runs").mapInArrow(run, SEGMENTS)
+    return docs.select("doc_id", "text", "runs").mapInArrow(run, SEGMENTS)
 
 
 def _segments(rows: list[tuple]) -> pa.RecordBatch:
@@ -146,11 +166,6 @@ def _segments(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["key", "doc_id", "start", "segment"])
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges that begin at ``starts``."""
-    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
-
-
 def later_strings(data: np.ndarray, places: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Those ``places`` in ``data`` whose string also stands at an earlier one.
 
@@ -278,13 +293,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     texts = docs.select("doc_id", "text").where(f"doc_id IS NOT NULL AND octet_length(text) >= {length}")
     runs = run_keys(texts, length)
     often = runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    named = (
-        runs.join(often, "key")
-        .groupBy("doc_id")
-        .agg(
-            F.collect_list("start").alias("runs"),
-            F.collect_list(F.when(F.col("n") > COMMON, F.col("start"))).alias("common_runs"),
-        )
-    )
-    named = stored(named, "repeated-pieces")
-    return cut_spans(docs, sort_segments(cut_segments(texts.join(bounded_broadcast(named), "doc_id"), length), length))
+    repeated = runs.join(often, "key").select("doc_id", "run", (F.col("n") > COMMON).alias("common"))
+    marked = texts.join(packed_by_document(repeated, pack_runs, "runs"), "doc_id")
+    return cut_spans(docs, sort_segments(cut_segments(marked, length), length))
