@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     long the paths are.  Links and merges are written tables: nothing is
     collected, and a busy node costs one row per task.
     """
-    links = stored(links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL").distinct(), "links")
+    links = stored(links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL").distinct(), "links", True)
     left = links.where("a <> b")
     found = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("top"))
     rounds = 0
@@ -36,6 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.min(rank(F.col("next"))).alias("next"))
             .select("node", F.least("next", rank(F.col("node")))["node"].alias("into")),
             "merges",
+            True,
         )
         ends = [merges.toDF("a", "new_a"), merges.toDF("b", "new_b")]
         left = stored(
@@ -45,9 +46,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where("a <> b")
             .distinct(),
             "links",
+            True,
         )
         found = found.join(merges.toDF("top", "into"), "top", "left").select("node", F.coalesce("into", "top").alias("top"))
         rounds += 1
-    found = stored(found, "components")
+    found = stored(found, "components", True)
     smallest = found.groupBy("top").agg(F.min("node").alias("component"))
     return found.join(smallest, "top").select("node", "component")

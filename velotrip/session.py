@@ -61,14 +61,17 @@ def scratch_uri(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/velotrip/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, task_per_core: bool = False) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     The written table cuts lineage: a lost executor costs a reread, never a
     recomputation of what came before, and a frame used twice is computed
-    once.
+    once.  With ``task_per_core`` the cluster writes no more files than it
+    has cores, which suits the many small tables of a loop.
     """
     spark = df.sparkSession
+    if task_per_core:
+        df = df.coalesce(max(1, spark.sparkContext.defaultParallelism))
     uri = scratch_uri(spark, name)
     df.write.parquet(uri)
     return spark.read.schema(df.schema).parquet(uri)
