@@ -33,7 +33,7 @@ MISSED = 0.02
 BLOCK = 2_000
 
 # Leaders of a bucket in every round but the first, which has one.
-LEADERS = 8
+LEADERS = 3
 
 
 def same_slot(distance: float, slot: float = SLOT) -> float:
@@ -159,7 +159,7 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
     hashes, tables = table_shape(classes.count(), cosine)
     placed = hashed_vectors(classes, hashes, tables).select("vec_id", "signs", F.posexplode("keys").alias("table", "key"))
-    placed = stored(placed, "vector-buckets")
+    placed = stored(placed, "vector-buckets", True)
     # Vectors so close differ in few signs: six deviations above the mean.
     angle = math.acos(cosine) / math.pi
     few = 64 * angle + 6 * math.sqrt(64 * angle * (1 - angle))
@@ -190,7 +190,7 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
             .select(F.least("vec_id", "leader.vec_id").alias("a"), F.greatest("vec_id", "leader.vec_id").alias("b"))
             .distinct()
         )
-        new = stored(close_pairs(pairs, classes, cosine), "vector-links")
+        new = stored(close_pairs(pairs, classes, cosine), "vector-links", True)
         rounds += 1
         if new.isEmpty():
             if rounds > 1:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ from velotrip.session import stored
 # At a similarity of 0.8 all 24 bands of 5 fail for one pair in 14,000.
 BANDS, ROWS = 24, 5
 
-# Leaders of a bucket in every round but the first, which has one.
-LEADERS = 8
+# Documents of a bucket compared in one task, and shingles counted at once.
+BLOCK = 500
+COUNTED = 8_192
 
 
 def signatures(docs: DataFrame, words: int = 5, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -88,6 +90,42 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
     )
 
 
+def pairs_in_buckets(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs (``a``, ``b``) of documents from different groups.
+
+    ``placed`` has ``bucket``, ``doc_id`` and ``top``, the document's group.
+    All documents of a bucket are compared, a pair of blocks at a time, and
+    one pair is returned for any two groups that are found linked.
+    """
+    sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    cut = (
+        placed.join(sizes, "bucket")
+        .select("bucket", "doc_id", "top", own.alias("own"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+        .select("bucket", "doc_id", "top", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        sizes = rows["strips"].str.len().to_numpy()
+        owners = np.repeat(np.arange(len(rows)), sizes)
+        _, strips, counts = np.unique(np.concatenate(rows["strips"].to_list()), return_inverse=True, return_counts=True)
+        shared = counts[strips] > 1
+        owners, strips = owners[shared], (np.cumsum(counts > 1) - 1)[strips[shared]]
+        common = np.zeros((len(rows), len(rows)), np.float32)
+        for start in range(0, int((counts > 1).sum()), COUNTED):
+            some = (strips >= start) & (strips < start + COUNTED)
+            held = np.zeros((len(rows), COUNTED), np.float32)
+            held[owners[some], strips[some] - start] = 1
+            common += held @ held.T
+        docs, tops = rows["doc_id"].to_numpy(), rows["top"].to_numpy()
+        close = common >= similarity * (sizes[:, None] + sizes - common)
+        a, b = np.nonzero(close & (tops[:, None] < tops))
+        _, first = np.unique(np.stack([tops[a], tops[b]]), axis=1, return_index=True)
+        return pd.DataFrame({"a": docs[a[first]], "b": docs[b[first]]})
+
+    return cut.join(sets, "doc_id").groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Groups of documents linked by near duplicates.
 
@@ -101,10 +139,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     null ``doc_id`` has a null component and is kept.  Rows that share a
     ``doc_id`` are one document.  Other columns are ignored.
 
-    Equal documents count as one.  In every bucket the others are compared
-    with a leader, first the smallest and then several by chance, as long as
-    the bucket holds documents of different groups and links turn up.  So a
-    group of any size costs a few comparisons for each of its documents.
+    Equal documents count as one.  The others of a bucket are first compared
+    with its smallest, which joins most of them at the cost of one comparison
+    each.  Only buckets that then still hold several groups, and more than
+    the two documents just compared, are compared in full.
     """
     signed = stored(signatures(docs, words), "signatures")
     classes = signed.groupBy("same").agg(F.min("doc_id").alias("top"))
@@ -112,55 +150,34 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     placed = (
         signed.join(members.where("doc_id = top").select("doc_id").distinct(), "doc_id", "left_semi")
         .select("doc_id", F.posexplode("bands").alias("band", "key"))
+        .select("doc_id", F.xxhash64("band", "key").alias("key"))
         .distinct()
     )
-    shared = placed.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    placed = stored(placed.join(shared, ["band", "key"]), "buckets")
+    # Buckets with the same documents are one.
+    buckets = (
+        placed.groupBy("key")
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.bit_xor(F.xxhash64("doc_id")).alias("held"))
+        .where("n > 1")
+    )
+    buckets = buckets.groupBy("n", "first", "held").agg(F.min("key").alias("key"))
+    placed = stored(placed.join(buckets, "key").select("doc_id", F.col("key").alias("bucket"), "n", "first"), "buckets", True)
     sets = stored(
-        shingle_sets(docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), words), "shingle-sets"
+        shingle_sets(docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), words), "shingle-sets", True
+    )
+
+    pairs = placed.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = stored(similar_pairs(pairs, sets, similarity), "near-duplicates", True)
+    grouped = (
+        placed.where("n > 2")
+        .join(connected_components(links).toDF("doc_id", "top"), "doc_id", "left")
+        .select("bucket", "doc_id", F.coalesce("top", "doc_id").alias("top"))
     )
+    several = grouped.groupBy("bucket").agg(F.min("top").alias("low"), F.max("top").alias("high")).where("low < high")
+    left = stored(grouped.join(several, "bucket").select("bucket", "doc_id", "top"), "mixed-buckets", True)
+    links = links.union(stored(pairs_in_buckets(left, sets, similarity), "near-duplicates", True))
 
-    found = None
-    rounds = 0
-    tops = None
-    while True:
-        grouped = (
-            placed.withColumn("top", F.col("doc_id"))
-            if tops is None
-            else placed.join(tops, "doc_id", "left").withColumn("top", F.coalesce("top", "doc_id"))
-        )
-        order = F.xxhash64("doc_id", F.lit(rounds))
-        slot = F.pmod(order, F.lit(LEADERS)) if rounds else F.lit(0)
-        mixed_buckets = (
-            grouped.groupBy("band", "key").agg(F.min("top").alias("low"), F.max("top").alias("high")).where("low < high")
-        )
-        leaders = (
-            grouped.groupBy("band", "key", slot.alias("slot"))
-            .agg(F.min(F.struct((order if rounds else F.lit(0)).alias("order"), "doc_id", "top")).alias("leader"))
-            .join(mixed_buckets, ["band", "key"])
-            .select("band", "key", "leader")
-        )
-        pairs = (
-            grouped.join(leaders, ["band", "key"])
-            .where(F.col("top") != F.col("leader.top"))
-            .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"))
-            .distinct()
-        )
-        new = stored(similar_pairs(pairs, sets, similarity), "near-duplicates")
-        rounds += 1
-        if new.isEmpty():
-            if rounds > 1:
-                break
-            continue
-        found = new if found is None else found.union(new)
-        tops = connected_components(found).toDF("doc_id", "top")
-
-    if tops is not None:
-        members = members.join(tops.toDF("top", "component_id"), "top", "left").select(
-            "doc_id", F.coalesce("component_id", "top").alias("component_id")
-        )
-    else:
-        members = members.withColumnRenamed("top", "component_id")
+    tops = connected_components(links).toDF("top", "component_id")
+    members = members.join(tops, "top", "left").select("doc_id", F.coalesce("component_id", "top").alias("component_id"))
     return (
         docs.select("doc_id")
         .join(members.distinct(), "doc_id", "left")
