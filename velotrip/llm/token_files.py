@@ -53,7 +53,8 @@ class ByteEncoder:
         self._words = WordEncoder(self._encode_spaced, lambda before, word: self._ids(before + word), self._ids)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        # The fast call leaves out the offsets, which nothing here needs.
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_spaced(self, words: list[str]) -> list[list[int]]:
         """Many words in one text, cut where a piece opens a word."""

@@ -16,7 +16,7 @@ import numpy as np
 
 # Words remembered at once, at some 250 bytes each; a full table
 # keeps only those in use.
-MAX_WORDS = 400_000
+MAX_WORDS = 700_000
 
 
 class WordEncoder:
@@ -66,7 +66,7 @@ class WordEncoder:
             raise TypeError(word)
         ids = self._started.get((before, word))
         if ids is None:
-            if len(self._started) > MAX_WORDS // 4:
+            if len(self._started) > MAX_WORDS // 8:
                 self._started.clear()
             ids = self._started[before, word] = array("i", self._encode_started(before, word)).tobytes()
         return ids
