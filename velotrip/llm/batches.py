@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 
 # Characters of text handled at once; one longer text is a group of its own.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 
 
 def text_groups(

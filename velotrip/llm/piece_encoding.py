@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -81,12 +80,6 @@ class PieceCodec:
         return self._model.decode(ids.tolist())
 
 
-@lru_cache(maxsize=1)
-def _codec(model: bytes) -> PieceCodec:
-    """One codec for a worker process, which keeps the words it has seen."""
-    return PieceCodec(model)
-
-
 def _encoded(codec: PieceCodec, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, str, np.ndarray]]:
     for doc_ids, texts in text_groups(batches):
         yield from zip(doc_ids, texts, codec.encode(texts), strict=True)
@@ -104,7 +97,7 @@ def encode_pieces(docs: DataFrame, model: bytes, columns: tuple[str, ...] = ("id
     kinds = {name: pa.string() if name == "decoded" else pa.list_(pa.int32()) for name in columns}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model)
+        codec = PieceCodec(model)
 
         def rows():
             for doc_id, text, ids in _encoded(codec, batches):
@@ -134,7 +127,7 @@ def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model)
+        codec = PieceCodec(model)
 
         def rows():
             for doc_id, text, ids in _encoded(codec, batches):

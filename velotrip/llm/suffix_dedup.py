@@ -38,9 +38,9 @@ COMMON = 100_000
 # Segments held back where they are cut, to find equal ones; letters of
 # different segments compared at once, but for those of a single piece; and
 # strings whose suffixes are sorted at once.
-HELD_SEGMENTS = 100_000
-HELD_LETTERS = 2_000_000
-SORTED_STRINGS = 300_000
+HELD_SEGMENTS = 50_000
+HELD_LETTERS = 1_000_000
+SORTED_STRINGS = 150_000
 
 SEGMENTS = "key long, doc_id long, start int, segment binary"
 SPANS = "doc_id long, start int, end int"

@@ -20,7 +20,6 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,12 +72,6 @@ class ByteEncoder:
         return self._words.encode(texts)
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> ByteEncoder:
-    """One encoder for a worker process, which keeps the words it has seen."""
-    return ByteEncoder(tokenizer)
-
-
 def _folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri else "file://" + uri.removeprefix("file:"))
 
@@ -93,7 +86,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, uri: str, end_id: int = 0
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = ByteEncoder(tokenizer)
         shard = TaskContext.get().partitionId()
         store, folder = _folder(uri)
         store.create_dir(folder)

@@ -16,7 +16,7 @@ import numpy as np
 
 # Words remembered at once, at some 250 bytes each; a full table
 # keeps only those in use.
-MAX_WORDS = 700_000
+MAX_WORDS = 400_000
 
 
 class WordEncoder:
