@@ -160,9 +160,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         .where("n > 1")
     )
     buckets = buckets.groupBy("n", "first", "held").agg(F.min("key").alias("key"))
-    placed = stored(placed.join(buckets, "key").select("doc_id", F.col("key").alias("bucket"), "n", "first"), "buckets", True)
+    placed = stored(placed.join(buckets, "key").select("doc_id", F.col("key").alias("bucket"), "n", "first"), "buckets")
     sets = stored(
-        shingle_sets(docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), words), "shingle-sets", True
+        shingle_sets(docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), words), "shingle-sets"
     )
 
     pairs = placed.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
