@@ -68,6 +68,26 @@ def test_read_export_lines_numbers_every_line(spark, export_root):
     assert got == sorted(tuple(r) for r in lines_frame(spark).collect())
 
 
+def test_every_line_stays_when_splits_change(spark, export_root):
+    """Blocks depend on the cores at hand, which may change before the lines
+    are used."""
+    previous = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    try:
+        for before, after in (("1", "40"), ("40", "1")):
+            spark.conf.set("spark.sql.files.minPartitionNum", before)
+            lines = export_lines.read_export_lines(spark, str(export_root))
+            rentals = load_export_files(spark, str(export_root))
+            n = rentals.count()
+            spark.conf.set("spark.sql.files.minPartitionNum", after)
+            assert lines.count() == sum(map(len, FILES.values()))
+            assert rentals.count() == n > 0
+    finally:
+        if previous is None:
+            spark.conf.unset("spark.sql.files.minPartitionNum")
+        else:
+            spark.conf.set("spark.sql.files.minPartitionNum", previous)
+
+
 def test_file_names_are_relative_to_any_root(spark, tmp_path):
     root = tmp_path / "exports 2024" / "exports 2024"
     write_files(root)

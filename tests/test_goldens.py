@@ -1,5 +1,4 @@
-"""Answers worked out by hand for two small inputs: a five-row sample of
-ordinary trips, and ten edge rows that cover band edges,
+"""Answers worked out by hand for two small inputs: six ordinary trips, and ten edge rows that cover band edges,
 both ends of the morning, exactly 30 minutes, a repeat rider, mixed case,
 NULLs, a refund, a trip over midnight, a time in New York's daylight-saving
 gap and a tie with a NULL key."""
@@ -13,13 +12,14 @@ from velotrip.operators import hours, riders, stations, trips
 from velotrip.plans.report import rental_report, rental_report_by_sections
 from velotrip.sources.csv_files import read_rentals_csv
 
-# Five ordinary trips on one morning.
+# Six trips of three riders over two days (made up for these tests).
 SAMPLE = [
-    (1, 101, 25, "M", "2025-01-01 08:10:00", "2025-01-01 08:35:00", "Station A", "Station C", 25, 4.5),
-    (2, 102, 32, "F", "2025-01-01 09:00:00", "2025-01-01 09:50:00", "Station B", "Station A", 50, 7.0),
-    (3, 103, 45, "M", "2025-01-01 11:20:00", "2025-01-01 11:45:00", "Station A", "Station D", 25, 4.0),
-    (4, 104, 29, "F", "2025-01-01 07:15:00", "2025-01-01 07:50:00", "Station C", "Station B", 35, 5.5),
-    (5, 105, 52, "M", "2025-01-01 14:00:00", "2025-01-01 14:20:00", "Station B", "Station A", 20, 3.0),
+    (11, 7, 19, "F", "2024-05-03 17:40:00", "2024-05-03 17:52:00", "Harbour", "Old Mill", 12, 1.25),
+    (12, 7, 19, "F", "2024-05-03 18:30:00", "2024-05-03 19:18:00", "Old Mill", "Harbour", 48, 6.0),
+    (13, 8, 44, "M", "2024-05-04 07:05:00", "2024-05-04 07:20:00", "Old Mill", "Museum", 15, 2.0),
+    (14, 9, 61, "M", "2024-05-04 12:10:00", "2024-05-04 13:25:00", "Museum", "Museum", 75, 9.5),
+    (15, 8, 44, "M", "2024-05-04 17:15:00", "2024-05-04 17:45:00", "Museum", "Old Mill", 30, 3.75),
+    (16, 7, 19, "F", "2024-06-01 09:00:00", "2024-06-01 09:09:00", "Museum", "Harbour", 9, 0.5),
 ]
 
 # Edge rows, as a CSV export would hold them (made up for these tests).
@@ -63,44 +63,50 @@ def as_dict(df, key, value):
 
 
 def test_sample_filters(sample):
-    assert ids(trips.long_rentals(sample)) == [2, 4]
-    assert ids(trips.rentals_from_station(sample)) == [1, 3]
-    assert trips.preview(sample, 5, "rental_id").count() == 5
+    assert ids(trips.long_rentals(sample)) == [12, 14]
+    assert ids(trips.rentals_from_station(sample, "Old Mill")) == [12, 13]
+    assert [r.rental_id for r in trips.preview(sample, 2, "rental_id").collect()] == [11, 12]
 
 
 def test_sample_totals(sample):
-    assert trips.total_rentals(sample).first()[0] == 5
-    assert trips.total_revenue(sample).first()[0] == pytest.approx(24.0)
-    assert riders.average_age(sample).first()[0] == pytest.approx(36.6)
+    assert trips.total_rentals(sample).first()[0] == 6
+    assert trips.total_revenue(sample).first()[0] == pytest.approx(23.0)
+    assert riders.average_age(sample).first()[0] == pytest.approx(206 / 6)
 
 
 def test_sample_groups(sample):
     assert as_dict(stations.rentals_per_station(sample), "start_station", "rentals") == {
-        "Station A": 2,
-        "Station B": 2,
-        "Station C": 1,
+        "Harbour": 1, "Old Mill": 2, "Museum": 3
     }
     assert as_dict(stations.avg_duration_per_station(sample), "start_station", "avg_duration") == {
-        "Station A": 25.0,
-        "Station B": 35.0,
-        "Station C": 35.0,
+        "Harbour": 12.0, "Old Mill": 31.5, "Museum": 38.0
     }
     assert [tuple(r) for r in hours.rentals_per_hour(sample).collect()] == [
-        (7, 1), (8, 1), (9, 1), (11, 1), (14, 1)
+        (17, 2), (7, 1), (9, 1), (12, 1), (18, 1)
     ]
-    assert as_dict(riders.rentals_by_gender(sample), "gender", "total_users") == {"M": 3, "F": 2}
+    assert as_dict(riders.rentals_by_gender(sample), "gender", "total_users") == {"F": 3, "M": 3}
     assert [tuple(r) for r in riders.rentals_by_age_group(sample).collect()] == [
-        ("18-30", 2), ("31-40", 1), ("41-50", 1), ("51+", 1)
-    ]
-    assert [tuple(r) for r in stations.top_stations(sample).collect()] == [("Station A", 2)]
-    assert [tuple(r) for r in stations.top_stations_in_hours(sample).collect()] == [("Station A", 2)]
-    assert sorted(tuple(r) for r in hours.rental_hours(sample).collect()) == [
-        (1, 8), (2, 9), (3, 11), (4, 7), (5, 14)
+        ("18-30", 3), ("41-50", 2), ("51+", 1)
     ]
+    assert [tuple(r) for r in stations.top_stations(sample).collect()] == [("Museum", 3)]
+    assert [tuple(r) for r in stations.top_stations_in_hours(sample).collect()] == [("Museum", 2)]
 
 
-def test_sample_report(sample):
-    assert rental_report(sample).count() == 22
+def test_sample_retention(sample):
+    got = sorted(tuple(r) for r in riders.monthly_retention(sample).collect())
+    assert got == [("2024-05", "2024-05", 3, 1, pytest.approx(1 / 3)), ("2024-05", "2024-06", 1, None, None)]
+
+
+def test_minutes_ignore_session_zone(spark):
+    # Clocks in New York skip the hour after 01:59:59 on this night.
+    row = (1, 1, 30, "F", "2024-03-10 01:50:00", "2024-03-10 02:10:00", "Harbour", "Museum", 21, 1.0)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [tuple(r) for r in trips.duration_mismatch(rentals_frame(spark, [row])).collect()] == [(1, 21, 20)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
 
 
 # -------------------------------------------------------------- edge rows

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from velotrip.functions.components import connected_components
 from velotrip.operators import approx
 from velotrip.plans import graph, models
 from velotrip.sources.tables import read_rentals, read_stations
@@ -91,41 +92,37 @@ def test_price_model_matches_least_squares(rentals, rows):
     assert math.isclose(got.r2, r2, rel_tol=1e-6)
 
 
-def test_forecast_matches_brute_force_and_beats_no_change(spark, small_tables, rentals, rows):
+def test_forecast_beats_recent_means(spark, small_tables, rentals, rows):
+    """Held out: every registered station on each day of two weeks.  The
+    forecast is an expected count, so it is scored by squared error, against
+    the mean of the last seven days blended with the last four such weekdays."""
     stations = read_stations(spark, small_tables)
     daily = Counter(
         (r.start_station, r.start_time.date()) for r in rows if r.start_station and r.start_time
     )
-    as_of = dt.date(2024, 11, 30)
-    got = {
-        r.station_name: r.forecast
-        for r in models.demand_forecast(rentals, stations, as_of=as_of).collect()
-    }
-    for name in list(got)[:50]:
-        recent = sum(daily[(name, as_of - dt.timedelta(days=d))] for d in range(7)) / 7
-        weekday = sum(daily[(name, as_of - dt.timedelta(days=7 * k - 1))] for k in range(1, 5)) / 4
-        assert math.isclose(got[name], 0.5 * recent + 0.5 * weekday, abs_tol=1e-12)
-    # Held out: over two weeks of December and every registered station,
-    # the blend is no worse than repeating the previous day's count.  The
-    # forecast is an expected count, so it is scored by squared error (with
-    # a few trips per station-day, absolute error would favour predicting 0).
-    blend_error = naive_error = 0.0
+    forecast_error = blend_error = 0.0
     for offset in range(0, 14):
         day = dt.date(2024, 12, 1) + dt.timedelta(days=offset)
         forecast = models.demand_forecast(rentals, stations, as_of=day - dt.timedelta(days=1))
         for r in forecast.collect():
             actual = daily[(r.station_name, day)]
-            blend_error += (r.forecast - actual) ** 2
-            naive_error += (daily[(r.station_name, day - dt.timedelta(days=1))] - actual) ** 2
-    assert blend_error <= naive_error
+            recent = sum(daily[(r.station_name, day - dt.timedelta(days=d))] for d in range(1, 8)) / 7
+            weekday = sum(daily[(r.station_name, day - dt.timedelta(days=7 * k))] for k in range(1, 5)) / 4
+            forecast_error += (r.forecast - actual) ** 2
+            blend_error += ((recent + weekday) / 2 - actual) ** 2
+    assert forecast_error < blend_error
+
+
+def test_clusters_hold_every_station(rentals, rows):
+    got = {r.start_station: r.profile for r in models.station_clusters(rentals).collect()}
+    assert set(got) == {r.start_station for r in rows if r.start_station is not None and r.start_time}
+    assert set(got.values()) == {"commuter", "leisure", "mixed"}
 
 
-def test_clusters_cover_profiles(rentals):
-    got = models.station_clusters(rentals, min_rentals=5).collect()
-    assert {r.profile for r in got} <= {"commuter", "leisure", "mixed"}
-    assert len({r.cluster for r in got}) == len({r.profile for r in got})
-    again = {r.start_station: r.profile for r in models.station_clusters(rentals, min_rentals=5).collect()}
-    assert again == {r.start_station: r.profile for r in got}
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(1200).selectExpr("id AS a", "id + 1 AS b")
+    got = connected_components(chain).collect()
+    assert len(got) == 1201 and {r.component for r in got} == {0}
 
 
 def test_approximate_distinct_within_bound(rentals):

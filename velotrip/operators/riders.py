@@ -13,7 +13,7 @@ inside each task before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotrip.functions import age_band, count_rows, exact_revenue
@@ -76,6 +76,33 @@ def repeat_riders(df: DataFrame) -> DataFrame:
     return per_rider.groupBy("rentals_per_rider").agg(count_rows("riders"))
 
 
+def monthly_retention(df: DataFrame) -> DataFrame:
+    """Riders active in a month who rent again in the next, by first month.
+
+    ``first_month`` and ``month`` are written yyyy-MM.  For the latest month
+    what follows is unknown, so ``returning_riders`` and ``retention`` are
+    NULL there.  Trips without a rider or a start time are left out.
+    """
+    month = F.trunc(F.col("start_time").cast("date"), "month")
+    active = df.where("user_id IS NOT NULL AND start_time IS NOT NULL").select("user_id", month.alias("month")).distinct()
+    latest = active.agg(F.max("month")).first()[0]
+    own = Window.partitionBy("user_id")
+    returns = F.lead("month").over(own.orderBy("month")) == F.add_months("month", 1)
+    return (
+        active.select("month", F.min("month").over(own).alias("first_month"), F.coalesce(returns, F.lit(False)).alias("returns"))
+        .groupBy("first_month", "month")
+        .agg(F.count("*").alias("active_riders"), F.count_if("returns").alias("returning"))
+        .withColumn("returning_riders", F.when(F.col("month") < F.lit(latest), F.col("returning")))
+        .select(
+            F.date_format("first_month", "yyyy-MM").alias("first_month"),
+            F.date_format("month", "yyyy-MM").alias("month"),
+            "active_riders",
+            "returning_riders",
+            (F.col("returning_riders") / F.col("active_riders")).alias("retention"),
+        )
+    )
+
+
 def rider_profile_conflicts(df: DataFrame) -> DataFrame:
     """Riders whose rentals disagree on age or on gender as entered
     (compared exactly), with their number of rows."""

@@ -80,10 +80,18 @@ def duplicate_rentals(df: DataFrame) -> DataFrame:
 def clock_minutes(start: str = "start_time", end: str = "end_time"):
     """Whole minutes from ``start`` to ``end``, rounded toward negative
     infinity (so 59 seconds before the start is -1)."""
-    micros = F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
-    # Floor division on exact integers: subtract the non-negative remainder.
-    minute = F.lit(60_000_000)
-    return ((micros - F.pmod(micros, minute)) / minute).cast("bigint")
+    return F.floor((clock_seconds(end) - clock_seconds(start)) / F.lit(60)).cast("bigint")
+
+
+def clock_seconds(column: str):
+    """Seconds from 1970 to a wall-clock time, as if no clock ever shifted.
+
+    Built from the date and the parts of the time, which no time zone
+    affects.
+    """
+    at = F.col(column)
+    whole = F.unix_date(at.cast("date")).cast("bigint") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60
+    return whole + F.extract(F.lit("SECOND"), at)
 
 
 def duration_mismatch(df: DataFrame) -> DataFrame:

@@ -10,10 +10,9 @@ the components, every few rounds for the ranks), so lineage (and the plan
 Spark analyses) stays short however many rounds run, and a lost executor
 recomputes from the last checkpoint rather than from the trips.
 
-* ``station_components``: connected components of the undirected graph by
-  min-label propagation; each name is labelled with the smallest name of
-  its component.  Rounds needed: the longest shortest path between two
-  names, checked by counting labels that changed.
+* ``station_components``: connected components of the undirected graph;
+  each name is labelled with the smallest name of its component.  The
+  number of rounds grows with the logarithm of the longest path.
 * ``station_flow_rank``: PageRank with damping 0.85 over trip counts as
   weights; the rank of names with no outgoing trip is spread evenly over
   all names.  Power iteration until the largest relative change is below
@@ -23,9 +22,12 @@ recomputes from the last checkpoint rather than from the trips.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velotrip.functions.components import connected_components
 from velotrip.session import BROADCAST_MAX_ROWS, ensure_checkpoint_dir
 
 
@@ -58,45 +60,20 @@ def station_names(rentals: DataFrame) -> DataFrame:
     )
 
 
-def station_components(rentals: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def station_components(rentals: DataFrame) -> DataFrame:
     """One row per station name: ``component`` (the smallest name by code
     point in its connected component) and ``component_size``."""
-    pairs = trip_edges(rentals).where(F.col("src") != F.col("dst")).select("src", "dst")
-    undirected = _materialise(
-        pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    )
-    names = _materialise(station_names(rentals))
-    node_count = names.count()
-    labels = names.select(F.col("name"), F.col("name").alias("label"))
-    for _ in range(max_rounds):
-        incoming = undirected.join(
-            _rank_side(labels, node_count), undirected["src"] == labels["name"]
-        ).select(F.col("dst").alias("name"), "label")
-        updated = _materialise(
-            incoming.unionByName(labels).groupBy("name").agg(F.min("label").alias("label"))
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), "name")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("name").alias("station_name"),
-        F.col("label").alias("component"),
-        "component_size",
-    )
+    linked = trip_edges(rentals).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    alone = station_names(rentals).select(F.col("name").alias("a"), F.col("name").alias("b"))
+    labels = connected_components(linked.unionByName(alone))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("station_name"), "component", "component_size")
 
 
 def station_flow_rank(
     rentals: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 1000,
     check_every: int = 5,
 ) -> DataFrame:
     """``flow_rank`` per station name: the stationary distribution of a
@@ -150,7 +127,7 @@ def station_flow_rank(
         )
 
     ranks = nodes.select("name", F.lit(1.0 / n).alias("rank"))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         if round_no % check_every == 0:
             previous = _materialise(ranks)
             ranks = _materialise(step(previous))

@@ -301,3 +301,8 @@ def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commuter, leisure and mixed stations from hourly demand profiles."""
     return models.station_clusters(read_rentals(spark, tables_dir))
+
+
+def rider_monthly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's riders who rent again in the next month."""
+    return riders.monthly_retention(read_rentals(spark, tables_dir))

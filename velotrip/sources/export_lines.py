@@ -15,8 +15,7 @@ Everything is distributed:
   one task: Spark splits large files into blocks; a small checkpointed
   per-block index gives each block's first line number by a running sum
   (and each file's header), and each line adds its position inside the
-  block.  The files are read twice: once for the index, once for the
-  lines.
+  block.  The files are read once, into a table in the shared folder.
 * Headers form a one-row-per-file table that is broadcast (after a size
   check) to every task, so binding lines to their header never shuffles
   the lines, whatever file holds most of them.
@@ -40,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velotrip.schema import RENTAL_COLUMNS, RENTAL_SCHEMA
-from velotrip.session import bounded_broadcast, ensure_checkpoint_dir
+from velotrip.session import bounded_broadcast, ensure_checkpoint_dir, stored
 
 # The standard header of the export files.
 EXPECTED_HEADER = ",".join(RENTAL_COLUMNS)
@@ -70,16 +69,17 @@ class ExportFiles:
 def read_export_files(spark: SparkSession, root: str, glob: str = "*.csv") -> ExportFiles:
     """Every export file under ``root`` as numbered lines plus headers.
 
-    The files are read twice in all.  The first pass builds a small index
-    with one row per file block -- its line count, the id of its first
-    line and that line's text -- and checkpoints it in the shared folder.
-    A block's first line number is the count of lines in the file's
-    earlier blocks plus one, and block 0's first line is the file's
-    header, so the headers come from the index without another pass.  The
-    second pass numbers every line by joining it with the index, broadcast
-    when the checkpointed index is small enough.
+    The files are read once: every line is written to the shared folder
+    with its file block and its place in it.  How Spark cuts files into
+    blocks depends on the cores it has at the moment, so everything after
+    works on what that one reading found.  A small index has one row per
+    block -- its line count, the id of its first line and that line's text.
+    A block's first line number is the count of lines in the file's earlier
+    blocks plus one, and block 0's first line is the file's header.  Lines
+    are numbered by joining them with the index, broadcast when it is small
+    enough.
     """
-    raw = (
+    raw = stored(
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .text(root)
@@ -88,7 +88,8 @@ def read_export_files(spark: SparkSession, root: str, glob: str = "*.csv") -> Ex
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("pos"),
             F.col("value").alias("line"),
-        )
+        ),
+        "export-lines",
     )
     # Rows of one block are read in order by one task, so their ids are
     # consecutive.

@@ -45,12 +45,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from velotrip.functions import start_date, start_hour
+from velotrip.operators.trips import clock_seconds
 from velotrip.schema import FEED_SCHEMA, RENTAL_COLUMNS
 
 # How long after its end a window stays open for deliveries.
 WINDOW_CLOSE_AFTER_HOURS = 2
 
-_EPOCH = dt.datetime(1970, 1, 1)
 
 
 def read_feed(spark: SparkSession, landing_uri: str, files_per_trigger: int = 1) -> DataFrame:
@@ -209,8 +209,7 @@ def _event_clock(ts: str) -> Column:
     Watermarks need an instant; reading the wall clock as UTC keeps the
     order of the values and no time zone can shift them.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros((clock_seconds(ts) * 1_000_000).cast("bigint"))
 
 
 def station_hourly_windows(
