@@ -20,7 +20,7 @@ from velotrip.functions.components import connected_components
 from velotrip.llm.batches import text_groups
 from velotrip.llm.dart_minhash import dart_minhash, unit_strips
 from velotrip.llm.shingles import hashed_shingles, mixed
-from velotrip.session import stored
+from velotrip.session import bounded_broadcast, stored
 
 # At a similarity of 0.8 all 24 bands of 5 fail for one pair in 14,000.
 BANDS, ROWS = 24, 5
@@ -161,20 +161,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     )
     buckets = buckets.groupBy("n", "first", "held").agg(F.min("key").alias("key"))
     placed = stored(placed.join(buckets, "key").select("doc_id", F.col("key").alias("bucket"), "n", "first"), "buckets")
-    sets = stored(
-        shingle_sets(docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), words), "shingle-sets"
-    )
+    met = bounded_broadcast(placed.select("doc_id").distinct())
+    sets = stored(shingle_sets(docs.join(met, "doc_id", "left_semi"), words), "shingle-sets")
 
     pairs = placed.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(similar_pairs(pairs, sets, similarity), "near-duplicates", True)
+    links = stored(similar_pairs(pairs, sets, similarity), "near-duplicates")
     grouped = (
         placed.where("n > 2")
         .join(connected_components(links).toDF("doc_id", "top"), "doc_id", "left")
         .select("bucket", "doc_id", F.coalesce("top", "doc_id").alias("top"))
     )
     several = grouped.groupBy("bucket").agg(F.min("top").alias("low"), F.max("top").alias("high")).where("low < high")
-    left = stored(grouped.join(several, "bucket").select("bucket", "doc_id", "top"), "mixed-buckets", True)
-    links = links.union(stored(pairs_in_buckets(left, sets, similarity), "near-duplicates", True))
+    left = stored(grouped.join(several, "bucket").select("bucket", "doc_id", "top"), "mixed-buckets")
+    links = links.union(stored(pairs_in_buckets(left, sets, similarity), "near-duplicates"))
 
     tops = connected_components(links).toDF("top", "component_id")
     members = members.join(tops, "top", "left").select("doc_id", F.coalesce("component_id", "top").alias("component_id"))
