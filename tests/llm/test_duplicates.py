@@ -97,3 +97,14 @@ def test_embedding_links(spark):
     for i, _ in odd:
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
     assert embedding_links(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_groups_joined_by_few_vectors(spark):
+    """Two groups on an arc, of which only the nearest ends are close."""
+    angles = np.radians(np.concatenate([np.linspace(0, 20, 150), np.linspace(45, 65, 150)]))
+    flat = np.zeros((300, 16))
+    flat[:, 0], flat[:, 1] = np.cos(angles), np.sin(angles)
+    rows = [(i, v.tolist()) for i, v in enumerate(flat)]
+    got = {r.vec_id: r for r in embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    n_links = (flat @ flat.T >= 0.9).sum(axis=1) - 1
+    assert {i: (got[i].n_links, got[i].component_id) for i in got} == {i: (n_links[i], 0) for i in range(300)}

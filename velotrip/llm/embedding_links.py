@@ -92,6 +92,34 @@ def close_pairs(pairs: DataFrame, vectors: DataFrame, cosine: float) -> DataFram
     )
 
 
+def bridges(grouped: DataFrame, few: float) -> DataFrame:
+    """``a`` and ``b``: pairs of vectors that share a bucket but no group, and
+    differ in at most ``few`` signs.
+
+    ``grouped`` has ``table``, ``key``, ``vec_id``, ``signs`` and ``top`` (the
+    group).  In every bucket the vectors outside its largest group are
+    compared with all, so a bucket that one group fills costs next to nothing.
+    """
+    bucket = ["table", "key"]
+    largest = (
+        grouped.groupBy(*bucket, "top")
+        .count()
+        .groupBy(*bucket)
+        .agg(F.max_by("top", F.struct("count", "top")).alias("largest"), F.count("*").alias("groups"))
+        .where("groups > 1")
+    )
+    every = grouped.join(largest, bucket).select(*bucket, "vec_id", "signs", "top", "largest")
+    outside = every.where("top <> largest").select(*bucket, *(F.col(c).alias(f"other_{c}") for c in ("vec_id", "signs", "top")))
+    once = (F.col("top") == F.col("largest")) | (F.col("vec_id") < F.col("other_vec_id"))
+    return (
+        every.join(outside, bucket)
+        .where((F.col("top") != F.col("other_top")) & once)
+        .where(F.bit_count(F.col("signs").bitwiseXOR(F.col("other_signs"))) <= few)
+        .select(F.least("vec_id", "other_vec_id").alias("a"), F.greatest("vec_id", "other_vec_id").alias("b"))
+        .distinct()
+    )
+
+
 def count_links(grouped: DataFrame, cosine: float, block: int = BLOCK) -> DataFrame:
     """``vec_id`` and ``n_close``: vectors of the same group that are as close.
 
@@ -137,7 +165,8 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
 
     Equal vectors are compared once, with their number.  Groups are found by
     comparing the vectors of a bucket with a few leaders, different ones each
-    round, as long as links turn up; within a group all links are counted.
+    round, as long as links turn up; then all vectors that share a bucket but
+    no group are compared.  Within a group all links are counted.
     """
     values = F.transform("embedding", lambda x: x.cast("double"))
     usable = F.forall("values", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -193,11 +222,13 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
         new = stored(close_pairs(pairs, classes, cosine), "vector-links", True)
         rounds += 1
         if new.isEmpty():
-            if rounds > 1:
-                break
-            continue
+            break
         links = new if links is None else links.union(new)
         tops = connected_components(links).toDF("vec_id", "top")
+    last = stored(close_pairs(bridges(grouped, few), classes, cosine), "vector-links", True)
+    if not last.isEmpty():
+        links = last if links is None else links.union(last)
+        tops = connected_components(links).toDF("vec_id", "top")
 
     found = classes.select("vec_id", "copies", "embedding")
     if tops is None:
