@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velotrip.schema import RENTAL_SCHEMA
 
-TABLES = ("rentals", "stations", "rental_csv", "rental_feed")
+TABLES = ("rentals", "stations", "dock_status", "rental_csv", "rental_feed")
 
 
 def duck_over(tables_dir: str) -> duckdb.DuckDBPyConnection:

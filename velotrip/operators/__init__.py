@@ -6,6 +6,6 @@ They compose with ``DataFrame.transform``, for example::
     df.transform(trips.long_rentals).transform(stations.rentals_per_station)
 """
 
-from velotrip.operators import approx, hours, riders, stations, trips
+from velotrip.operators import approx, docks, fleet, hours, riders, stations, trips
 
-__all__ = ["approx", "hours", "riders", "stations", "trips"]
+__all__ = ["approx", "docks", "fleet", "hours", "riders", "stations", "trips"]

@@ -48,10 +48,11 @@ def rentals_by_age_group(
 
 
 def rider_summary(df: DataFrame) -> DataFrame:
-    """Per non-NULL rider over distinct rows: rentals, exact spend, total
-    minutes, first and last start."""
+    """Per non-NULL rider, copies of a rental counted once: rentals, exact
+    spend, total minutes, first and last start."""
     return (
         df.where(F.col("user_id").isNotNull())
+        .select("rental_id", "user_id", "price", "duration_minutes", "start_time")
         .distinct()
         .groupBy("user_id")
         .agg(
@@ -69,6 +70,7 @@ def repeat_riders(df: DataFrame) -> DataFrame:
     distinct rentals, for each n that occurs."""
     per_rider = (
         df.where(F.col("user_id").isNotNull())
+        .select("rental_id", "user_id")
         .distinct()
         .groupBy("user_id")
         .agg(count_rows("rentals_per_rider"))
@@ -103,6 +105,53 @@ def monthly_retention(df: DataFrame) -> DataFrame:
     )
 
 
+def journeys(rentals: DataFrame, pause_minutes: int = 10) -> DataFrame:
+    """Rentals of a rider that follow each other closely, joined into journeys.
+
+    A rental belongs to the journey before it if it starts at most
+    ``pause_minutes`` after the latest end so far.  Rentals without a rider or
+    a time, or that end before they start, are left out; copies count once.
+    ``start_station`` is that of the rental that starts first (then: lowest
+    id), ``end_station`` that of the one that ends last (then: highest id).
+
+    Rentals are first joined within a rider's day and then what is left over
+    all days, so an account with very many rentals is spread over its days.
+    """
+    ride = (
+        rentals.where("user_id IS NOT NULL AND end_time >= start_time")
+        .select("rental_id", "user_id", "start_time", "end_time", "start_station", "end_station")
+        .distinct()
+        .select(
+            "user_id",
+            F.to_date("start_time").alias("day"),
+            F.struct("start_time", "rental_id", "start_station").alias("first"),
+            F.struct("end_time", "rental_id", "end_station").alias("last"),
+            F.lit(1).cast("bigint").alias("rentals"),
+        )
+    )
+    pause = F.make_dt_interval(mins=F.lit(pause_minutes))
+
+    def joined(rides: DataFrame, *own: str) -> DataFrame:
+        in_order = Window.partitionBy(*own).orderBy("first")
+        latest_end = F.max("last.end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        begins = F.coalesce(F.col("first.start_time") > latest_end + pause, F.lit(False))
+        return (
+            rides.withColumn("begins", begins.cast("int"))
+            .withColumn("journey", F.sum("begins").over(in_order))
+            .groupBy(*own, "journey")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rentals").alias("rentals"))
+        )
+
+    return joined(joined(ride, "user_id", "day"), "user_id").select(
+        "user_id",
+        F.col("first.start_time").alias("journey_start"),
+        F.col("last.end_time").alias("journey_end"),
+        "rentals",
+        "first.start_station",
+        "last.end_station",
+    )
+
+
 def rider_profile_conflicts(df: DataFrame) -> DataFrame:
     """Riders whose rentals disagree on age or on gender as entered
     (compared exactly), with their number of rows."""
@@ -149,3 +198,16 @@ SELECT user_id, COUNT(DISTINCT age) AS ages, COUNT(DISTINCT gender) AS genders,
 FROM rentals WHERE user_id IS NOT NULL GROUP BY user_id
 HAVING COUNT(DISTINCT age) > 1 OR COUNT(DISTINCT gender) > 1
 """
+
+JOURNEYS_SQL = """
+WITH rides AS (SELECT DISTINCT * FROM rentals WHERE user_id IS NOT NULL AND end_time >= start_time),
+marked AS (
+  SELECT *, start_time > MAX(end_time) OVER (PARTITION BY user_id ORDER BY start_time, rental_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + INTERVAL 10 MINUTE AS begins
+  FROM rides),
+numbered AS (SELECT *, SUM(COALESCE(begins, false)::INT) OVER (PARTITION BY user_id ORDER BY start_time, rental_id) AS journey FROM marked)
+SELECT user_id, MIN(start_time) AS journey_start, MAX(end_time) AS journey_end, COUNT(*) AS rentals,
+       FIRST(start_station ORDER BY start_time, rental_id) AS start_station,
+       FIRST(end_station ORDER BY end_time DESC, rental_id DESC) AS end_station
+FROM numbered GROUP BY user_id, journey
+"""

@@ -262,7 +262,7 @@ def round_trip_share_per_station(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- register
 
 
-def _name_key(col: str):
+def name_key(col: str):
     """Comparison key for loose name matching: surrounding spaces removed,
     Unicode lower case."""
     return F.lower(F.trim(F.col(col)))
@@ -319,10 +319,10 @@ def station_name_variants(rentals: DataFrame, stations: DataFrame) -> DataFrame:
         (F.col("start_uses") + F.col("end_uses")).alias("uses"),
     )
     register = bounded_broadcast(
-        stations.select("station_name", _name_key("station_name").alias("key"))
+        stations.select("station_name", name_key("station_name").alias("key"))
     )
     exact = names.join(register, names["raw_name"] == register["station_name"], "left_anti")
-    return exact.join(register, _name_key("raw_name") == register["key"], "inner").select(
+    return exact.join(register, name_key("raw_name") == register["key"], "inner").select(
         "raw_name", "station_name", "uses"
     )
 
@@ -331,8 +331,8 @@ def unknown_stations(rentals: DataFrame, stations: DataFrame) -> DataFrame:
     """Names used by trips that match no registered name even ignoring case
     and surrounding spaces, with their start and end uses."""
     names = station_name_uses(rentals)
-    keys = bounded_broadcast(stations.select(_name_key("station_name").alias("key")).distinct())
-    return names.join(keys, _name_key("name") == keys["key"], "left_anti").select(
+    keys = bounded_broadcast(stations.select(name_key("station_name").alias("key")).distinct())
+    return names.join(keys, name_key("name") == keys["key"], "left_anti").select(
         F.col("name").alias("station_name"), "start_uses", "end_uses"
     )
 

@@ -126,57 +126,32 @@ def duration_histogram(df: DataFrame, width: int = 5) -> DataFrame:
     return df.groupBy(bin_start.alias("bin_start")).agg(count_rows("rentals"))
 
 
-# Names of the data checks of quality_report, in report order.
-QUALITY_CHECKS = tuple(f"null_{c}" for c in RENTAL_COLUMNS) + (
-    "negative_price",
-    "end_before_start",
-    "duration_mismatch",
-    "repeated_row",
-)
-
-
 def quality_report(df: DataFrame) -> DataFrame:
     """Rows failing each basic data check, with the total row count.
 
-    One row per check, always all of them, 0 when nothing fails.  The whole
-    report is one scan and one shuffle: rows are first grouped by all ten
-    columns (partial aggregation collapses copies inside each task), which
-    gives each distinct row with its number of copies; every check is then a
-    copy-weighted conditional sum over those groups, and ``repeated_row`` is
-    the sum of copies beyond the first.
+    One row per check, always all of them, 0 when nothing fails.  Rows with
+    the same ``rental_id`` are copies, and ``repeated_row`` counts those
+    beyond the first.  Only that check exchanges rows, and of these only the
+    ids; the others are conditional sums.
     """
-    groups = df.groupBy(*RENTAL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    copies = F.col("copies")
-
-    def failing(cond) -> F.Column:
-        return F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).cast("bigint")
-
     start, end, dur = F.col("start_time"), F.col("end_time"), F.col("duration_minutes")
-    measures = [failing(F.col(c).isNull()).alias(f"null_{c}") for c in RENTAL_COLUMNS]
-    measures += [
-        failing(F.col("price") < 0).alias("negative_price"),
-        failing(start.isNotNull() & end.isNotNull() & (end < start)).alias("end_before_start"),
-        failing(
-            start.isNotNull()
-            & end.isNotNull()
-            & dur.isNotNull()
-            & (dur.cast("bigint") != clock_minutes())
-        ).alias("duration_mismatch"),
-        F.coalesce(F.sum(copies - 1), F.lit(0)).cast("bigint").alias("repeated_row"),
-        F.coalesce(F.sum(copies), F.lit(0)).cast("bigint").alias("total"),
-    ]
-    wide = groups.agg(*measures)
-    return wide.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("check_name"), F.col(name).alias("failing"))
-                    for name in QUALITY_CHECKS
-                ]
-            )
-        ).alias("c"),
-        "total",
-    ).select("c.check_name", "c.failing", "total")
+    checks = {f"null_{c}": F.col(c).isNull() for c in RENTAL_COLUMNS} | {
+        "negative_price": F.col("price") < 0,
+        "end_before_start": end < start,
+        "duration_mismatch": dur.cast("bigint") != clock_minutes(),
+    }
+    counted = df.agg(
+        F.array(*[F.struct(F.lit(name).alias("check_name"), F.count_if(c).alias("failing")) for name, c in checks.items()]).alias("checks"),
+        count_rows("total"),
+    )
+    copies = F.when(F.col("rental_id").isNotNull(), F.col("copies") - 1)
+    repeated = (
+        df.groupBy("rental_id")
+        .agg(count_rows("copies"))
+        .agg(F.coalesce(F.sum(copies), F.lit(0)).alias("failing"), F.coalesce(F.sum("copies"), F.lit(0)).alias("total"))
+        .select(F.lit("repeated_row").alias("check_name"), "failing", "total")
+    )
+    return counted.select(F.inline("checks"), "total").union(repeated)
 
 
 TOTAL_RENTALS_SQL = "SELECT COUNT(*) AS total_rentals FROM rentals"

@@ -12,13 +12,17 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velotrip.operators import trips
+from velotrip.functions import count_rows
+from velotrip.operators import hours, riders, stations, trips
 from velotrip.plans.report import rental_report
 from velotrip.plans.sql import RENTALS_VIEW, register
+from velotrip.session import stored
 from velotrip.sources.export_lines import parse_export_lines, read_export_files
 from velotrip.sources.store import load_rentals, write_rentals
 
@@ -60,6 +64,46 @@ def run_analysis(
     )
 
 
+def save_analysis(
+    spark: SparkSession, root: str, results_uri: str, station: str = "Station A", minutes: int = 30, glob: str = "*.csv"
+) -> DataFrame:
+    """Load the export files under ``root`` and save every result of the analysis.
+
+    Each result is a Parquet table of its own, ``<results_uri>/<result>``: the
+    schema read, a preview of five rows, the row count and all twelve
+    analyses, the row-level ones in full.  An existing table is an error.
+    Returns ``result`` and ``row_count``, counted in the saved tables.
+
+    The files are parsed once; all results read the typed rows.
+    """
+    rentals = stored(load_export_files(spark, root, glob), "analysed-rentals")
+    columns = [(f.name, f.dataType.simpleString()) for f in rentals.schema]
+    results = {
+        "schema": spark.createDataFrame(columns, "name string, type string").coalesce(1),
+        "preview": trips.preview(rentals),
+        "total_rentals": trips.total_rentals(rentals),
+        "long_rentals": trips.long_rentals(rentals, minutes),
+        "rentals_from_station": trips.rentals_from_station(rentals, station),
+        "total_revenue": trips.total_revenue(rentals),
+        "rentals_per_station": stations.rentals_per_station(rentals),
+        "avg_duration_per_station": stations.avg_duration_per_station(rentals),
+        "top_station": stations.top_stations(rentals),
+        "rental_hours": hours.rental_hours(rentals),
+        "rentals_per_hour": hours.rentals_per_hour(rentals),
+        "top_morning_station": stations.top_stations_in_hours(rentals),
+        "average_age": riders.average_age(rentals),
+        "rentals_by_gender": riders.rentals_by_gender(rentals),
+        "rentals_by_age_group": riders.rentals_by_age_group(rentals),
+    }
+    counts = []
+    for name, result in results.items():
+        uri = f"{results_uri.rstrip('/')}/{name}"
+        result.write.parquet(uri)
+        saved = spark.read.schema(result.schema).parquet(uri)
+        counts.append(saved.agg(F.lit(name).alias("result"), count_rows("row_count")))
+    return reduce(DataFrame.union, counts)
+
+
 def load_exports_to_store(
     spark: SparkSession, root: str, store_uri: str, glob: str = "*.csv"
 ) -> DataFrame:

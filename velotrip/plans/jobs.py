@@ -1,7 +1,7 @@
 """One function per named query, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder holding ``<table>.parquet`` tables (``rentals``,
-``stations``, ``rental_feed``, ``rental_csv``).  Each function reads what it
+``stations``, ``dock_status``, ``rental_feed``, ``rental_csv``).  Each function reads what it
 needs and returns a lazy DataFrame; parameters are the library defaults
 unless the docstring says otherwise.
 """
@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotrip.operators import approx, hours, riders, stations, trips
+from velotrip.operators import approx, docks, fleet, hours, riders, stations, trips
 from velotrip.plans import graph, models, report, sql
 from velotrip.session import scratch_uri
 from velotrip.sources import export_lines, store
-from velotrip.sources.tables import read_export_lines_table, read_rentals, read_stations
+from velotrip.sources.tables import read_dock_status, read_export_lines_table, read_rentals, read_stations
 
 # Station used by the station filters when run over the trip tables: the
 # busiest registered station.
@@ -306,3 +306,30 @@ def station_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rider_monthly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each month's riders who rent again in the next month."""
     return riders.monthly_retention(read_rentals(spark, tables_dir))
+
+
+def rider_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals at most ten minutes apart joined into journeys."""
+    return riders.journeys(read_rentals(spark, tables_dir))
+
+
+def bikes_in_use_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most bikes on the road at once, per day."""
+    return fleet.bikes_in_use_daily(read_rentals(spark, tables_dir))
+
+
+def station_rebalancing_need(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usual gap between arrivals and departures per station name and hour."""
+    return fleet.rebalancing_need(read_rentals(spark, tables_dir))
+
+
+def station_outage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes without a bike or a free dock, per station and day."""
+    return docks.outage_daily(read_dock_status(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+def dock_flow_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported changes of bikes at the docks that trips don't explain."""
+    return docks.flow_audit(
+        read_dock_status(spark, tables_dir), read_stations(spark, tables_dir), read_rentals(spark, tables_dir)
+    )

@@ -73,3 +73,13 @@ EXPORT_LINE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType(), True),
     ]
 )
+
+# What a station's docks report.
+DOCK_STATUS_SCHEMA = T.StructType(
+    [
+        T.StructField("status_id", T.LongType(), True),
+        T.StructField("reported_at", T.TimestampNTZType(), True),
+        T.StructField("station_id", T.LongType(), True),
+        T.StructField("bikes_available", T.IntegerType(), True),
+    ]
+)

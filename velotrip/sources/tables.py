@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velotrip.schema import FEED_SCHEMA, RENTAL_SCHEMA, STATION_SCHEMA
+from velotrip.schema import DOCK_STATUS_SCHEMA, FEED_SCHEMA, RENTAL_SCHEMA, STATION_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -38,6 +38,11 @@ def read_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(tables_dir, "stations")), STATION_SCHEMA)
 
 
+def read_dock_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings of the docks."""
+    return conform(spark.read.parquet(table_path(tables_dir, "dock_status")), DOCK_STATUS_SCHEMA)
+
+
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live feed as a bounded table (``feed_seq``, ``received_at`` and
     the ten rental columns)."""
