@@ -128,8 +128,12 @@ def count_links(grouped: DataFrame, cosine: float, block: int = BLOCK) -> DataFr
     one product of matrices, so no task holds more than two blocks.  Copies
     count, the vector itself doesn't.
     """
-    sizes = grouped.groupBy("top").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    cut = grouped.join(sizes, "top").withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+    large = grouped.groupBy("top").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("blocks > 1")
+    cut = (
+        grouped.join(large, "top", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+    )
     every = F.explode(F.expr("sequence(0, blocks - 1)"))
     asking = cut.select("top", F.col("own").alias("i"), every.alias("j"), "vec_id", "copies", "embedding", F.lit(True).alias("asks"))
     asked = cut.select("top", every.alias("i"), F.col("own").alias("j"), "vec_id", "copies", "embedding", F.lit(False).alias("asks"))
@@ -144,6 +148,8 @@ def count_links(grouped: DataFrame, cosine: float, block: int = BLOCK) -> DataFr
 
     return (
         asking.union(asked)
+        # Else the groups stay where the join put them, a large one in one task.
+        .repartition("top", "i", "j")
         .groupBy("top", "i", "j")
         .applyInPandas(compare, "vec_id long, n_close long")
         .groupBy("vec_id")
