@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from velotrip.functions.components import connected_components
 from velotrip.llm.shingles import mixed
-from velotrip.session import stored
+from velotrip.session import bounded_broadcast, stored
 
 # Width of a slot.  Distances between vectors of length 1 reach from 0 to 2.
 SLOT = 2.0
@@ -129,6 +129,8 @@ def count_links(grouped: DataFrame, cosine: float, block: int = BLOCK) -> DataFr
     count, the vector itself doesn't.
     """
     large = grouped.groupBy("top").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("blocks > 1")
+    # Few rows: joined by a broadcast, they leave a large group where it lies.
+    large = bounded_broadcast(stored(large, "large-groups", True))
     cut = (
         grouped.join(large, "top", "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
