@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import numpy as np
 import pytest
 
 from velotrip.llm import suffix_dedup
-from velotrip.llm.chunk_dedup import remove_repeated_chunks
+from velotrip.llm.chunk_dedup import SPACING, remove_repeated_chunks
 from velotrip.llm.embedding_links import embedding_links
 from velotrip.llm.near_duplicates import near_duplicates
 from velotrip.llm.suffix_order import suffix_ranks
@@ -76,6 +77,27 @@ def test_repeated_chunks(docs, no_docs, texts):
     assert remove_repeated_chunks(no_docs).count() == 0
 
 
+def test_passages_of_51_words(spark):
+    """Each stands in two texts; the second loses it but for its edges."""
+    draw = random.Random(5)
+    kinds = [("abcdefgh", 9), ("ab", 2), ("xyzuvw", 1)]
+    passages = [
+        " ".join(draw.choice(letters) * draw.randint(1, most) for _ in range(51)) for letters, most in kinds for _ in range(150)
+    ]
+    passages += [" ".join(["na"] * 51), " ".join(["o"] * 51), " ".join(["one", "line", "again"] * 17)]
+    rows, around = [], {}
+    for i, passage in enumerate(passages):
+        for doc_id, mark in ((i, "<"), (1000 + i, ">")):
+            digest = hashlib.sha512(str(doc_id).encode()).hexdigest()
+            around[doc_id] = digest + mark, mark + digest[::-1]
+            rows.append((doc_id, f" {passage} ".join(around[doc_id])))
+    got = {r.doc_id: r for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, passage in enumerate(passages):
+        before, after = around[1000 + i]
+        assert len(passage) - 2 * SPACING < got[1000 + i].n_removed <= len(passage) + 2
+        assert got[1000 + i].text.startswith(before) and got[1000 + i].text.endswith(after)
+
+
 def test_embedding_links(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(6, 24))

@@ -2,10 +2,12 @@
 
 A gear hash rolls over each text: every byte shifts the hash by one bit and
 adds a random number, so the hash depends on the last 32 bytes only.  Where
-its highest bits are zero, a chunk ends.  Borders move with the text around
-them, so a passage is cut alike wherever it stands, whatever was inserted
-before it.  Chunks with equal digests are equal; all but the first in
-document order repeat it, and long enough stretches of them are removed.
+it is the smallest among ``SPACING`` neighbours, a chunk is taken.  The places
+move with the text around them, so a passage gives the same chunks wherever it
+stands, whatever was inserted before it, and no stretch of ``SPACING`` places
+is without one.  Chunks have one size and overlap: a passage of ``SPACING``
+- 1 bytes more than a chunk always holds one.  Chunks with equal digests are
+equal; all but the first in document order repeat it and are removed.
 """
 
 from __future__ import annotations
@@ -21,47 +23,72 @@ from velotrip.llm.batches import text_groups
 from velotrip.llm.cut_text import cut_spans
 from velotrip.llm.shingles import hashed_stretches
 
+SPACING = 40  # most bytes from one chunk's start to the next
+
 _REACH = 32  # bytes that the gear hash depends on
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
 _GEAR[0] = 0  # zero bytes between texts leave no trace
 
 
-def gear_borders(data: np.ndarray, mean_bits: int, least: int = 8) -> np.ndarray:
-    """Positions after which a chunk ends, 2 ** ``mean_bits`` apart on average.
-
-    Of borders closer than ``least`` bytes only the first counts, so that a
-    run of one character is not cut at every byte.
-    """
+def chunk_starts(data: np.ndarray) -> np.ndarray:
+    """Places whose next 32 bytes have the smallest hash of ``SPACING`` neighbours."""
     gear = _GEAR[data]
     for shift in (1, 2, 4, 8, 16):
         gear[shift:] += gear[:-shift] << np.uint32(shift)
-    ends = np.flatnonzero(gear >> np.uint32(32 - mean_bits) == 0) + 1
-    return ends[np.diff(ends, prepend=-least) >= least]
-
-
-def document_chunks(docs: DataFrame, mean_bits: int = 5) -> DataFrame:
+    smallest = gear[_REACH - 1 :].astype(np.uint64) << np.uint64(32)
+    if len(smallest) < SPACING:
+        return np.zeros(0, np.int64)
+    smallest |= np.arange(len(smallest), dtype=np.uint64)
+    reach = 1
+    while 2 * reach <= SPACING:
+        smallest = np.minimum(smallest[:-reach], smallest[reach:])
+        reach *= 2
+    if SPACING > reach:
+        smallest = np.minimum(smallest[: reach - SPACING], smallest[SPACING - reach :])
+    chosen = (smallest & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return chosen[np.diff(chosen, prepend=-1) != 0]
+
+
+def text_chunks(texts: list[str], size: int, least: int = 8) -> tuple[np.ndarray, ...]:
+    """Number of the text, start, length and digest of each chunk.
+
+    Where a text goes round in a circle, equal chunks follow each other.  All
+    after the first are one long chunk, and the first joins them if the circle
+    is shorter than ``least`` bytes, so that a run of one character does not
+    repeat itself.
+    """
+    coded = [text.encode() for text in texts]
+    data = np.frombuffer((b"\0" * _REACH).join([*coded, b""]), np.uint8)
+    sizes = np.array([len(text) for text in coded])
+    firsts = np.cumsum(sizes + _REACH) - sizes - _REACH
+    # Texts begin and end with a chunk too.
+    long = sizes >= size + SPACING - 1
+    starts = np.unique(np.concatenate([chunk_starts(data), firsts[long], (firsts + sizes)[long] - size]))
+    owners = np.searchsorted(firsts, starts, "right") - 1
+    inside = starts + size <= (firsts + sizes)[owners]
+    starts, owners = starts[inside], owners[inside]
+    digests = hashed_stretches(data, starts, starts + size)
+
+    gaps = np.diff(starts, prepend=-size - 1)
+    again = (np.diff(digests, prepend=np.uint64(0)) == 0) & (np.diff(owners, prepend=-1) == 0) & (gaps <= size)
+    second = again & ~np.concatenate([[False], again[:-1]])
+    new = np.flatnonzero(~again | second & (gaps >= least))
+    last = np.append(new[1:], len(starts))[: len(new)] - 1
+    return owners[new], (starts - firsts[owners])[new], starts[last] + size - starts[new], digests[new].view(np.int64)
+
+
+def document_chunks(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, ``start``, ``length`` (bytes) and ``digest`` of each chunk."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in text_groups(batches):
-            coded = [text.encode() for text in texts]
-            data = np.frombuffer((b"\0" * _REACH).join([*coded, b""]), np.uint8)
-            sizes = np.array([len(text) for text in coded])
-            firsts = np.cumsum(sizes + _REACH) - sizes - _REACH
-            borders = gear_borders(data, mean_bits)
-            owners = np.searchsorted(firsts, borders - 1, "right") - 1
-            borders = borders[borders < (firsts + sizes)[owners]]
-            # Texts begin and end chunks too.
-            ends = np.union1d(borders, (firsts + sizes)[sizes > 0])
-            owners = np.searchsorted(firsts, ends - 1, "right") - 1
-            starts = np.maximum(np.concatenate([[0], ends[:-1]]), firsts[owners]) if len(ends) else ends
-            digests = hashed_stretches(data, starts, ends)
+            owners, starts, lengths, digests = text_chunks(texts, size)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(doc_ids, pa.int64()).take(pa.array(owners)),
-                    pa.array((starts - firsts[owners]).astype(np.int32)),
-                    pa.array((ends - starts).astype(np.int32)),
-                    pa.array(digests.view(np.int64)),
+                    pa.array(starts.astype(np.int32)),
+                    pa.array(lengths.astype(np.int32)),
+                    pa.array(digests),
                 ],
                 ["doc_id", "start", "length", "digest"],
             )
@@ -70,31 +97,36 @@ def document_chunks(docs: DataFrame, mean_bits: int = 5) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, schema)
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_bits: int = 5, least_bytes: int = 120) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, least_bytes: int = 100) -> DataFrame:
     """Texts without the passages that stand earlier.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns one row per document row:
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed passages)
-    and ``text`` (what is left).  A chunk is repeated if an equal one stands
-    in a document of smaller id, or earlier in the same one; stretches of
-    repeated chunks shorter than ``least_bytes`` stay.  With the defaults a
-    repeated passage of 50 words loses all but its edges.
+    and ``text`` (what is left).  A passage is repeated if an equal one stands
+    in a document of smaller id, or earlier in the same one.  Every repeated
+    passage of ``least_bytes`` or more is removed but for its edges, which are
+    shorter than ``SPACING`` bytes each; with the default that is any passage
+    of more than 50 words.  What is removed stands earlier byte for byte, in
+    pieces of at least ``least_bytes`` - ``SPACING`` + 1 bytes.
 
     A null text is an empty one; empty texts have no chunks.  Documents
     without a ``doc_id`` are returned whole.  Rows that share a ``doc_id``
     are one document.  Other columns are ignored.
     """
-    chunks = document_chunks(docs, mean_bits)
+    size = least_bytes - SPACING + 1
+    if size < _REACH:
+        raise ValueError(f"least_bytes must be at least {_REACH + SPACING - 1}")
+    chunks = document_chunks(docs, size)
     place = F.struct("doc_id", "start")
     first = (
-        chunks.groupBy("digest", "length")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first < last")
-        .select("digest", "length", "first")
+        chunks.groupBy("digest")
+        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        .where("n > 1")
+        .select("digest", "first")
     )
     repeated = (
-        chunks.join(first, ["digest", "length"])
+        chunks.join(first, "digest")
         .where(place > F.col("first"))
         .select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
     )
-    return cut_spans(docs, repeated, least_bytes).select("doc_id", "n_bytes", "n_removed", "n_spans", "text")
+    return cut_spans(docs, repeated).select("doc_id", "n_bytes", "n_removed", "n_spans", "text")
