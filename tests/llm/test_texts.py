@@ -92,6 +92,33 @@ def test_page_text(spark):
     assert main_text("a plain text") == "a plain text"
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="page has-sidebar">{}</div>',
+        '<div class="search-page"><div id="social">{}</div></div>',
+        '<form id="all" action="/">{}</form>',
+        '<div class="header-fixed">{}</div>',
+    ],
+)
+@pytest.mark.parametrize("body", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_page_text_in_named_wrapper(wrapper, body):
+    expected = "The & title First bold text, which goes on for a while <here>. Next Short."
+    assert main_text(PAGE.format(wrapper.format(body.format(BODY)))) == expected
+
+
+def test_page_text_in_widgets():
+    parts = [f"Part {i} of the text, which is as long as the others." for i in range(4)]
+    page = "".join(f'<div class="elementor-widget-container"><p>{part}</p></div>' for part in parts)
+    assert main_text(PAGE.format(page)) == " ".join(parts)
+
+
+def test_page_text_without_long_comments():
+    """Comments are left out although they are articles and most of the text."""
+    comments = '<div class="comments">' + "<article><p>I have a lot to say about this.</p></article>" * 20 + "</div>"
+    assert main_text(f"<h1>Title</h1><p>The text of the page.</p>{comments}") == "Title The text of the page."
+
+
 def test_pieces(docs, texts, tokenizers):
     model = (tokenizers / "piece_bpe_32k.model").read_bytes()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)

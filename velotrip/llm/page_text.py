@@ -40,9 +40,16 @@ BESIDES_NAMES = {
     "disclaimer", "disqus", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "notices", "notification", "pager", "pagination", "popup", "promo", "promotion", 
     "recommended", "related", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
-    "subscribe", "topbar", "widget",
+    "subscribe", "topbar",
 }
 
+# Of those, the words for parts that often hold more text than the article.
+# Readers' comments may be marked as articles too.
+OFTEN_LONG = {"comment", "comments", "commentlist", "consent", "cookie", "cookies", "disqus", "gdpr"}
+
+# Names that tell what stands near or within an element, not what it is.
+STATE = re.compile(r"(?<![\w-])(?:has|no|with|without)-[\w-]+")
+
 # A header with one of these words belongs to the article.
 OF_ARTICLE = {"article", "content", "entry", "post", "story"}
 
@@ -70,17 +77,59 @@ class Line:
     in_article: bool
 
 
-def _is_beside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element stands beside the article's text."""
+class Outline:
+    """Where the elements of a page end, and which of them hold its article."""
+
+    def __init__(self, html: str, marks: list[re.Match[str]]):
+        self.ends: dict[int, int] = {}  # of each closed element, by the number of its mark
+        self._firsts: dict[str, int] = {}
+        self._unlinked = [0]  # characters outside links in front of each mark
+        opened: dict[str, list[int]] = {}
+        at, in_link = 0, False
+        for i, found in enumerate(marks):
+            text = 0 if in_link else len(html[at : found.start()].strip())
+            self._unlinked.append(self._unlinked[-1] + text)
+            at = found.end()
+            if found[3] is None:
+                continue
+            tag = found[3].lower()
+            if tag == "a":
+                in_link = not found[2]
+            if not found[2]:
+                opened.setdefault(tag, []).append(i)
+                if tag in ("article", "main", "h1"):
+                    self._firsts.setdefault(tag, i)
+            elif opened.get(tag):
+                self.ends[opened[tag].pop()] = i
+        self._total = self._unlinked[-1] + len(html[at:].strip())
+
+    def wraps_article(self, i: int, often_long: bool = False) -> bool:
+        """Whether the element holds the first headline or mark of the main
+        text or, unless such elements are ``often_long``, the first article or
+        most of the text outside links."""
+        end = self.ends.get(i, i)
+        if any(i < self._firsts.get(tag, i) < end for tag in ("main", "h1")):
+            return True
+        if often_long:
+            return False
+        return i < self._firsts.get("article", i) < end or 2 * (self._unlinked[end + 1] - self._unlinked[i + 1]) > self._total
+
+
+def _is_beside(tag: str, attributes: str, in_article: bool, outline: Outline, i: int) -> bool:
+    """Whether an element, opened by the page's ``i``-th mark, stands beside
+    the article's text."""
+    if tag == "form" and outline.wraps_article(i):
+        return False
     if tag in BESIDES or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
-    words = set(re.split(r"[^a-z0-9]+", names))
-    if "header" in words and not in_article and words.isdisjoint(OF_ARTICLE):
+    if HIDDEN.search(attributes):
         return True
-    return not BESIDES_NAMES.isdisjoint(words) or bool(HIDDEN.search(attributes))
+    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
+    words = set(re.split(r"[^a-z0-9]+", STATE.sub("", names)))
+    named = not BESIDES_NAMES.isdisjoint(words) or "header" in words and not in_article and words.isdisjoint(OF_ARTICLE)
+    return named and not outline.wraps_article(i, not OFTEN_LONG.isdisjoint(words))
 
 
 def page_lines(html: str) -> list[Line]:
@@ -105,8 +154,9 @@ def page_lines(html: str) -> list[Line]:
         lines.extend(Line("", 0, articles > 0) for _ in range(WINDOW))
 
     at = 0
-    lowered = html.lower()
-    for found in MARKUP.finditer(html):
+    marks = list(MARKUP.finditer(html))
+    outline = Outline(html, marks)
+    for i, found in enumerate(marks):
         if not beside and found.start() > at:
             texts.append(html[at : found.start()])
             linked += in_link * (found.start() - at)
@@ -126,12 +176,12 @@ def page_lines(html: str) -> list[Line]:
         elif tag in ("article", "main"):
             part()
             articles = max(0, articles + (-1 if ends else 1))
-        elif not ends and tag not in VOID and _is_beside(tag, found[4], articles > 0):
+        elif not ends and tag not in VOID and _is_beside(tag, found[4], articles > 0, outline, i):
             if not articles:
                 part()
             elif tag not in INLINE:
                 end_line()
-            beside, depth, closed = tag, 1, f"</{tag}" in lowered[at:]
+            beside, depth, closed = tag, 1, i in outline.ends
         elif tag not in INLINE:
             end_line()
     if not beside:
