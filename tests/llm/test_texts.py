@@ -107,6 +107,18 @@ def test_page_text_in_named_wrapper(wrapper, body):
     assert main_text(PAGE.format(wrapper.format(body.format(BODY)))) == expected
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_page_text_around_links(tag):
+    """Lines made of links belong to a marked article, wherever they stand."""
+    long = "A paragraph that goes on for quite a while. " * 9
+    links = "".join(f'<li><a href="/{i}">Source {i}</a></li>' for i in range(5))
+    page = f'<{tag}><h1><a href="/">Title</a></h1><p>{long}</p><ul>{links}</ul><p>The end.</p><p><a href="/">More</a></p></{tag}>'
+    expected = f"Title {long}Source 0 Source 1 Source 2 Source 3 Source 4 The end. More"
+    assert main_text(PAGE.format(page)) == expected
+    others = '<p><a href="/">Another page</a></p>'
+    assert main_text(PAGE.format(f"<main><p>Above.</p><article>{page}</article>{others}</main>")) == f"Above. {expected}"
+
+
 def test_page_text_in_widgets():
     parts = [f"Part {i} of the text, which is as long as the others." for i in range(4)]
     page = "".join(f'<div class="elementor-widget-container"><p>{part}</p></div>' for part in parts)

@@ -1,11 +1,13 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that every block of the page becomes a line.  Menus,
-adverts and other parts that a page marks as such become empty lines, and
-lines made of links weigh nothing.  The weights are summed over a sliding
-window of lines: the sum surges where the main text sets in and dives to
-nothing where it ends.  All text between a surge and its dive is kept, short
-lines included.
+adverts and other parts that a page marks as such become empty lines.  Where
+a page marks its article, all its other lines are the main text.
+
+Elsewhere the main text is found by weight, and lines made of links weigh
+nothing.  The weights are summed over a sliding window of lines: the sum
+surges where the main text sets in and dives to nothing where it ends.  All
+text between a surge and its dive is kept, short lines included.
 """
 
 from __future__ import annotations
@@ -74,7 +76,7 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.IGN
 class Line:
     text: str
     weight: int
-    in_article: bool
+    within: str  # "article", or else "main", if it stands in such an element
 
 
 class Outline:
@@ -112,7 +114,8 @@ class Outline:
             return True
         if often_long:
             return False
-        return i < self._firsts.get("article", i) < end or 2 * (self._unlinked[end + 1] - self._unlinked[i + 1]) > self._total
+        text = self._unlinked[end + 1] - self._unlinked[i + 1]
+        return i < self._firsts.get("article", i) < end or 2 * text > self._total
 
 
 def _is_beside(tag: str, attributes: str, in_article: bool, outline: Outline, i: int) -> bool:
@@ -136,22 +139,26 @@ def page_lines(html: str) -> list[Line]:
     """The page's blocks in order, with empty lines where parts were left out."""
     lines: list[Line] = []
     texts: list[str] = []
-    linked = articles = depth = 0
+    linked = depth = 0
+    opened = {"article": 0, "main": 0}
     in_link = False
     beside = ""  # the element being left out, and whether the page closes it
     closed = True
 
+    def within() -> str:
+        return next((tag for tag, n in opened.items() if n), "")
+
     def end_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(texts)).split())
         if text:
-            lines.append(Line(text, max(0, len(text) - 2 * linked), articles > 0))
+            lines.append(Line(text, max(0, len(text) - 2 * linked), within()))
         texts.clear()
         linked = 0
 
     def part() -> None:
         end_line()
-        lines.extend(Line("", 0, articles > 0) for _ in range(WINDOW))
+        lines.extend(Line("", 0, within()) for _ in range(WINDOW))
 
     at = 0
     marks = list(MARKUP.finditer(html))
@@ -175,9 +182,9 @@ def page_lines(html: str) -> list[Line]:
             in_link = not ends
         elif tag in ("article", "main"):
             part()
-            articles = max(0, articles + (-1 if ends else 1))
-        elif not ends and tag not in VOID and _is_beside(tag, found[4], articles > 0, outline, i):
-            if not articles:
+            opened[tag] = max(0, opened[tag] + (-1 if ends else 1))
+        elif not ends and tag not in VOID and _is_beside(tag, found[4], bool(within()), outline, i):
+            if not within():
                 part()
             elif tag not in INLINE:
                 end_line()
@@ -193,8 +200,11 @@ def page_lines(html: str) -> list[Line]:
 def main_text(html: str | None) -> str:
     """The main text of a page; empty for a null or empty page, or without one."""
     lines = page_lines(html or "")
-    if any(line.in_article and line.text for line in lines):
-        lines = [line if line.in_article else Line("", 0, False) for line in lines]
+    marks = {line.within for line in lines if line.text}
+    if marks - {""}:
+        # Beside an article, "main" also holds links to other pages.
+        whole = "article" if "article" in marks else "main"
+        return " ".join(line.text for line in lines if line.text and (line.within == whole or line.within and line.weight))
     if not lines:
         return ""
     weights = np.array([line.weight for line in lines])
