@@ -51,8 +51,9 @@ def keep_documents_without_benchmark(spark: SparkSession, docs: DataFrame, table
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``doc_id`` and the piece ids of every document, with an end id."""
-    return encode_pieces(docs, tokenizer_file("piece_bpe_32k.model").read_bytes(), ("ids",))
+    """``doc_id``, the piece ids of every document, with an end id, the spans
+    they stand for and the text decoded from them."""
+    return encode_pieces(docs, tokenizer_file("piece_bpe_32k.model").read_bytes())
 
 
 STAGES = [
@@ -65,7 +66,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token ids of the documents in ``tables_dir`` that pass all stages."""
+    """Token ids, spans and decoded text of the documents in ``tables_dir``
+    that pass all stages."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from velotrip.llm.character_map import CharacterMap
 from velotrip.llm.decontamination import benchmark_overlap
 from velotrip.llm.elias_fano import EliasFano
@@ -145,6 +146,13 @@ def test_pieces(docs, texts, tokenizers):
         assert digests[r.doc_id].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
 
 
+def test_last_stage_keeps_spans_and_decoded_text(spark, docs, texts):
+    for r in corpus_pipeline.encode_documents(spark, docs, "").collect():
+        text = texts[r.doc_id] or ""
+        assert len(r.ids) == len(r.starts) == len(r.ends) and r.ends[-1] == len(text.encode())
+        assert r.decoded == text
+
+
 def test_character_map_agrees_with_library():
     library = sentencepiece.SentencePieceNormalizer(
         rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
