@@ -12,9 +12,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velotrip.llm.centroid_clusters import cluster_vectors
 from velotrip.llm.chunk_dedup import remove_repeated_chunks
 from velotrip.llm.decontamination import benchmark_overlap
 from velotrip.llm.embedding_links import embedding_links
+from velotrip.llm.filter_audit import audit_filters
 from velotrip.llm.license_scan import scan_licenses
 from velotrip.llm.near_duplicates import near_duplicates
 from velotrip.llm.page_text import extract_pages
@@ -81,3 +83,13 @@ def document_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that every document names or quotes."""
     return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding, and how tight the clusters are."""
+    return cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text filter removes, in every order of the filters."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
