@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from velotrip.plans.analysis import load_export_files, run_analysis
-from velotrip.schema import RENTAL_COLUMNS
+from velotrip.schema import EXPORT_LINE_SCHEMA, RENTAL_COLUMNS
 from velotrip.sources import export_lines, store
 from velotrip.sources.csv_files import infer_csv_schema, read_rentals_csv
 
@@ -150,6 +150,31 @@ def test_malformed_lines(spark):
     ]
 
 
+def test_cells_that_only_look_like_numbers(spark):
+    """Made-up cells that other languages read as numbers, and ones that are."""
+    cells = {"12f": None, "3d": None, "0x1p3": None, "NaN": None, "Infinity": None, "1,5": None, " 2": None}
+    cells |= {"12": 12.0, "-3.5": -3.5, ".5": 0.5, "2.": 2.0, "+1e2": 100.0}
+    data = [f'{i},1,30,M,,,A,B,5,"{cell}"' for i, cell in enumerate(cells)]
+    lines = spark.createDataFrame([("x.csv", i, line) for i, line in enumerate([HEADER, *data], 1)], EXPORT_LINE_SCHEMA)
+    found = {r.rental_id: r.price for r in export_lines.parse_export_lines(lines).collect()}
+    assert found == dict(enumerate(cells.values()))
+    assert {r.line_no - 2 for r in export_lines.malformed_lines(lines).collect()} == set(range(7))
+    types = {r.column_name: r.data_type for r in export_lines.infer_file_schemas(lines).collect()}
+    assert types["price"] == "string" and types["rental_id"] == "int"
+
+
+def test_quotes_inside_fields(spark):
+    """Made-up names with inches and quotes; only quotes around a field enclose it."""
+    names = {'Dock 5" wide': 'Dock 5" wide', '"A, ""old"" pier"': 'A, "old" pier', '6"': '6"', '"Pier, east"': "Pier, east"}
+    data = [f"{i},1,30,M,,,{name},B,5,1.0" for i, name in enumerate(names)]
+    lines = spark.createDataFrame([("x.csv", i, line) for i, line in enumerate([HEADER, *data], 1)], EXPORT_LINE_SCHEMA)
+    rows = export_lines.parse_export_lines(lines).collect()
+    assert {r.rental_id: (r.start_station, r.end_station, r.price) for r in rows} == {
+        i: (name, "B", 1.0) for i, name in enumerate(names.values())
+    }
+    assert export_lines.malformed_lines(lines).count() == 0
+
+
 def test_quarantine_writes_both_sides(spark, scratch):
     uri = f"{scratch}/load"
     export_lines.quarantine(lines_frame(spark), uri)

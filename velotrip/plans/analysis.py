@@ -2,10 +2,9 @@
 
 Steps: read every export file with its own header, report the schema
 read, preview five rows, count the rows, register the rows under a SQL name
-and answer all the analyses in one report table.  Everything except the
-schema stays lazy: the preview, the count and the report are DataFrames the
-caller runs (or writes) when it wants them, and the report reads the files
-once for all its sections.
+and answer all the analyses in one report table.  The files are parsed once,
+into a table of typed rows that all steps read.  Schema, preview and count are
+logged as the run goes on; the report is a DataFrame for the caller to write.
 """
 
 from __future__ import annotations
@@ -51,17 +50,16 @@ def run_analysis(
     spark: SparkSession, root: str, view: str = RENTALS_VIEW, glob: str = "*.csv"
 ) -> AnalysisRun:
     """Load the export files under ``root`` and answer every analysis."""
-    rentals = load_export_files(spark, root, glob)
+    rentals = stored(load_export_files(spark, root, glob), "analysed-rentals")
     log.info("rentals schema:\n%s", rentals.schema.treeString())
     register(rentals, view)
     named = spark.table(view)
-    return AnalysisRun(
-        schema=rentals.schema,
-        preview=trips.preview(named, 5, "rental_id"),
-        total=trips.total_rentals(named),
-        view=view,
-        report=rental_report(named),
-    )
+    preview = stored(trips.preview(named, 5, "rental_id"), "preview")
+    for row in preview.collect():
+        log.info("rental: %s", row.asDict())
+    total = stored(trips.total_rentals(named), "total")
+    log.info("rentals read: %d", total.first()[0])
+    return AnalysisRun(schema=rentals.schema, preview=preview, total=total, view=view, report=rental_report(named))
 
 
 def save_analysis(

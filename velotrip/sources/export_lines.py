@@ -19,14 +19,15 @@ Everything is distributed:
 * Headers form a one-row-per-file table that is broadcast (after a size
   check) to every task, so binding lines to their header never shuffles
   the lines, whatever file holds most of them.
-* Field splitting, quote handling and type validation are built-in
-  expressions: no Python runs per line.
+* Lines are parsed by Spark's own CSV parser and cells are checked by
+  built-in expressions: no Python runs per line.
 
 Parse rules: fields are separated by commas; double quotes enclose a field
-holding commas (``""`` inside is a quote).  An empty field, a missing
-trailing field, or a cell that is not a valid value of its column's type
-gives NULL; extra fields are ignored; strings are kept byte for byte,
-spaces included.  Empty lines are skipped.
+holding commas (``""`` inside is a quote), and a quote within an unquoted
+field is a character like any other.  An empty field, a missing trailing
+field, or a cell that is not a valid value of its column's type gives NULL;
+extra fields are ignored; strings are kept byte for byte, spaces included.
+Empty lines are skipped.
 """
 
 from __future__ import annotations
@@ -44,14 +45,17 @@ from velotrip.session import bounded_broadcast, ensure_checkpoint_dir, stored
 # The standard header of the export files.
 EXPECTED_HEADER = ",".join(RENTAL_COLUMNS)
 
-# Value rules per column type: integers are optionally signed digits;
-# timestamps are exactly 'yyyy-MM-dd HH:mm:ss' and must name a real time.
+# Value rules per column type: integers are optionally signed digits, other
+# numbers may have a fraction and a power of ten; timestamps are exactly
+# 'yyyy-MM-dd HH:mm:ss' and must name a real time.
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-# Splits on commas that are followed by an even number of double quotes,
-# that is commas outside a quoted field.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# How the CSV parser reads a line; a line with more or fewer fields than
+# asked for is given back whole under the last name.  The parser takes a buffer
+# for every line; it reads on where a line is longer.
+_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "misfit", "inputBufferSize": "4096"}
 
 
 # ------------------------------------------------------------------ files
@@ -143,34 +147,39 @@ def read_export_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> Da
 # ------------------------------------------------------------ line fields
 
 
-def _unquote(field: Column) -> Column:
-    """Remove the double quotes around a quoted field and undouble the
-    quotes inside it; leave an unquoted field unchanged."""
-    quoted = field.rlike(r'^".*"$')
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+def parsed_line(line: Column, width: int) -> Column:
+    """The fields ``f0`` to ``f<width - 1>`` of a CSV line, NULL where empty or
+    missing, and ``misfit``, which is NULL if the line has just so many."""
+    names = [f"f{i}" for i in range(width)]
+    return F.from_csv(line, ", ".join(f"{name} string" for name in [*names, "misfit"]), _CSV_OPTIONS)
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a CSV line as an array of raw strings, with their
-    count preserved (a trailing comma gives a trailing empty field)."""
-    plain = F.split(line, ",", -1)
-    quoted = F.transform(F.split(line, _UNQUOTED_COMMA, -1), _unquote)
-    return F.when(F.instr(line, '"') > 0, quoted).otherwise(plain)
+def _field_array(parsed: str, width: int) -> Column:
+    return F.array(*(F.col(f"{parsed}.f{i}") for i in range(width)))
 
 
 def headers(lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
     """One row per file: ``file_name``, ``header_line`` and ``names`` (the
-    header's column names in order).  ``header_lines`` are the files' line
-    1 when already known (as from ``read_export_files``)."""
+    header's column names in order, up to the last that isn't empty).
+    ``header_lines`` are the files' line 1 when already known (as from
+    ``read_export_files``)."""
     source = header_lines if header_lines is not None else lines
-    return source.where(F.col("line_no") == 1).select(
+    first = source.where(F.col("line_no") == 1)
+    width = first.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
+    named = [F.when(F.col(f"header.f{i}").isNotNull(), i + 1).otherwise(0) for i in range(width)]
+    names = F.transform(_field_array("header", width), lambda name: F.coalesce(name, F.lit("")))
+    return first.withColumn("header", parsed_line(F.col("line"), width)).select(
         "file_name",
         F.col("line").alias("header_line"),
-        split_fields(F.col("line")).alias("names"),
+        F.slice(names, 1, F.greatest(*named, F.lit(0))).alias("names"),
     )
 
 
+def _widest(named: DataFrame) -> int:
+    """Columns of the widest header."""
+    return max(1, named.agg(F.max(F.size("names"))).first()[0] or 1)
+
+
 def header_positions(lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
     """One row per file with the 1-based position of each rental column in
     its header (0 when the header lacks it)."""
@@ -190,7 +199,7 @@ def _valid(cell: Column, data_type: str) -> Column:
     if data_type in ("bigint", "int"):
         return cell.rlike(_INTEGER_TEXT) & cell.try_cast(data_type).isNotNull()
     if data_type == "double":
-        return cell.try_cast("double").isNotNull()
+        return cell.rlike(_NUMBER_TEXT) & cell.try_cast("double").isNotNull()
     if data_type == "timestamp_ntz":
         return cell.rlike(_TIMESTAMP_TEXT) & cell.try_cast("timestamp_ntz").isNotNull()
     return F.lit(True)
@@ -208,27 +217,23 @@ def bound_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> Data
     """Non-empty data lines with their fields bound to the rental columns by
     their file's header.
 
-    Columns: ``file_name``, ``line_no``, ``line``, ``field_count``, and one
-    raw text cell ``_raw_<column>`` per rental column.
+    Columns: ``file_name``, ``line_no``, ``line``, ``complete`` (whether the
+    line has one field for each rental column), and one raw text cell
+    ``_raw_<column>`` per rental column.
     """
-    positions = bounded_broadcast(
-        header_positions(lines, header_lines).drop("header_line", "names")
-    )
+    positions = header_positions(lines, header_lines)
+    width = max(_widest(positions), len(RENTAL_COLUMNS))
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    joined = data.join(positions, "file_name").withColumn("_fields", split_fields(F.col("line")))
+    joined = data.join(bounded_broadcast(positions.drop("header_line", "names")), "file_name")
+    parsed = joined.withColumn("_row", parsed_line(F.col("line"), width)).withColumn("_fields", _field_array("_row", width))
+    exact = F.col("_row") if width == len(RENTAL_COLUMNS) else parsed_line(F.col("line"), len(RENTAL_COLUMNS))
     cells = [
         F.when(F.col(f"_pos_{name}") > 0, F.get(F.col("_fields"), F.col(f"_pos_{name}") - 1)).alias(
             f"_raw_{name}"
         )
         for name in RENTAL_COLUMNS
     ]
-    return joined.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.size("_fields").alias("field_count"),
-        *cells,
-    )
+    return parsed.select("file_name", "line_no", "line", exact["misfit"].isNull().alias("complete"), *cells)
 
 
 def typed_rentals(bound: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -261,7 +266,7 @@ def with_fault(bound: DataFrame) -> DataFrame:
     for cond in bad_cells[1:]:
         any_bad = any_bad | cond
     reason = (
-        F.when(F.col("field_count") != len(RENTAL_COLUMNS), F.lit("field_count"))
+        F.when(~F.col("complete"), F.lit("field_count"))
         .when(any_bad, F.lit("bad_value"))
     )
     return bound.withColumn("reason", reason)
@@ -366,21 +371,13 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """
     head = headers(lines)
     columns = head.select("file_name", F.posexplode("names").alias("idx", "column_name"))
-    widths = bounded_broadcast(head.select("file_name", F.size("names").alias("width")))
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).join(widths, "file_name")
-    cells = data.select(
-        "file_name",
-        F.posexplode(
-            F.slice(
-                F.concat(
-                    split_fields(F.col("line")),
-                    F.array_repeat(F.lit(""), F.col("width")),
-                ),
-                1,
-                F.col("width"),
-            )
-        ).alias("idx", "cell"),
-    ).where(F.col("cell") != "")
+    width = _widest(head)
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    cells = (
+        data.select("file_name", parsed_line(F.col("line"), width).alias("_row"))
+        .select("file_name", F.posexplode(_field_array("_row", width)).alias("idx", "cell"))
+        .where(F.col("cell") != "")
+    )
     cell = F.col("cell")
     flags = cells.groupBy("file_name", "idx").agg(
         F.bool_and(_valid(cell, "int")).alias("all_int"),
