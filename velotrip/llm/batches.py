@@ -2,14 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 # Characters of text handled at once; one longer text is a group of its own.
 GROUP_CHARS = 1_000_000
 
 
+def memory_returned(run: Task) -> Task:
+    """``run``, giving free memory back to the system once a task is over.
+
+    Spark reuses its Python workers, and what a task has freed would
+    otherwise stay with the worker, on top of what the next jobs need.
+    """
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+        if trim:
+            trim(0)
+
+    return whole
+
+
 def text_groups(
     batches: Iterable[pa.RecordBatch], chars: int = GROUP_CHARS
 ) -> Iterator[tuple[list[int | None], list[str]]]:

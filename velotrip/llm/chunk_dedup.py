@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrip.llm.batches import text_groups
+from velotrip.llm.batches import memory_returned, text_groups
 from velotrip.llm.cut_text import cut_spans
 from velotrip.llm.shingles import hashed_stretches
 
@@ -94,7 +94,7 @@ def document_chunks(docs: DataFrame, size: int) -> DataFrame:
             )
 
     schema = "doc_id long, start int, length int, digest long"
-    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(memory_returned(run), schema)
 
 
 def remove_repeated_chunks(docs: DataFrame, least_bytes: int = 100) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velotrip.llm.batches import memory_returned
 from velotrip.llm.packed import packed_by_document
 
 
@@ -72,4 +73,4 @@ def cut_spans(docs: DataFrame, spans: DataFrame, least_bytes: int = 1) -> DataFr
         .add(joined.schema["row"])
     )
     names = schema.names
-    return joined.select("doc_id", "text", "spans", "row").mapInArrow(run, schema)
+    return joined.select("doc_id", "text", "spans", "row").mapInArrow(memory_returned(run), schema)

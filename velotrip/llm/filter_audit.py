@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velotrip.llm.batches import memory_returned
+
 # The filters, each with what makes a text fail it.
 FILTERS = {
     "A": "fewer than 100 words",
@@ -115,7 +117,7 @@ def text_kinds(docs: DataFrame, part: str) -> DataFrame:
 
     named = F.coalesce(F.col(f"`{part}`").cast("string"), F.lit("")).alias("part")
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), named, F.col("text")).mapInArrow(
-        run, "doc_id long, part string, failed int, digest binary"
+        memory_returned(run), "doc_id long, part string, failed int, digest binary"
     )
 
 

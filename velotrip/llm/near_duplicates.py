@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotrip.functions.components import connected_components
-from velotrip.llm.batches import text_groups
+from velotrip.llm.batches import memory_returned, text_groups
 from velotrip.llm.dart_minhash import dart_minhash, unit_strips
 from velotrip.llm.shingles import hashed_shingles, mixed
 from velotrip.session import bounded_broadcast, stored
@@ -57,7 +57,7 @@ def signatures(docs: DataFrame, words: int = 5, bands: int = BANDS, rows: int =
             )
 
     schema = "doc_id long, same array<long>, bands array<long>"
-    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(memory_returned(run), schema)
 
 
 def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
@@ -76,7 +76,7 @@ def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
                 [pa.array(doc_ids, pa.int64()), pa.ListArray.from_arrays(offsets, strips)], ["doc_id", "strips"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, strips array<int>")
+    return docs.select("doc_id", "text").mapInArrow(memory_returned(run), "doc_id long, strips array<int>")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velotrip.llm.batches import memory_returned
 from velotrip.session import stored
 
 # Most bytes of a table that is broadcast; a larger one is joined by shuffling.
@@ -36,6 +37,6 @@ def packed_by_document(rows: DataFrame, pack: Callable[..., bytes], name: str) -
     lists = rows.groupBy("doc_id").agg(
         F.collect_list(F.struct(*others)).alias("rows")
     ).select("doc_id", *(F.col(f"rows.{column}").alias(column) for column in others))
-    packed = stored(lists.mapInArrow(run, f"doc_id long, {name} binary"), f"packed-{name}")
+    packed = stored(lists.mapInArrow(memory_returned(run), f"doc_id long, {name} binary"), f"packed-{name}")
     size = packed.agg(F.sum(F.octet_length(name) + ROW_BYTES)).first()[0] or 0
     return F.broadcast(packed) if size <= BROADCAST_BYTES else packed

@@ -35,21 +35,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-# Powers are kept for the next call, but not those that one long text needs.
-_KEPT_POWERS = 2_000_000
-_powers: dict[int, np.ndarray] = {}
-
-
 def _powers_of(base: int, n: int) -> np.ndarray:
     """``base`` to the power of 0 to ``n`` - 1, modulo 2 to the power of 64."""
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        known = np.full(max(n, _KEPT_POWERS), base, np.uint64)
-        known[0] = 1
-        np.multiply.accumulate(known, out=known)
-        if len(known) == _KEPT_POWERS:
-            _powers[base] = known
-    return known[:n]
+    powers = np.full(n, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers, out=powers)
 
 
 def _running_sums(data: np.ndarray) -> np.ndarray:
