@@ -66,6 +66,18 @@ def test_repeated_strings(docs, no_docs, texts, monkeypatch, common, strings):
     assert suffix_dedup.remove_repeated_strings(no_docs).count() == 0
 
 
+def test_repeated_rows_keep_their_strings(spark, texts, monkeypatch):
+    """A row is no earlier copy of itself, whichever task it is met in."""
+    rows = [(i, texts[i], None, i) for i in (1, 1, 3, 4, 4, 4, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words string, row int")
+    expected = without_repeats({i: texts[i] for i in (1, 3, 4, 5)})
+    for common, parts in ((100_000, 1), (100_000, 7), (0, 7)):
+        monkeypatch.setattr(suffix_dedup, "COMMON", common)
+        got = suffix_dedup.remove_repeated_strings(docs.repartition(parts)).collect()
+        assert sorted(r.doc_id for r in got) == [1, 1, 3, 4, 4, 4, 5]
+        assert all((r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == expected[r.doc_id] for r in got)
+
+
 def test_repeated_chunks(docs, no_docs, texts):
     got = {r.doc_id: r for r in remove_repeated_chunks(docs).collect()}
     assert got[3].text == "" and got[3].n_removed == len(texts[3])

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrip.llm.batches import text_groups
+from velotrip.llm.batches import memory_returned, text_groups
 from velotrip.llm.cut_text import cut_spans
 from velotrip.llm.packed import packed_by_document
 from velotrip.llm.shingles import hashed_stretches, hashed_windows
@@ -98,7 +98,7 @@ def run_keys(docs: DataFrame, length: int) -> DataFrame:
                 ["doc_id", "run", "key"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, run int, key long")
+    return docs.mapInArrow(memory_returned(run), "doc_id long, run int, key long")
 
 
 def pack_runs(runs: np.ndarray, common: np.ndarray) -> bytes:
@@ -145,7 +145,7 @@ def cut_segments(docs: DataFrame, length: int) -> DataFrame:
                     earlier = held.get(segment)
                     if earlier is None or (doc_id, start) < earlier[:2]:
                         held[segment] = (doc_id, start, key)
-                    if earlier is not None:
+                    if earlier is not None and earlier[:2] != (doc_id, start):
                         owner, place = max(earlier[:2], (doc_id, start))
                         if later and later[-1][0] == owner and later[-1][1] <= place <= later[-1][2]:
                             later[-1][2] = max(later[-1][2], place + len(segment))
@@ -158,7 +158,7 @@ def cut_segments(docs: DataFrame, length: int) -> DataFrame:
         if held:
             yield flush()
 
-    return docs.select("doc_id", "text", "runs").mapInArrow(run, SEGMENTS)
+    return docs.select("doc_id", "text", "runs").mapInArrow(memory_returned(run), SEGMENTS)
 
 
 def _segments(rows: list[tuple]) -> pa.RecordBatch:
@@ -259,7 +259,7 @@ def sort_segments(segments: DataFrame, length: int) -> DataFrame:
                 earlier = held.get(segment)
                 if earlier is None:
                     letters += len(segment)
-                else:
+                elif earlier != place:  # a repeated row has the same place
                     place, later = sorted((earlier, place))
                     known.append((*later, later[1] + len(segment)))
                 held[segment] = place
@@ -269,7 +269,7 @@ def sort_segments(segments: DataFrame, length: int) -> DataFrame:
             yield compared()
 
     parts = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return segments.repartition(parts, "key").sortWithinPartitions("key").mapInArrow(run, SPANS)
+    return segments.repartition(parts, "key").sortWithinPartitions("key").mapInArrow(memory_returned(run), SPANS)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -286,7 +286,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     was cut) and ``row`` (the other columns of ``docs``).
 
     A null text is an empty one; texts shorter than ``length`` stay whole, as
-    do documents without a ``doc_id``.  Ids are expected to be unique.
+    do documents without a ``doc_id``.  Rows that repeat an id and its text are
+    one document: none stands earlier, and all lose the same strings.  Different
+    texts need different ids.
     """
     if length < PIECE + 8:
         raise ValueError(f"length must be at least {PIECE + 8}")
