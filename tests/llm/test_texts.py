@@ -146,6 +146,22 @@ def test_pieces(docs, texts, tokenizers):
         assert digests[r.doc_id].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
 
 
+def test_ids_of_texts_with_marks_are_the_libraries(spark, tokenizers, scratch):
+    """Texts that hold the signs with which tokenizers mark spaces and ends."""
+    texts = ["a▁▁ ▁b c", "▁▁ ▁", "x<|endoftext|>", "one <|endoftext|> two  <|endoftext|>\n", "</s> <s>", " \u2581\n\n  y "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = (tokenizers / "piece_bpe_32k.model").read_bytes()
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+    for row in encode_pieces(docs, model).collect():
+        assert row.ids == pieces.encode(texts[row.doc_id], add_eos=True)
+        assert row.ends[-1] == len(texts[row.doc_id].encode())
+    tokenizer = (tokenizers / "byte_bpe_50k.json").read_text()
+    write_token_files(docs, tokenizer, f"file://{scratch}/marks")
+    for row in read_token_files(spark, f"file://{scratch}/marks").collect():
+        ids = [*Tokenizer.from_str(tokenizer).encode(texts[row.doc_id], add_special_tokens=False).ids, 0]
+        assert (row.n_tokens, row.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+
+
 def test_last_stage_keeps_spans_and_decoded_text(spark, docs, texts):
     for r in corpus_pipeline.encode_documents(spark, docs, "").collect():
         text = texts[r.doc_id] or ""

@@ -16,9 +16,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from velotrip.llm.batches import record_batches, text_groups
-from velotrip.llm.character_map import MARK, CharacterMap
-from velotrip.llm.word_ids import WordEncoder
+from velotrip.llm.batches import memory_returned, record_batches, text_groups
+from velotrip.llm.character_map import CharacterMap
 
 
 class PieceCodec:
@@ -35,34 +34,10 @@ class PieceCodec:
             ]
         )
         self.end_id = self._model.eos_id()
-        mark = MARK.decode()
-        self._lone_mark = self._model.piece_to_id(mark)
-        # Words can be encoded one by one if nothing is normalised away and no
-        # piece reaches from one word, or line, into the next.
-        by_word = (
-            self._map.units.size == 0
-            and self._map.dummy_prefix
-            and self._map.marks_spaces
-            and not self._map.trims_spaces
-            and not any("\n" in piece or mark in piece.lstrip(mark) for piece in pieces)
-        )
-        self._words = (
-            WordEncoder(self._model.encode, self._encode_started, self._model.encode) if by_word else None
-        )
-
-    def _encode_started(self, before: str, word: str) -> list[int]:
-        ids = self._model.encode(before + word)
-        if not before:
-            return ids
-        if ids[0] != self._lone_mark:
-            raise ValueError("the mark in front of a line break is not a piece of its own")
-        return ids[1:]
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each whole text, without an end id."""
-        if self._words:
-            return self._words.encode(texts)
-        return (np.array(ids, np.int32) for ids in self._model.encode(texts))
+        return (np.array(self._model.encode(text), np.int32) for text in texts)
 
     def spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First byte and byte after the last of each id in the original."""
@@ -113,7 +88,7 @@ def encode_pieces(docs: DataFrame, model: bytes, columns: tuple[str, ...] = ("id
         yield from record_batches(rows(), pa.schema({"doc_id": pa.int64(), **kinds}), 100)
 
     types = [f"{name} {'string' if name == 'decoded' else 'array<int>'}" for name in columns]
-    return docs.select("doc_id", "text").mapInArrow(run, ", ".join(["doc_id long", *types]))
+    return docs.select("doc_id", "text").mapInArrow(memory_returned(run), ", ".join(["doc_id long", *types]))
 
 
 def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
@@ -155,4 +130,4 @@ def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
         yield from record_batches(rows(), schema)
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, n_bytes long"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(memory_returned(run), schema)

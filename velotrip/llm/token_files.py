@@ -44,7 +44,6 @@ class ByteEncoder:
 
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         size = self._tokenizer.get_vocab_size()
         # A piece that opens a word behind a space starts with this letter.
         self._opens = np.array([(self._tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
