@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotrip.operators import approx, docks, fleet, hours, riders, stations, trips
-from velotrip.plans import graph, models, report, sql
+from velotrip.operators import approx, dock_lookup, docks, fleet, groups, hours, misspelt, periods, riders, stations, trips
+from velotrip.plans import changes, graph, models, report, sql
 from velotrip.session import scratch_uri
-from velotrip.sources import export_lines, store
-from velotrip.sources.tables import read_dock_status, read_export_lines_table, read_rentals, read_stations
+from velotrip.sources import export_lines, history, store
+from velotrip.sources.tables import read_dock_status, read_export_lines_table, read_feed, read_rentals, read_stations
 
 # Station used by the station filters when run over the trip tables: the
 # busiest registered station.
@@ -275,6 +275,25 @@ def rental_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(uri)
 
 
+def trip_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of the history, the live feed and the export files in one table.
+
+    Loaded twice, as after a load whose success is in doubt; the second load
+    finds nothing to change.
+    """
+    uri = scratch_uri(spark, "trip-history")
+    exported = history.export_records(read_export_lines_table(spark, tables_dir), scratch_uri(spark, "trip-history-quarantine"))
+    found = (
+        history.records(read_rentals(spark, tables_dir), "history")
+        .union(history.records(read_feed(spark, tables_dir), "feed", "feed_seq"))
+        .union(exported)
+    )
+    history.load_trips(found, uri)
+    if history.load_trips(found, uri):
+        raise RuntimeError("loading the same trips again changed the trip table")
+    return history.read_trips(spark, uri, read_stations(spark, tables_dir))
+
+
 # --------------------------------------------------------- graphs and models
 
 
@@ -333,3 +352,42 @@ def dock_flow_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docks.flow_audit(
         read_dock_status(spark, tables_dir), read_stations(spark, tables_dir), read_rentals(spark, tables_dir)
     )
+
+
+def dock_state_at_departure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes last reported at its start station, for every rental."""
+    return dock_lookup.stock_at_departure(
+        read_rentals(spark, tables_dir), read_stations(spark, tables_dir), read_dock_status(spark, tables_dir)
+    )
+
+
+def nearest_station_with_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest station with a bike, whenever a station is reported empty."""
+    return dock_lookup.nearest_with_bikes(read_dock_status(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+def demand_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast and actual rentals of every station and past day."""
+    return models.forecast_backtest(read_rentals(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+def group_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals taken together."""
+    return groups.group_rides(read_rentals(spark, tables_dir))
+
+
+def misspelt_station_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered stations that unknown names most likely mean."""
+    return misspelt.misspelt_station_names(read_rentals(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+def riders_in_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different riders in every range of dates, from summaries saved per date."""
+    uri = scratch_uri(spark, "daily-riders")
+    periods.save_daily_riders(read_rentals(spark, tables_dir), uri)
+    return periods.riders_in_any_period(spark, uri)
+
+
+def station_demand_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a station's share of all rentals stayed the same."""
+    return changes.demand_changes(read_rentals(spark, tables_dir), read_stations(spark, tables_dir))

@@ -300,18 +300,22 @@ LOAD_SCHEMA = T.StructType(
 )
 
 
-def quarantine(lines: DataFrame, uri: str, mode: str = "errorifexists") -> None:
+def quarantine(lines: DataFrame, uri: str, mode: str = "errorifexists", required: tuple[str, ...] = ()) -> None:
     """Load export lines in one pass, quarantining the malformed ones.
 
     Every non-empty data line is written once to the Parquet table at
     ``uri``, partitioned by ``outcome``: 'malformed' rows keep the line
     unchanged with its ``reason``; 'loaded' rows hold the ten typed rental
     columns.  Both keep ``file_name`` and ``line_no``, so every loaded
-    rental can be traced to its line.  One scan, one write: nothing is
+    rental can be traced to its line.  Lines in which one of the ``required``
+    columns is empty are malformed too ('missing_value').  One scan, one write: nothing is
     cached, and a lost executor recomputes only its own lines.  Read the
     sides back with ``read_malformed`` and ``read_loaded``.
     """
     faults = with_fault(bound_lines(lines))
+    for name in required:
+        empty = F.when(F.coalesce(F.col(f"_raw_{name}"), F.lit("")) == "", F.lit("missing_value"))
+        faults = faults.withColumn("reason", F.coalesce("reason", empty))
     good = F.col("reason").isNull()
     typed = typed_rentals(faults, keep=("file_name", "line_no", "line", "reason"))
     typed.select(

@@ -65,7 +65,9 @@ def read_feed(spark: SparkSession, landing_uri: str, files_per_trigger: int = 1)
     )
 
 
-def _start(writer, checkpoint_uri: str, trigger: dict | None, path: str | None = None) -> StreamingQuery:
+def start_query(writer, checkpoint_uri: str, trigger: dict | None, path: str | None = None) -> StreamingQuery:
+    """Start a stream on its checkpoint; by default it ends once all that has
+    landed is read."""
     writer = writer.option("checkpointLocation", checkpoint_uri).trigger(
         **(trigger or {"availableNow": True})
     )
@@ -135,7 +137,7 @@ def append_new_trips(
     ``table_uri``: the first delivery of a ``rental_id`` is kept, later
     ones are dropped however late they come."""
     trips = first_deliveries(feed).select(*RENTAL_COLUMNS)
-    return _start(
+    return start_query(
         trips.writeStream.format("parquet").outputMode("append"), checkpoint_uri, trigger, table_uri
     )
 
@@ -155,7 +157,7 @@ def rentals_per_hour(
         .groupBy(start_hour().alias("hour"))
         .agg(F.count(F.lit(1)).alias("rentals"))
     )
-    return _start(
+    return start_query(
         counts.writeStream.outputMode("complete").foreachBatch(_publish_snapshot(output_uri)),
         checkpoint_uri,
         trigger,
@@ -181,7 +183,7 @@ def revenue_per_day(
             "rental_date", "rentals", F.col("revenue").cast("double").alias("revenue")
         ).write.mode("overwrite").parquet(output_uri)
 
-    return _start(
+    return start_query(
         totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_uri, trigger
     )
 
@@ -256,7 +258,7 @@ def station_hourly_windows(
             "start_station", "window_start", "window_end", "rentals"
         ).write.mode("overwrite").parquet(f"{output_uri}/batch={batch_id}")
 
-    return _start(
+    return start_query(
         counts.writeStream.outputMode("update").foreachBatch(log_updates), checkpoint_uri, trigger
     )
 
@@ -342,7 +344,7 @@ def late_deliveries(
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    return _start(
+    return start_query(
         late.writeStream.format("parquet").outputMode("append"), checkpoint_uri, trigger, output_uri
     )
 
