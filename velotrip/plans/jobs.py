@@ -10,10 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotrip.operators import approx, dock_lookup, docks, fleet, groups, hours, misspelt, periods, riders, stations, trips
-from velotrip.plans import changes, graph, models, report, sql
+from velotrip.operators import (
+    approx,
+    dock_lookup,
+    docks,
+    fleet,
+    groups,
+    hours,
+    lost_demand,
+    misspelt,
+    periods,
+    riders,
+    stations,
+    trips,
+    van_moves,
+)
+from velotrip.plans import changes, graph, models, report, return_forecast, sql
 from velotrip.session import scratch_uri
-from velotrip.sources import export_lines, history, store
+from velotrip.sources import clean, export_lines, history, store
 from velotrip.sources.tables import read_dock_status, read_export_lines_table, read_feed, read_rentals, read_stations
 
 # Station used by the station filters when run over the trip tables: the
@@ -391,3 +405,27 @@ def riders_in_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_demand_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods in which a station's share of all rentals stayed the same."""
     return changes.demand_changes(read_rentals(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+def nightly_van_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes to move between stations each night."""
+    return van_moves.nightly_moves(read_dock_status(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+def clean_trip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips, written as a table and read back."""
+    uri = scratch_uri(spark, "clean-trips")
+    clean.save_clean_trips(read_rentals(spark, tables_dir), read_stations(spark, tables_dir), uri)
+    return spark.read.parquet(f"{uri}/trips")
+
+
+def empty_station_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals lost because a station had no bike."""
+    return lost_demand.empty_station_demand(
+        read_dock_status(spark, tables_dir), read_stations(spark, tables_dir), read_rentals(spark, tables_dir)
+    )
+
+
+def rider_return_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each month's riders rent again in the next."""
+    return return_forecast.return_forecast(read_rentals(spark, tables_dir))

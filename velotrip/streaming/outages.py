@@ -68,6 +68,8 @@ def _report_runs(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[
         for (kind, first, started, readings), end, last in zip(runs, ended, last_ids)
         if kind != "stocked"
     ]
+    if not found:
+        return
     names = ["first_status_id", "station_id", "state", "started_at", "ended_at", "readings", "last_status_id"]
     out = pd.DataFrame(found, columns=names)
     out["started_at"], out["ended_at"] = (out[name].astype("datetime64[us]") for name in ("started_at", "ended_at"))
