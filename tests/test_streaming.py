@@ -7,9 +7,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from velotrip.schema import FEED_SCHEMA
 from velotrip.streaming import feed as jobs
+from velotrip.streaming.batch_log import append_batch, read_batches
 
 T0 = dt.datetime(2024, 5, 1, 8, 0, 0)
 
@@ -52,19 +54,19 @@ def run_twice(spark, scratch, start):
 
 def test_append_new_trips_once(spark, scratch):
     run_twice(spark, scratch, lambda s: jobs.append_new_trips(s, f"{scratch}/trips", f"{scratch}/ckpt"))
-    ids = sorted(r.rental_id for r in spark.read.parquet(f"{scratch}/trips").collect())
+    ids = sorted(r.rental_id for r in jobs.load_new_trips(spark, f"{scratch}/trips").collect())
     assert ids == [100, 101, 102, 103, 104, 105, 106]
 
 
 def test_rentals_per_hour(spark, scratch):
     run_twice(spark, scratch, lambda s: jobs.rentals_per_hour(s, f"{scratch}/out", f"{scratch}/ckpt"))
-    got = {r.hour: r.rentals for r in spark.read.parquet(f"{scratch}/out").collect()}
+    got = {r.hour: r.rentals for r in jobs.load_rentals_per_hour(spark, f"{scratch}/out").collect()}
     assert got == {8: 3, 9: 2, None: 1, 14: 1}
 
 
 def test_revenue_per_day(spark, scratch):
     run_twice(spark, scratch, lambda s: jobs.revenue_per_day(s, f"{scratch}/out", f"{scratch}/ckpt"))
-    got = {r.rental_date: (r.rentals, r.revenue) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    got = {r.rental_date: (r.rentals, r.revenue) for r in jobs.load_revenue_per_day(spark, f"{scratch}/out").collect()}
     assert got == {dt.date(2024, 5, 1): (6, 9.25), None: (1, 2.0)}
 
 
@@ -77,9 +79,26 @@ def test_station_hourly_windows(spark, scratch):
     assert got == {("A", 8): (9, 1), ("C", 8): (9, 1), ("A", 9): (10, 1), (None, 9): (10, 1), ("C", 14): (15, 1)}
 
 
+def test_windows_are_emitted_once_when_they_close(spark, scratch):
+    run_twice(spark, scratch, lambda s: jobs.station_hourly_windows(s, f"{scratch}/out", f"{scratch}/ckpt"))
+    closed = read_batches(spark, f"{scratch}/out/closed", jobs.WINDOW_COUNTS).collect()
+    # The window from 14:00 is open when the feed ends.
+    assert sorted((r.window_start.hour, r.start_station or "") for r in closed) == [(8, "A"), (8, "C"), (9, ""), (9, "A")]
+
+
+def test_batch_that_runs_twice_counts_once(spark, scratch):
+    rows = spark.range(3)
+    for batch in (0, 1, 1):
+        append_batch(rows, f"{scratch}/table", batch)
+    rows.withColumns({"batch": F.lit(2).cast("long"), "run": F.lit("broke off")}).write.mode("append").parquet(f"{scratch}/table/rows")
+    assert read_batches(spark, f"{scratch}/table", "id long").count() == 6
+    assert read_batches(spark, f"{scratch}/table", "id long", last_only=True).count() == 3
+    assert read_batches(spark, f"{scratch}/nowhere", "id long").count() == 0
+
+
 def test_late_deliveries(spark, scratch):
-    run_twice(spark, scratch, lambda s: jobs.late_deliveries(s, f"{scratch}/out", f"{scratch}/ckpt"))
-    got = sorted((r.feed_seq, r.rental_id, r.counted) for r in spark.read.parquet(f"{scratch}/out").collect())
+    run_twice(spark, scratch, lambda s: jobs.station_hourly_windows(s, f"{scratch}/out", f"{scratch}/ckpt"))
+    got = sorted((r.feed_seq, r.rental_id, r.counted) for r in jobs.load_late_deliveries(spark, f"{scratch}/out").collect())
     assert got == [(7, 100, True), (8, 105, False), (9, 105, False)]
 
 
@@ -103,7 +122,7 @@ def test_first_delivery_wins_within_a_batch(spark, scratch):
     jobs.run_until_drained(
         jobs.append_new_trips(jobs.read_feed(spark, landing), f"{scratch}/trips", f"{scratch}/ckpt1")
     )
-    got = {r.rental_id: r.start_station for r in spark.read.parquet(f"{scratch}/trips").collect()}
+    got = {r.rental_id: r.start_station for r in jobs.load_new_trips(spark, f"{scratch}/trips").collect()}
     assert got == {200: "X", 201: "Y"}
     jobs.run_until_drained(
         jobs.station_hourly_windows(jobs.read_feed(spark, landing), f"{scratch}/out", f"{scratch}/ckpt2")

@@ -3,56 +3,47 @@
 The feed is a sequence of deliveries (``feed_seq``, ``received_at`` and the
 ten rental columns) landing as Parquet files in a folder; ``read_feed``
 turns the folder into a stream that takes files in arrival order.  A trip
-(``rental_id``) may be delivered more than once, with the same trip columns
-each time, and deliveries may arrive hours or days after the trip.
+(``rental_id``) may be delivered more than once, and deliveries may arrive
+hours or days after the trip.  Only its first delivery in feed order counts.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job
 restarted with the same checkpoint continues where it stopped, without
 losing or double counting a delivery:
 
-* ``first_deliveries`` keeps each trip's first delivery in feed order,
-  remembered per trip in Spark's state store; every job but the late
-  side output builds on it.
-* ``append_new_trips`` writes each trip once to a Parquet table through
-  Spark's file sink, whose commit log makes the output exactly-once.
-* ``rentals_per_hour`` and ``revenue_per_day`` keep running aggregates of
-  distinct trips in Spark's state store and publish the complete, small
-  result table after every micro-batch.
-* ``station_hourly_windows`` counts distinct trips per station in one-hour
-  event-time windows, closing each window two hours after it ends;
-  ``late_deliveries`` is its side output of deliveries that came after
-  their window closed.
-
-State: ``first_deliveries`` remembers every trip id it has seen, because
-a repeat may come however late, so state grows with the number of trips.  On a
-cluster run these jobs with the RocksDB state store provider
+* ``append_new_trips`` writes each trip once; ``load_new_trips`` reads them.
+* ``rentals_per_hour`` and ``revenue_per_day`` write what each micro-batch adds
+  to the totals, a few rows; ``load_rentals_per_hour`` and
+  ``load_revenue_per_day`` add them up.
+* ``station_hourly_windows`` counts trips per station in one-hour event-time
+  windows, emits each window when it closes and sets deliveries that come too
+  late aside; ``load_window_counts`` and ``load_late_deliveries`` read both.
+
+State: Spark's state store holds the first delivery of every trip seen, because
+a repeat may come however late, so it grows with the number of trips.  It is
+kept by built-in aggregates; no Python runs per trip.  On a cluster run these
+jobs with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass =
 org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
 which keeps state on local disk with incremental checkpoints instead of in
-executor memory.  The windowed counts keep only open windows: their state
-is dropped by the watermark.
+executor memory.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from velotrip.functions import start_date, start_hour
-from velotrip.operators.trips import clock_seconds
-from velotrip.schema import FEED_SCHEMA, RENTAL_COLUMNS
+from velotrip.schema import FEED_SCHEMA, RENTAL_COLUMNS, RENTAL_SCHEMA
+from velotrip.streaming.batch_log import append_batch, read_batches
 
 # How long after its end a window stays open for deliveries.
 WINDOW_CLOSE_AFTER_HOURS = 2
 
 
-
 def read_feed(spark: SparkSession, landing_uri: str, files_per_trigger: int = 1) -> DataFrame:
     """The feed folder as a stream, at most ``files_per_trigger`` files per
     micro-batch, oldest files first."""
@@ -74,144 +65,88 @@ def start_query(writer, checkpoint_uri: str, trigger: dict | None, path: str | N
     return writer.start(path) if path else writer.start()
 
 
-def _publish_snapshot(output_uri: str):
-    """foreachBatch sink that replaces ``output_uri`` with the batch's
-    complete result (re-running a batch after a restart writes the same
-    snapshot again)."""
+# ------------------------------------------------------- first deliveries
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_uri)
 
-    return publish
+def trips_so_far(feed: DataFrame, columns: tuple[str, ...], *more: Column) -> DataFrame:
+    """For each trip of which a micro-batch brings a delivery: ``columns`` of
+    its first delivery in feed order, ``is_new`` (whether that is in this
+    micro-batch), ``read_at`` (the micro-batch's time) and the aggregates
+    ``more`` over all its deliveries."""
+    # ``read_at`` is the same for a whole micro-batch, also when it runs again.
+    held = feed.withColumn("read_at", F.current_timestamp()).groupBy("rental_id").agg(
+        F.min_by(F.struct(*columns), "feed_seq").alias("first"), F.min("read_at").alias("seen"), F.max("read_at").alias("read_at"), *more
+    )
+    others = [name for name in held.columns if name not in ("rental_id", "first", "seen")]
+    return held.select("rental_id", "first.*", (F.col("seen") == F.col("read_at")).alias("is_new"), *others)
 
 
-# ------------------------------------------------------------- trip table
+def _run(trips: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_uri: str, trigger: dict | None) -> StreamingQuery:
+    return start_query(trips.writeStream.outputMode("update").foreachBatch(write), checkpoint_uri, trigger)
 
-_SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 
+def append_new_trips(feed: DataFrame, table_uri: str, checkpoint_uri: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append each trip of the feed exactly once to the table at ``table_uri``:
+    the first delivery of a ``rental_id`` is kept, later ones are dropped
+    however late they come."""
 
-def _first_delivery_picker():
-    """The per-trip state function of ``first_deliveries``.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch.where("is_new").select(*RENTAL_COLUMNS), table_uri, batch_id)
 
-    Built as a closure so Spark ships it to Python workers by value; the
-    workers need no copy of this package.
-    """
+    return _run(trips_so_far(feed, RENTAL_COLUMNS[1:]), write, checkpoint_uri, trigger)
 
-    def pick(key, batches, state):
-        # A trip already seen in an earlier micro-batch yields nothing;
-        # otherwise its earliest delivery of this micro-batch is the first.
-        if state.exists:
-            return
-        frames = [frame for frame in batches if len(frame)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values("feed_seq")
-        state.update((True,))
-        yield rows.head(1)
-
-    return pick
-
-
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each trip's first delivery in feed order, exactly once.
-
-    Keyed by ``rental_id``, Spark's state store remembers which trips were
-    delivered before; within a micro-batch the delivery with the lowest
-    ``feed_seq`` wins, so the result does not depend on how deliveries are
-    batched, and a later delivery that differs (a NULL filled in, say)
-    never replaces the first.
-    """
-    return feed.groupBy("rental_id").applyInPandasWithState(
-        _first_delivery_picker(),
-        FEED_SCHEMA,
-        _SEEN_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
 
+def load_new_trips(spark: SparkSession, table_uri: str) -> DataFrame:
+    """The trips that ``append_new_trips`` has written."""
+    return read_batches(spark, table_uri, _ddl(RENTAL_SCHEMA))
 
-def append_new_trips(
-    feed: DataFrame, table_uri: str, checkpoint_uri: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Append each trip of the feed exactly once to the Parquet table at
-    ``table_uri``: the first delivery of a ``rental_id`` is kept, later
-    ones are dropped however late they come."""
-    trips = first_deliveries(feed).select(*RENTAL_COLUMNS)
-    return start_query(
-        trips.writeStream.format("parquet").outputMode("append"), checkpoint_uri, trigger, table_uri
-    )
 
+def _ddl(schema) -> str:
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
 
-# ------------------------------------------------------ running aggregates
 
+# --------------------------------------------------------------- running totals
 
-def rentals_per_hour(
-    feed: DataFrame, output_uri: str, checkpoint_uri: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep distinct trips per hour of day (0-23 as written by the trip's
-    first delivery, all dates together; NULL start time one row) current
-    at ``output_uri``.  No lateness limit: every delivered trip counts
-    once."""
-    counts = (
-        first_deliveries(feed)
-        .groupBy(start_hour().alias("hour"))
-        .agg(F.count(F.lit(1)).alias("rentals"))
-    )
-    return start_query(
-        counts.writeStream.outputMode("complete").foreachBatch(_publish_snapshot(output_uri)),
-        checkpoint_uri,
-        trigger,
-    )
 
+def rentals_per_hour(feed: DataFrame, output_uri: str, checkpoint_uri: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the number of trips per hour of day (0-23 as written, all dates
+    together; NULL start time one row) current at ``output_uri``.  No lateness
+    limit: every delivered trip counts once."""
 
-def revenue_per_day(
-    feed: DataFrame, output_uri: str, checkpoint_uri: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep distinct trips and their exact revenue per start date current
-    at ``output_uri``."""
-    totals = (
-        first_deliveries(feed)
-        .groupBy(start_date().alias("rental_date"))
-        .agg(
-            F.count(F.lit(1)).alias("rentals"),
-            F.sum(F.col("price").cast("decimal(18,4)")).alias("revenue"),
-        )
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        added = batch.where("is_new").groupBy(start_hour().alias("hour")).agg(F.count("*").alias("rentals"))
+        append_batch(added, output_uri, batch_id)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "rental_date", "rentals", F.col("revenue").cast("double").alias("revenue")
-        ).write.mode("overwrite").parquet(output_uri)
+    return _run(trips_so_far(feed, ("start_time",)), write, checkpoint_uri, trigger)
 
-    return start_query(
-        totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_uri, trigger
-    )
 
+def load_rentals_per_hour(spark: SparkSession, output_uri: str) -> DataFrame:
+    """Trips per hour of day so far."""
+    return read_batches(spark, output_uri, "hour int, rentals long").groupBy("hour").agg(F.sum("rentals").alias("rentals"))
 
-# --------------------------------------------------------- event-time windows
 
+def revenue_per_day(feed: DataFrame, output_uri: str, checkpoint_uri: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep trips and their exact revenue per start date current at
+    ``output_uri``."""
 
-def _window_columns(feed: DataFrame, close_after_hours: int) -> DataFrame:
-    """Add the trip's one-hour window, its closing time and whether this
-    delivery came after it closed."""
-    window_start = F.window("start_time", "1 hour").start
-    window_end = window_start + F.expr("INTERVAL 1 HOUR")
-    closes_at = window_end + F.make_dt_interval(hours=F.lit(close_after_hours))
-    return (
-        feed.where(F.col("start_time").isNotNull())
-        .withColumn("window_start", window_start)
-        .withColumn("window_end", window_end)
-        .withColumn("late", F.col("received_at") > closes_at)
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        revenue = F.sum(F.col("price").cast("decimal(18,4)")).cast("decimal(28,4)").alias("revenue")
+        added = batch.where("is_new").groupBy(start_date().alias("rental_date")).agg(F.count("*").alias("rentals"), revenue)
+        append_batch(added, output_uri, batch_id)
 
+    return _run(trips_so_far(feed, ("start_time", "price")), write, checkpoint_uri, trigger)
 
-def _event_clock(ts: str) -> Column:
-    """A wall-clock ``timestamp_ntz`` as the instant it names in UTC.
 
-    Watermarks need an instant; reading the wall clock as UTC keeps the
-    order of the values and no time zone can shift them.
-    """
-    return F.timestamp_micros((clock_seconds(ts) * 1_000_000).cast("bigint"))
+def load_revenue_per_day(spark: SparkSession, output_uri: str) -> DataFrame:
+    """Trips and revenue per start date so far."""
+    added = read_batches(spark, output_uri, "rental_date date, rentals long, revenue decimal(28,4)")
+    return added.groupBy("rental_date").agg(F.sum("rentals").alias("rentals"), F.sum("revenue").cast("double").alias("revenue"))
+
+
+# --------------------------------------------------------- event-time windows
+
+WINDOW_COUNTS = "start_station string, window_start timestamp_ntz, window_end timestamp_ntz, rentals long"
+LATE_DELIVERIES = "feed_seq long, rental_id long, start_time timestamp_ntz, received_at timestamp_ntz, counted boolean"
 
 
 def station_hourly_windows(
@@ -221,132 +156,75 @@ def station_hourly_windows(
     trigger: dict | None = None,
     close_after_hours: int = WINDOW_CLOSE_AFTER_HOURS,
 ) -> StreamingQuery:
-    """Distinct trips per (start station, one-hour window of start_time).
+    """Trips per (start station, one-hour window of start_time).
 
     A trip counts when its first delivery (which also gives its station and
     start time) arrives no later than its window end plus
-    ``close_after_hours``; later deliveries never count (late ones are
-    ``late_deliveries``).  The lateness test uses each delivery's own
-    ``received_at``, so it does not depend on how deliveries are batched.
-
-    The watermark closes windows: it trails the newest window seen by the
-    closing delay plus a minute, and once it passes a window Spark drops
-    that window's state, so state holds only open windows.  A delivery that
-    is on time is never discarded by the watermark as long as the feed
-    delivers a trip after it starts.
-
-    Every micro-batch appends the windows whose counts changed to a log at
-    ``output_uri`` (one folder per batch id, rewritten whole if the batch
-    is replayed after a restart); ``load_window_counts`` gives each
-    window's latest count.  Unlike an append-mode sink this also yields the
-    windows that are still open when a bounded feed ends.
+    ``close_after_hours``; later deliveries never count.  The test uses each
+    delivery's own ``received_at``, so it does not depend on how deliveries are
+    batched.
+
+    A window closes once a delivery received after that time has been read.
+    Each micro-batch adds the windows it closes to ``<output_uri>/closed``,
+    and every window is there once.  Counts of windows still open are handed on
+    from batch to batch in ``<output_uri>/open``.  Late deliveries go to
+    ``<output_uri>/late``.  ``received_at`` must not fall as ``feed_seq`` grows.
     """
-    delay = f"{close_after_hours + 1} hours 1 minute"
-    on_time = (
-        _window_columns(first_deliveries(feed), close_after_hours)
-        .where(~F.col("late"))
-        .withColumn("event_clock", _event_clock("window_start"))
-        .withWatermark("event_clock", delay)
-    )
-    counts = (
-        on_time.groupBy("start_station", "event_clock", "window_start", "window_end")
-        .agg(F.count(F.lit(1)).alias("rentals"))
-    )
-
-    def log_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "start_station", "window_start", "window_end", "rentals"
-        ).write.mode("overwrite").parquet(f"{output_uri}/batch={batch_id}")
+    window_end = F.date_trunc("hour", "start_time").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
+    closes_at = window_end + F.make_dt_interval(hours=F.lit(close_after_hours))
+    late = F.struct("feed_seq", "start_time", "received_at", "read_at")
+    trips = trips_so_far(
+        feed.withColumn("on_time", F.col("received_at") <= closes_at),  # NULL without a start time
+        ("start_station", "start_time", "on_time"),
+        F.max("received_at").alias("last_received"),
+        F.min(F.when(F.col("on_time"), F.col("feed_seq"))).alias("first_on_time"),
+        F.collect_list(F.when(~F.col("on_time"), late)).alias("late"),
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        read_up_to = batch.agg(F.max("last_received").cast("string")).first()[0]
+        counted = batch.where("is_new AND on_time").select(
+            "start_station", (window_end - F.expr("INTERVAL 1 HOUR")).alias("window_start"), window_end.alias("window_end"), F.lit(1).cast("long").alias("rentals")
+        )
+        still_open = read_batches(spark, f"{output_uri}/open", WINDOW_COUNTS, before=batch_id, last_only=True)
+        keys = ("start_station", "window_start", "window_end")
+        windows = still_open.union(counted).groupBy(*keys).agg(F.sum("rentals").alias("rentals")).persist()
+        closed = F.col("window_end") + F.make_dt_interval(hours=F.lit(close_after_hours)) < F.lit(read_up_to).cast("timestamp_ntz")
+        closed = F.coalesce(closed, F.lit(False))
+        append_batch(windows.where(closed), f"{output_uri}/closed", batch_id)
+        append_batch(windows.where(~closed), f"{output_uri}/open", batch_id)
+        set_aside = (
+            batch.select("rental_id", "first_on_time", "read_at", F.explode("late").alias("late"))
+            .where("late.read_at = read_at")
+            .select(
+                "late.feed_seq",
+                "rental_id",
+                "late.start_time",
+                "late.received_at",
+                F.coalesce(F.col("first_on_time") < F.col("late.feed_seq"), F.lit(False)).alias("counted"),
+            )
+        )
+        append_batch(set_aside, f"{output_uri}/late", batch_id)
+        windows.unpersist()
+        batch.unpersist()
 
-    return start_query(
-        counts.writeStream.outputMode("update").foreachBatch(log_updates), checkpoint_uri, trigger
-    )
+    return _run(trips, write, checkpoint_uri, trigger)
 
 
 def load_window_counts(spark: SparkSession, output_uri: str) -> DataFrame:
-    """The latest count of every window logged by
-    ``station_hourly_windows``: one row per (start station, window)."""
-    log = spark.read.parquet(output_uri)
-    latest = F.max_by(F.struct("window_end", "rentals"), F.col("batch"))
-    return (
-        log.groupBy("start_station", "window_start")
-        .agg(latest.alias("w"))
-        .select("start_station", "window_start", "w.window_end", "w.rentals")
-    )
-
-
-LATE_SCHEMA = T.StructType(
-    [
-        T.StructField("feed_seq", T.LongType()),
-        T.StructField("rental_id", T.LongType()),
-        T.StructField("start_time", T.TimestampNTZType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-        T.StructField("counted", T.BooleanType()),
-    ]
-)
-
-_COUNTED_STATE = T.StructType([T.StructField("counted", T.BooleanType())])
-
+    """Every window of ``station_hourly_windows``, those still open as they
+    stand: one row per (start station, window)."""
+    closed = read_batches(spark, f"{output_uri}/closed", WINDOW_COUNTS)
+    return closed.union(read_batches(spark, f"{output_uri}/open", WINDOW_COUNTS, last_only=True))
 
-def _delivery_classifier(columns: list[str]):
-    """The per-trip state function of ``late_deliveries``.
 
-    Built as a closure so Spark ships it to Python workers by value; the
-    workers need no copy of this package.
-    """
-
-    def classify(key, batches, state):
-        # Walk this micro-batch's deliveries of one trip in feed order,
-        # remember whether one was on time, and emit every late delivery
-        # with the flag as it stood before that delivery.
-        counted = bool(state.get[0]) if state.exists else False
-        frames = list(batches)
-        out = []
-        if frames:
-            rows = pd.concat(frames, ignore_index=True).sort_values("feed_seq")
-            for feed_seq, start_time, received_at, late in zip(
-                rows["feed_seq"], rows["start_time"], rows["received_at"], rows["late"]
-            ):
-                if late:
-                    out.append((feed_seq, key[0], start_time, received_at, counted))
-                else:
-                    counted = True
-        if counted:
-            state.update((True,))
-        yield pd.DataFrame(out, columns=columns)
-
-    return classify
-
-
-def late_deliveries(
-    feed: DataFrame,
-    output_uri: str,
-    checkpoint_uri: str,
-    trigger: dict | None = None,
-    close_after_hours: int = WINDOW_CLOSE_AFTER_HOURS,
-) -> StreamingQuery:
-    """Quarantine deliveries that arrived after their window closed.
-
-    Writes one row per late delivery (``feed_seq``, ``rental_id``,
-    ``start_time``, ``received_at``) to ``output_uri`` with ``counted``:
-    whether an earlier delivery of the same trip was on time, so the trip
-    is in the window counts.  Deliveries with no start time are not
-    listed.  The per-trip flag lives in Spark's state store; only the
-    five columns the decision needs are sent to Python.
-    """
-    marked = _window_columns(feed, close_after_hours).select(
-        "rental_id", "feed_seq", "start_time", "received_at", "late"
-    )
-    late = marked.groupBy("rental_id").applyInPandasWithState(
-        _delivery_classifier(LATE_SCHEMA.fieldNames()),
-        LATE_SCHEMA,
-        _COUNTED_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return start_query(
-        late.writeStream.format("parquet").outputMode("append"), checkpoint_uri, trigger, output_uri
-    )
+def load_late_deliveries(spark: SparkSession, output_uri: str) -> DataFrame:
+    """Deliveries that came after their window closed, with ``counted``: whether
+    an earlier delivery of the same trip was on time, so that the trip is in
+    the window counts.  Deliveries without a start time are not listed."""
+    return read_batches(spark, f"{output_uri}/late", LATE_DELIVERIES)
 
 
 # ------------------------------------------------------------- final state
