@@ -18,7 +18,7 @@ from velotrip.llm.elias_fano import EliasFano
 from velotrip.llm.license_scan import scan_licenses
 from velotrip.llm.page_text import extract_pages, main_text
 from velotrip.llm.piece_encoding import encode_pieces, piece_digests
-from velotrip.llm.quality import score_quality
+from velotrip.llm.quality import fit_preferences, score_quality
 from velotrip.llm.token_files import read_token_files, write_token_files
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -120,6 +120,25 @@ def test_page_text_around_links(tag):
     assert main_text(PAGE.format(f"<main><p>Above.</p><article>{page}</article>{others}</main>")) == f"Above. {expected}"
 
 
+@pytest.mark.parametrize(
+    ("block", "text"),
+    [
+        ('<p title="the hidden valley">A walk.</p>', "A walk."),
+        ('<div class="comment-free">No comment.</div>', "No comment."),
+        ('<ul class="menu-of-the-day"><li>Soup</li></ul>', "Soup"),
+        ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.</p>", "So x=2."),
+        ("<p hidden>Not shown.</p>", ""),
+        ("<p class=x style='color: red; display:none'>Not shown.</p>", ""),
+        ('<div class="comment-list">Readers say.</div>', ""),
+        ('<div data-x="a>b" id=cookie-notice>Cookies.</div>', ""),
+    ],
+)
+@pytest.mark.parametrize("page", ["<article><h1>Title</h1><p>{0}</p>{1}<p>{0}</p></article>", "<h1>Title</h1><p>{0}</p>{1}<p>{0}</p>"])
+def test_page_text_reads_attributes(page, block, text):
+    long = "A paragraph that goes on for a while."
+    assert main_text(page.format(long, block)) == " ".join(filter(None, ["Title", long, text, long]))
+
+
 def test_page_text_in_widgets():
     parts = [f"Part {i} of the text, which is as long as the others." for i in range(4)]
     page = "".join(f'<div class="elementor-widget-container"><p>{part}</p></div>' for part in parts)
@@ -212,3 +231,14 @@ def test_quality_on_held_out_documents(spark, medium_tables):
     nothing = score_quality(docs.limit(5), labels.where("false")).collect()
     assert len(nothing) == 5 and len({r.score for r in nothing}) == 1
     assert score_quality(docs.where("false"), labels).count() == 0
+
+
+def test_preferences_are_fitted_to_all_pairs():
+    """The loss over all pairs, written out, has no slope at the fitted weights."""
+    draw = np.random.default_rng(9)
+    features, good = draw.random((1300, 4)), draw.random(1300) < 0.6
+    features[good, 1] += 0.3
+    weights = np.array(fit_preferences(features, good).weights)
+    differences = (features[good][:, None] - features[~good][None]).reshape(-1, 4)
+    slope = differences.T @ (1 / (1 + np.exp(differences @ weights))) - 1e-3 * len(differences) * weights
+    assert np.abs(slope).max() < 1e-4 * len(differences) and weights[1] > abs(weights[[0, 2, 3]]).max()

@@ -1,13 +1,13 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that every block of the page becomes a line.  Menus,
-adverts and other parts that a page marks as such become empty lines.  Where
-a page marks its article, all its other lines are the main text.
+adverts and other parts that a page marks as such become empty lines.
 
-Elsewhere the main text is found by weight, and lines made of links weigh
-nothing.  The weights are summed over a sliding window of lines: the sum
-surges where the main text sets in and dives to nothing where it ends.  All
-text between a surge and its dive is kept, short lines included.
+The main text is found by weight.  A line weighs as much as it has text
+outside links.  Where a page marks its article, the lines in it weigh alike,
+and all others become empty.  The weights are summed over a sliding window of
+lines: the sum surges where the main text sets in and dives to nothing where
+it ends.  All text between a surge and its dive is kept, short lines included.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ WINDOW = 3
 SURGE = 0.25
 
 # Elements whose content is not text of the page.
-UNSEEN = "script|style|title|textarea|template|noscript|svg|math|iframe|object|select|canvas|video|audio"
+UNSEEN = "script|style|title|textarea|template|noscript|svg|annotation|iframe|object|select|canvas|video|audio"
 
 # Elements that never hold the article's text.
 BESIDES = {"nav", "footer", "aside", "form", "dialog", "button", "menu"}
@@ -49,8 +49,9 @@ BESIDES_NAMES = {
 # Readers' comments may be marked as articles too.
 OFTEN_LONG = {"comment", "comments", "commentlist", "consent", "cookie", "cookies", "disqus", "gdpr"}
 
-# Names that tell what stands near or within an element, not what it is.
-STATE = re.compile(r"(?<![\w-])(?:has|no|with|without)-[\w-]+")
+# Names that tell what stands near or within an element, or that are phrases,
+# like comment-free and menu-of-the-day.
+STATE = re.compile(r"(?<![\w-])(?:(?:has|no|with|without)-[\w-]+|[\w-]+-(?:free|less|of|for|and|the)(?![a-z0-9])[\w-]*)")
 
 # A header with one of these words belongs to the article.
 OF_ARTICLE = {"article", "content", "entry", "post", "story"}
@@ -59,6 +60,9 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
     "tt", "u", "var", "wbr",
+    # Formulas.
+    "math", "mi", "mn", "mo", "mrow", "ms", "mspace", "mtext", "mfrac", "mroot", "msqrt", "mstyle", "msub", "msubsup",
+    "msup", "mover", "munder", "munderover", "mpadded", "semantics",
 }
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -68,8 +72,8 @@ MARKUP = re.compile(
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 @dataclass
@@ -127,9 +131,10 @@ def _is_beside(tag: str, attributes: str, in_article: bool, outline: Outline, i:
         return True
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
-    if HIDDEN.search(attributes):
+    given = {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(attributes)}
+    if "hidden" in given or NOT_SHOWN.search(given.get("style", "")):
         return True
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
+    names = " ".join(given.get(name, "") for name in ("class", "id", "role")).lower()
     words = set(re.split(r"[^a-z0-9]+", STATE.sub("", names)))
     named = not BESIDES_NAMES.isdisjoint(words) or "header" in words and not in_article and words.isdisjoint(OF_ARTICLE)
     return named and not outline.wraps_article(i, not OFTEN_LONG.isdisjoint(words))
@@ -204,7 +209,8 @@ def main_text(html: str | None) -> str:
     if marks - {""}:
         # Beside an article, "main" also holds links to other pages.
         whole = "article" if "article" in marks else "main"
-        return " ".join(line.text for line in lines if line.text and (line.within == whole or line.within and line.weight))
+        inside = (line.text and (line.within == whole or line.within and line.weight) for line in lines)
+        lines = [Line(line.text, 1, whole) if kept else Line("", 0, "") for line, kept in zip(lines, inside)]
     if not lines:
         return ""
     weights = np.array([line.weight for line in lines])
