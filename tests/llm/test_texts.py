@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 
@@ -70,6 +71,38 @@ def test_licenses(spark):
     assert got[5][1] == 0
 
 
+def test_license_names_by_hand(spark, docs, texts):
+    """Names counted word by word, in texts made up of their words."""
+    names = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    draw = random.Random(12)
+    vocabulary = ["MIT", "license", "License", "apache", "general", "public", "x", "é"]
+    made = {i: " ".join(draw.choices(vocabulary, k=draw.randrange(60))) for i in range(80)}
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(made.items(), "doc_id long, text string")).collect()}
+    for i, text in made.items():
+        own = words(text)
+        places = [(k, label) for name, label in names.items() for k in range(len(own)) if own[k : k + len(name.split())] == name.split()]
+        starts = [k for k, _ in places]
+        expected = (len(own), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places})))
+        assert tuple(got[i])[1:6] == expected
+    assert scan_licenses(docs.where("false")).count() == 0
+
+
+def test_license_notices_told_apart(spark):
+    notice = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        1: notice.format(2), 2: notice.format(3), 3: "licensed under cc by-nc 4.0", 4: "licensed under CC BY 4.0",
+        5: "4 0 4 0 4 0 licensed cc", 6: "Licensed under the Apache License, Version 2.0 (the License)",
+        7: "Licensed by cc: apache, version 2 of a general license, or public",
+    }
+    texts |= {100 + i: "version 4 0 of the license 2 0 3" for i in range(50)}  # these words are no rarity here
+    got = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(texts.items(), "doc_id long, text string")).collect()}
+    expected = {1: "gpl,gpl-2.0", 2: "gpl,gpl-3.0", 3: "cc-by-nc", 4: "cc-by", 6: "apache,apache-2.0"}
+    assert got == {i: expected.get(i, "") for i in texts}
+
+
 PAGE = """<html><head><title>T</title><script>if (a < b) "<p>";</script></head><body class="has-sidebar">
 <nav><a href="/">Home</a></nav><div class="cookie notice">We use cookies, as all pages do, to store things.</div>{0}
 <div id="comments"><p>A reader says that this was a very good text to read on a long evening.</p></div>

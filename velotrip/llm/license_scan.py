@@ -4,9 +4,10 @@ Licence wordings are indexed by their rarest words: each of a wording's few
 words of highest inverse document frequency has a posting with its offset.
 A document's words are looked up in that index; postings of one wording that
 agree on where it would begin are added up, and the wording is reported
-where they carry enough of its weight and its mandatory key phrase stands at
-the right place.  Short licence names are wordings whose key phrase is all
-of them.  All of it runs as DataFrame expressions.
+where they carry enough of its weight, its mandatory key phrase stands at
+the right place, and most of the words around it stand in theirs.  Short
+licence names are wordings whose key phrase is all of them.  All of it runs as
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -24,27 +25,44 @@ LICENSE_NAMES = (
     ("general public license", "gpl"),
 )
 
-# Wordings by which works are put under a licence: words, the key phrase that
-# must stand in its place, and the label.
+# Notices by which works are put under a licence: their words, the key phrase
+# that must stand in its place, and the label.
 LICENSE_WORDINGS = (
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software",
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+     "documentation files the software to deal in the software without restriction",
      "permission is hereby granted free of charge", "mit"),
-    ("licensed under the apache license version 2 0", "apache license version 2", "apache"),
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software",
+     "permission is hereby granted free of charge to any person", "mit"),
+    ("licensed under the apache license version 2 0 the license you may not use this file except in compliance with the "
+     "license", "apache license version 2 0", "apache-2.0"),
+    ("licensed under the apache license version 2 0", "apache license version 2 0", "apache-2.0"),
+    ("you can redistribute it and or modify it under the terms of the gnu general public license as published by the free "
+     "software foundation either version 2 of the license or at your option any later version",
+     "either version 2 of the license", "gpl-2.0"),
+    ("you can redistribute it and or modify it under the terms of the gnu general public license as published by the free "
+     "software foundation either version 3 of the license or at your option any later version",
+     "either version 3 of the license", "gpl-3.0"),
     ("you can redistribute it and or modify it under the terms of the gnu general public license",
      "gnu general public license", "gpl"),
-    ("licensed under the gnu general public license version 3", "gnu general public license", "gpl"),
+    ("licensed under the gnu general public license version 2", "general public license version 2", "gpl-2.0"),
+    ("licensed under the gnu general public license version 3", "general public license version 3", "gpl-3.0"),
     ("under the terms of the gnu lesser general public license", "lesser general public license", "lgpl"),
     ("gnu affero general public license", "affero general public license", "agpl"),
-    ("redistribution and use in source and binary forms with or without modification are permitted",
-     "source and binary forms", "bsd"),
-    ("subject to the terms of the mozilla public license", "mozilla public license", "mpl"),
-    ("permission to use copy modify and or distribute this software for any purpose", "permission to use copy", "isc"),
+    ("redistribution and use in source and binary forms with or without modification are permitted provided that the "
+     "following conditions are met", "source and binary forms with or without modification", "bsd"),
+    ("subject to the terms of the mozilla public license v 2 0", "mozilla public license", "mpl"),
+    ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+     "permission to use copy modify", "isc"),
     ("this is free and unencumbered software released into the public domain",
      "free and unencumbered software", "unlicense"),
-    ("licensed under cc by 4 0", "under cc by", "cc-by"),
-    ("licensed under cc by sa 4 0", "cc by sa", "cc-by-sa"),
-    ("licensed under cc by nc 4 0", "cc by nc", "cc-by-nc"),
-    ("licensed under a creative commons attribution", "creative commons attribution", "cc-by"),
+    ("licensed under cc by 4 0", "cc by 4 0", "cc-by"),
+    ("licensed under cc by sa 4 0", "cc by sa 4 0", "cc-by-sa"),
+    ("licensed under cc by nc 4 0", "cc by nc 4 0", "cc-by-nc"),
+    ("licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0", "cc-by"),
+    ("licensed under a creative commons attribution sharealike 4 0 international license",
+     "creative commons attribution sharealike 4 0", "cc-by-sa"),
+    ("licensed under a creative commons attribution noncommercial 4 0 international license",
+     "creative commons attribution noncommercial 4 0", "cc-by-nc"),
 )
 
 
@@ -66,6 +84,7 @@ def scan_licenses(
     wordings: DataFrame | None = None,
     rare_words: int = 4,
     min_score: float = 0.6,
+    min_agreement: float = 0.8,
     max_rows: int = LOOKUP_MAX_ROWS,
 ) -> DataFrame:
     """Licences of each document of ``docs`` (``doc_id``, ``text``).
@@ -76,6 +95,9 @@ def scan_licenses(
     ``labels`` (distinct, sorted, joined by commas; the latter with those
     that wordings add) and ``score``: the largest share of a reported
     wording's rare-word weight found in place, 1 for a name, 0 for nothing.
+    A wording needs ``min_score`` of that weight, ``min_agreement`` of its words
+    in their places and its whole key phrase.  ``wordings`` (see
+    ``license_wordings``) may as well hold whole licence texts.
 
     A null or empty text has no words and no licence.  Other columns are
     ignored.  Rows that share a ``doc_id`` share their findings.
@@ -97,8 +119,11 @@ def scan_licenses(
     key_stands = (
         F.slice(F.col("words"), F.col("start") + F.col("key_offset") + 1, F.size("key_phrase")) == F.col("key_phrase")
     )
+    spoken = F.slice(F.col("words"), F.col("start") + 1, F.size("phrase"))
+    in_place = F.size(F.filter(F.zip_with(spoken, "phrase", lambda a, b: a == b), lambda same: same))
+    agrees = key_stands & (in_place >= F.lit(min_agreement) * F.size("phrase"))
     found = (
-        lookup_places(docs, stored(lookup, "license-postings"), key_stands, max_rows)
+        lookup_places(docs, stored(lookup, "license-postings"), agrees, max_rows)
         .select("doc_id", "start", "phrase_id", "label", "is_name", "word", "share")
         .distinct()
         .groupBy("doc_id", "start", "phrase_id", "label", "is_name")
