@@ -89,6 +89,23 @@ def test_repeated_chunks(docs, no_docs, texts):
     assert remove_repeated_chunks(no_docs).count() == 0
 
 
+def test_only_long_repeats_are_removed(spark):
+    """Texts that share strings of 60 to 140 bytes, and are cut where 100 repeat."""
+    draw = random.Random(21)
+
+    def letters(n: int) -> str:
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ,.", k=n))
+
+    shared = {n: letters(n) for n in range(60, 141)}
+    rows = [(n, f"{letters(200)}<{text}>{letters(150)}") for n, text in shared.items()]
+    rows += [(1000 + n, f"{letters(170)}({text}){letters(130)}") for n, text in shared.items()]
+    got = {r.doc_id: r for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for doc_id, text in rows:
+        cut = doc_id >= 1100
+        assert got[doc_id].n_removed == (doc_id - 1000 if cut else 0)
+        assert got[doc_id].text == (text.replace(shared[doc_id - 1000], "") if cut else text)
+
+
 def test_passages_of_51_words(spark):
     """Each stands in two texts; the second loses it but for its edges."""
     draw = random.Random(5)

@@ -7,7 +7,11 @@ move with the text around them, so a passage gives the same chunks wherever it
 stands, whatever was inserted before it, and no stretch of ``SPACING`` places
 is without one.  Chunks have one size and overlap: a passage of ``SPACING``
 - 1 bytes more than a chunk always holds one.  Chunks with equal digests are
-equal; all but the first in document order repeat it and are removed.
+equal, and all but the first in document order repeat it.
+
+Neighbouring chunks that repeat the same place are one run, and a run goes on
+byte by byte in both directions as long as its text and that of the earlier
+place agree.  Runs that turn out long enough are removed.
 """
 
 from __future__ import annotations
@@ -16,12 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotrip.llm.batches import memory_returned, text_groups
+from velotrip.llm.batches import memory_returned, record_batches, text_groups
 from velotrip.llm.cut_text import cut_spans
+from velotrip.llm.packed import packed_by_document
 from velotrip.llm.shingles import hashed_stretches
+from velotrip.session import stored
 
 SPACING = 40  # most bytes from one chunk's start to the next
 
@@ -97,17 +103,101 @@ def document_chunks(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(memory_returned(run), schema)
 
 
+def repeated_runs(chunks: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of each run of chunks that repeats an
+    earlier place, with its ``source`` document and ``source_start``."""
+    place = F.struct("doc_id", "start")
+    first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeated = (
+        chunks.join(first.select("digest", "first"), "digest")
+        .where(place > F.col("first"))
+        .select(
+            "doc_id",
+            "start",
+            (F.col("start") + F.col("length")).alias("end"),
+            F.col("first.doc_id").alias("source"),
+            (F.col("start") - F.col("first.start")).alias("shift"),
+        )
+    )
+    same = Window.partitionBy("doc_id", "source", "shift").orderBy("start")
+    reached = F.max("end").over(same.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        repeated.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("new").over(same))
+        .groupBy("doc_id", "source", "shift", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select("doc_id", "start", "end", "source", (F.col("start") - F.col("shift")).alias("source_start"))
+    )
+
+
+def surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
+    """``before`` and ``after``: the ``reach`` bytes on either side of each of
+    ``places`` (``doc_id``, ``start``, ``end``)."""
+
+    def pack(starts: np.ndarray, ends: np.ndarray) -> bytes:
+        return np.stack([starts, ends]).astype("<i4").tobytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for doc_id, text, packed in zip(*(batch[name] for name in ("doc_id", "text", "places")), strict=True):
+                    doc_id, data = doc_id.as_py(), text.as_py().encode()
+                    for start, end in np.frombuffer(packed.as_py(), "<i4").reshape(2, -1).T.tolist():
+                        yield doc_id, start, end, data[max(0, start - reach) : start], data[end : end + reach]
+
+        kinds = {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "before": pa.binary(), "after": pa.binary()}
+        yield from record_batches(rows(), pa.schema(kinds))
+
+    return docs.select("doc_id", "text").join(packed_by_document(places.distinct(), pack, "places"), "doc_id").mapInArrow(
+        memory_returned(run), "doc_id long, start int, end int, before binary, after binary"
+    )
+
+
+def _agreeing(a: bytes, b: bytes) -> int:
+    """How many leading bytes two strings have in common."""
+    for i, (x, y) in enumerate(zip(a, b)):
+        if x != y:
+            return i
+    return min(len(a), len(b))
+
+
+def extended_runs(docs: DataFrame, runs: DataFrame, least_bytes: int) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of those runs that repeat at least
+    ``least_bytes`` bytes, up to as many more on either side included."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for doc_id, start, end, before, after, source_before, source_after in zip(*(c.to_pylist() for c in batch.columns)):
+                    start -= _agreeing(before[::-1], source_before[::-1])
+                    end += _agreeing(after, source_after)
+                    if end - start >= least_bytes:
+                        yield doc_id, start, end
+
+        yield from record_batches(rows(), pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()}))
+
+    runs = runs.withColumn("source_end", F.col("source_start") + F.col("end") - F.col("start"))
+    source = ["source", "source_start", "source_end"]
+    places = runs.select("doc_id", "start", "end").union(runs.select(*source))
+    around = stored(surroundings(docs, places, least_bytes), "run-surroundings")
+    return (
+        runs.join(around, ["doc_id", "start", "end"])
+        .join(around.toDF(*source, "source_before", "source_after"), source)
+        .select("doc_id", "start", "end", "before", "after", "source_before", "source_after")
+        .mapInArrow(memory_returned(run), "doc_id long, start int, end int")
+    )
+
+
 def remove_repeated_chunks(docs: DataFrame, least_bytes: int = 100) -> DataFrame:
     """Texts without the passages that stand earlier.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns one row per document row:
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed passages)
     and ``text`` (what is left).  A passage is repeated if an equal one stands
-    in a document of smaller id, or earlier in the same one.  Every repeated
-    passage of ``least_bytes`` or more is removed but for its edges, which are
-    shorter than ``SPACING`` bytes each; with the default that is any passage
-    of more than 50 words.  What is removed stands earlier byte for byte, in
-    pieces of at least ``least_bytes`` - ``SPACING`` + 1 bytes.
+    in a document of smaller id, or earlier in the same one.  Passages of
+    ``least_bytes`` or more are removed, shorter ones stay; with the default any
+    passage of more than 50 words goes.  What is removed stands earlier byte for
+    byte.
 
     A null text is an empty one; empty texts have no chunks.  Documents
     without a ``doc_id`` are returned whole.  Rows that share a ``doc_id``
@@ -116,17 +206,5 @@ def remove_repeated_chunks(docs: DataFrame, least_bytes: int = 100) -> DataFrame
     size = least_bytes - SPACING + 1
     if size < _REACH:
         raise ValueError(f"least_bytes must be at least {_REACH + SPACING - 1}")
-    chunks = document_chunks(docs, size)
-    place = F.struct("doc_id", "start")
-    first = (
-        chunks.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("digest", "first")
-    )
-    repeated = (
-        chunks.join(first, "digest")
-        .where(place > F.col("first"))
-        .select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
-    )
-    return cut_spans(docs, repeated).select("doc_id", "n_bytes", "n_removed", "n_spans", "text")
+    runs = stored(repeated_runs(document_chunks(docs, size)), "repeated-runs")
+    return cut_spans(docs, extended_runs(docs, runs, least_bytes)).select("doc_id", "n_bytes", "n_removed", "n_spans", "text")
