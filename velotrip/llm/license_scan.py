@@ -5,7 +5,7 @@ words of highest inverse document frequency has a posting with its offset.
 A document's words are looked up in that index; postings of one wording that
 agree on where it would begin are added up, and the wording is reported
 where they carry enough of its weight, its mandatory key phrase stands at
-the right place, and most of the words around it stand in theirs.  Short
+the right place, and the text around it reads nearly the same.  Short
 licence names are wordings whose key phrase is all of them.  All of it runs as
 DataFrame expressions.
 """
@@ -95,8 +95,8 @@ def scan_licenses(
     ``labels`` (distinct, sorted, joined by commas; the latter with those
     that wordings add) and ``score``: the largest share of a reported
     wording's rare-word weight found in place, 1 for a name, 0 for nothing.
-    A wording needs ``min_score`` of that weight, ``min_agreement`` of its words
-    in their places and its whole key phrase.  ``wordings`` (see
+    A wording needs ``min_score`` of that weight, its whole key phrase, and no
+    more edits than leave ``min_agreement`` of its letters.  ``wordings`` (see
     ``license_wordings``) may as well hold whole licence texts.
 
     A null or empty text has no words and no licence.  Other columns are
@@ -119,9 +119,11 @@ def scan_licenses(
     key_stands = (
         F.slice(F.col("words"), F.col("start") + F.col("key_offset") + 1, F.size("key_phrase")) == F.col("key_phrase")
     )
-    spoken = F.slice(F.col("words"), F.col("start") + 1, F.size("phrase"))
-    in_place = F.size(F.filter(F.zip_with(spoken, "phrase", lambda a, b: a == b), lambda same: same))
-    agrees = key_stands & (in_place >= F.lit(min_agreement) * F.size("phrase"))
+    # Letter by letter, and only where the key phrase stands.  Functions that
+    # call back for each word would copy a document's words for every posting.
+    written = F.array_join(F.slice(F.col("words"), F.col("start") + 1, F.size("phrase")), " ")
+    wording = F.array_join("phrase", " ")
+    agrees = key_stands & (F.levenshtein(written, wording) <= F.lit(1 - min_agreement) * F.char_length(wording))
     found = (
         lookup_places(docs, stored(lookup, "license-postings"), agrees, max_rows)
         .select("doc_id", "start", "phrase_id", "label", "is_name", "word", "share")
