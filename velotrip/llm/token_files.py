@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,12 @@ class ByteEncoder:
         return self._words.encode(texts)
 
 
+@lru_cache(maxsize=1)
+def byte_encoder(tokenizer: str) -> ByteEncoder:
+    """The encoder of this Python worker, which knows the words of its last tasks."""
+    return ByteEncoder(tokenizer)
+
+
 def _folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri else "file://" + uri.removeprefix("file:"))
 
@@ -85,7 +92,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, uri: str, end_id: int = 0
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteEncoder(tokenizer)
+        encoder = byte_encoder(tokenizer)
         shard = TaskContext.get().partitionId()
         store, folder = _folder(uri)
         store.create_dir(folder)

@@ -14,8 +14,8 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-# Words remembered at once, at some 250 bytes each; a full table
-# keeps only those in use.
+# Words remembered at once, at some 250 bytes each.  Half of them are those met
+# last; the others are forgotten together, but for those met again by then.
 MAX_WORDS = 400_000
 
 
@@ -38,6 +38,7 @@ class WordEncoder:
         self._encode_started = encode_started
         self._encode_text = encode_text
         self._spaced: dict[str, bytes | None] = {}
+        self._older: dict[str, bytes | None] = {}
         self._started: dict[tuple[str, str], bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
@@ -52,10 +53,12 @@ class WordEncoder:
             yield np.frombuffer(self._joined(text, split), np.int32)
 
     def _learn(self, words: set[str]) -> None:
-        if len(self._spaced) + len(words) > MAX_WORDS:
-            # What these texts use again is most likely to be used on.
-            self._spaced = {w: self._spaced[w] for w in words if w in self._spaced}
-        new = [w for w in words if w not in self._spaced]
+        if len(self._spaced) + len(words) > MAX_WORDS // 2:
+            self._older, self._spaced = self._spaced, {}
+        new = words.difference(self._spaced)
+        again = {w: self._older[w] for w in new if w in self._older}
+        self._spaced.update(again)
+        new.difference_update(again)
         plain = [w for w in new if _is_plain(w)]
         self._spaced.update(dict.fromkeys(new))
         for word, ids in zip(plain, self._encode_spaced(plain), strict=True):
