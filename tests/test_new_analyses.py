@@ -13,6 +13,7 @@ import pytest
 from helpers import duck_over_frame, duck_rows, rentals_frame, spark_rows
 from pyspark.sql import functions as F
 
+from velotrip.operators import groups
 from velotrip.operators.groups import group_rides
 from velotrip.operators.misspelt import suggest_names
 from velotrip.operators.periods import riders_in_any_period, save_daily_riders
@@ -59,6 +60,17 @@ def test_group_rides(spark):
     assert group_rides(rentals_frame(spark, rows[-1:])).count() == 0
 
 
+def test_rides_alone_on_their_route_are_set_aside(spark, monkeypatch):
+    """Of 400 lonely rentals and one pair around midnight, only the pair is compared."""
+    kept = []
+    monkeypatch.setattr(groups, "stored", lambda df, name: kept.append((name, df.count())) or df)
+    midnight = 16 * 3600
+    rows = [ride(i, 1000 + 200 * i, 90_000 + 200 * i) for i in range(270)] + [ride(300 + i, 500, 900, f"S{i}") for i in range(130)]
+    rows += [ride(900, midnight - 60, midnight + 600, "M"), ride(901, midnight + 60, midnight + 700, "M")]
+    assert sorted(map(tuple, group_rides(rentals_frame(spark, rows)).collect())) == [(900, 900, 2), (901, 900, 2)]
+    assert kept[0][0] == "rides" and kept[0][1] < 6
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotrip.functions.components import connected_components
@@ -13,6 +13,24 @@ from velotrip.session import stored
 # Most seconds between the starts, and between the ends, of two rentals that go together.
 APART = 120
 
+# Seconds of starts on a route that are sorted together to find rentals with company.
+STRETCH = 86_400
+
+
+def _with_company(trips: DataFrame, apart: int) -> DataFrame:
+    """``trips`` without those that start alone on their route.
+
+    What remains has another trip at most ``apart`` microseconds before or
+    after, or lies that close to the end of a stretch.
+    """
+    stretch = F.floor(F.col("start") / (STRETCH * 1_000_000))
+    near = Window.partitionBy("origin", "target", stretch).orderBy("start")
+    edge = F.pmod("start", F.lit(STRETCH * 1_000_000))
+    waits = [F.col("start") - F.lag("start").over(near), F.lead("start").over(near) - F.col("start")]
+    return (
+        trips.withColumn("wait", F.least(*waits, edge, STRETCH * 1_000_000 - edge)).where(F.col("wait") <= apart).drop("wait")
+    )
+
 
 def group_rides(rentals: DataFrame, apart: int = APART) -> DataFrame:
     """Rentals linked, directly or through others, by going together.
@@ -24,23 +42,26 @@ def group_rides(rentals: DataFrame, apart: int = APART) -> DataFrame:
     for groups of at least two.  Copies of a rental count once, and rentals
     without a station or time don't count.
 
-    On each route, start and end times span a grid of cells ``apart`` seconds
-    wide.  All rentals of a cell go together, so a crowd at one moment is one
+    Most rentals start alone on their route and are set aside first.  Among the
+    others, start and end times span a grid of cells ``apart`` seconds
+    wide on each route.  All rentals of a cell go together, so a crowd at one moment is one
     cell and never compared pair by pair.  Only times in cells that touch are
     compared, and cells are what gets linked into groups.
     """
     cell = ["origin", "target", "start_cell", "end_cell"]
+    apart *= 1_000_000
+    trips = rentals.select(
+        "rental_id", "start_station", "end_station", "start_time", "end_time"
+    ).dropna().select(
+        "rental_id",
+        name_key("start_station").alias("origin"),
+        name_key("end_station").alias("target"),
+        (clock_seconds("start_time") * 1_000_000).cast("long").alias("start"),
+        (clock_seconds("end_time") * 1_000_000).cast("long").alias("end"),
+    )
     trips = (
-        rentals.select("rental_id", "start_station", "end_station", "start_time", "end_time")
-        .dropna()
+        _with_company(trips, apart)
         .dropDuplicates(["rental_id"])
-        .select(
-            "rental_id",
-            name_key("start_station").alias("origin"),
-            name_key("end_station").alias("target"),
-            clock_seconds("start_time").alias("start"),
-            clock_seconds("end_time").alias("end"),
-        )
         .withColumns({"start_cell": F.floor(F.col("start") / apart), "end_cell": F.floor(F.col("end") / apart)})
     )
     trips = stored(trips, "rides")
