@@ -81,3 +81,17 @@ def test_nothing_to_load(spark, sources, scratch):
     nothing = history.records(sources["rentals"].where("false"), "history")
     assert history.load_trips(nothing, f"{scratch}/trips") == 0
     assert history.read_trips(spark, f"{scratch}/trips", sources["stations"]).count() == 0
+
+
+def test_loading_again_moves_no_whole_records(spark, sources, scratch, monkeypatch):
+    """Only the ids of changed trips are kept aside, none of their other columns."""
+    kept = []
+
+    def noted(df, name):
+        kept.append((df.columns, df.count()))
+        return df
+
+    monkeypatch.setattr(history, "stored", noted)
+    feed, best = history.records(sources["rental_feed"], "feed", "feed_seq"), history.records(sources["rentals"], "history")
+    assert [history.load_trips(found, f"{scratch}/trips") for found in (feed, feed, best)] == [feed.select("rental_id").distinct().count(), 0, 2]
+    assert kept == [(["rental_id"], 0), (["rental_id"], 2)]

@@ -85,19 +85,24 @@ def load_trips(found: DataFrame, uri: str) -> int:
     Returns how many trips are new or come from a better record than before.
     If there are none, nothing is written.
     """
-    spark = found.sparkSession
-    new, present = stored(_first_of_each(found), "incoming-trips"), _latest(spark, uri)
-    if present is not None:
+    spark, present = found.sparkSession, _latest(found.sparkSession, uri)
+    name = f"trips-{uuid.uuid4().hex}"
+    if present is None:
+        _first_of_each(found).write.parquet(f"{uri}/{name}")
+        loads, changes = 0, spark.read.schema(TRIP_SCHEMA).parquet(f"{uri}/{name}").count()
+    else:
+        # Only places are compared; whole records move only for trips that change.
+        places = found.groupBy("rental_id").agg(F.min(F.struct(*PLACE)).alias("place"))
         known = present.select("rental_id", F.struct(*PLACE).alias("known"))
-        better = F.col("known").isNull() | (F.struct(*PLACE) < F.col("known"))
-        new = stored(new.join(known, "rental_id", "left").where(better).drop("known"), "changed-trips")
-    changes = new.count()
-    if changes or present is None:
-        kept = new if present is None else present.join(new.select("rental_id"), "rental_id", "left_anti").unionByName(new)
-        name = f"trips-{uuid.uuid4().hex}"
-        kept.write.parquet(f"{uri}/{name}")
-        loads = 0 if present is None else spark.read.parquet(f"{uri}/log").agg(F.max("load")).first()[0]
-        spark.createDataFrame([(loads + 1, name)], "load int, name string").coalesce(1).write.mode("append").parquet(f"{uri}/log")
+        better = F.col("known").isNull() | (F.col("place") < F.col("known"))
+        changed = stored(places.join(known, "rental_id", "left").where(better).select("rental_id"), "changed-trips")
+        changes = changed.count()
+        if not changes:
+            return 0
+        new = _first_of_each(found.join(changed, "rental_id", "left_semi"))
+        present.join(changed, "rental_id", "left_anti").unionByName(new).write.parquet(f"{uri}/{name}")
+        loads = spark.read.parquet(f"{uri}/log").agg(F.max("load")).first()[0]
+    spark.createDataFrame([(loads + 1, name)], "load int, name string").coalesce(1).write.mode("append").parquet(f"{uri}/log")
     return changes
 
 
