@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from helpers import rentals_frame, ts
 
+from velotrip import session
 from velotrip.operators import docks, fleet, riders, trips
 from velotrip.plans.analysis import save_analysis
 from velotrip.schema import DOCK_STATUS_SCHEMA, STATION_SCHEMA
@@ -133,3 +134,18 @@ def test_saved_analysis(spark, tmp_path):
     assert table("total_rentals") == [(2,)] and table("total_revenue") == [(3.0,)]
     assert [r[0] for r in table("long_rentals")] == [1] and [r[0] for r in table("rentals_from_station")] == [2]
     assert table("top_morning_station") == [("Quay", 1)]
+
+
+def test_more_rentals_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    """A busy day is counted up by the hour, in tasks of a bounded size."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    start = dt.datetime(2024, 3, 1, 22)
+    times = [(start + dt.timedelta(minutes=i), start + dt.timedelta(minutes=i + 90)) for i in range(200)]
+    rows = [(i, 1, 30, "M", str(a), str(b), "A", "B", 90, 1.0) for i, (a, b) in enumerate(times)]
+    found = fleet.bikes_in_use_daily(rentals_frame(spark, rows))
+    plan = found._jdf.queryExecution().toString()
+    assert "hashpartitioning(rental_id" in plan and ", 20)" in plan and ", 40)" in plan
+    got = {r.use_date.day: (r.peak_bikes, r.peak_at, r.bike_minutes) for r in found.collect()}
+    midnight = dt.datetime(2024, 3, 2)
+    inside = sum((min(b, midnight) - min(a, midnight)).total_seconds() / 60 for a, b in times)
+    assert got == {1: (90, start + dt.timedelta(minutes=89), inside), 2: (90, midnight, 200 * 90 - inside)}

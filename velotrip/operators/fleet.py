@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotrip.operators.trips import clock_seconds
+from velotrip.session import dealt_out
 
 
 def split_at_midnight(spans: DataFrame, date: str) -> DataFrame:
@@ -33,28 +34,47 @@ def bikes_in_use_daily(rentals: DataFrame) -> DataFrame:
     the time under way on that date.  A bike returned at the moment another
     leaves doesn't overlap with it, and copies of a rental count once.
 
-    Starts and ends are summed per moment before the running total, so a date
-    holds at most one row for each moment at which anything changed.
+    Starts and ends are summed per moment and counted up within each hour; the
+    hours of a date, a few rows, are then put one after the other.  Tasks get
+    more numerous with the rentals, not larger.
     """
-    trips = rentals.select("rental_id", "start_time", "end_time").distinct()
-    starts = F.struct(F.col("start_time").alias("moment"), F.lit(1).alias("change"), "seconds")
-    ends = F.struct(F.col("end_time").alias("moment"), F.lit(-1).alias("change"), F.lit(0).alias("seconds"))
+    rows = rentals.count()
+    trips = dealt_out(rentals.select("rental_id", "start_time", "end_time"), rows, "rental_id").distinct()
+    micros = (F.col("seconds") * 1_000_000).cast("long").alias("micros")
+    starts = F.struct(F.col("start_time").alias("moment"), F.lit(1).alias("change"), micros)
+    ends = F.struct(F.col("end_time").alias("moment"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("micros"))
+    # The midnight that ends a date comes after all its hours.
+    hour = F.when(F.to_date("moment") > F.col("use_date"), 24).otherwise(F.hour("moment"))
+    changes = split_at_midnight(trips, "use_date").select("use_date", F.inline(F.array(starts, ends))).withColumn("hour", hour)
     moments = (
-        split_at_midnight(trips, "use_date")
-        .select("use_date", F.inline(F.array(starts, ends)))
-        .groupBy("use_date", "moment")
-        .agg(F.sum("change").alias("change"), F.sum("seconds").alias("seconds"))
+        dealt_out(changes, 2 * rows, "use_date", "hour")
+        .groupBy("use_date", "hour", "moment")
+        .agg(F.sum("change").alias("change"), F.sum("micros").alias("micros"))
     )
-    so_far = F.sum("change").over(Window.partitionBy("use_date").orderBy("moment"))
-    return (
+    so_far = F.sum("change").over(Window.partitionBy("use_date", "hour").orderBy("moment"))
+    hours = (
         moments.withColumn("bikes", so_far)
+        .groupBy("use_date", "hour")
+        .agg(
+            F.min(F.struct((-F.col("bikes")).alias("fewest"), "moment")).alias("peak"),
+            F.sum("change").alias("change"),
+            F.sum("micros").alias("micros"),
+        )
+    )
+    earlier = Window.partitionBy("use_date").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    return (
+        hours.withColumn("before", before)
         .groupBy("use_date")
-        .agg(F.min(F.struct((-F.col("bikes")).alias("fewest"), "moment")).alias("peak"), F.sum("seconds").alias("seconds"))
+        .agg(
+            F.min(F.struct((F.col("peak.fewest") - F.col("before")).alias("fewest"), "peak.moment")).alias("peak"),
+            F.sum("micros").alias("micros"),
+        )
         .select(
             "use_date",
             (-F.col("peak.fewest")).alias("peak_bikes"),
             F.col("peak.moment").alias("peak_at"),
-            (F.col("seconds").cast("double") / 60).alias("bike_minutes"),
+            (F.col("micros") / F.lit(1e6) / 60).alias("bike_minutes"),
         )
     )
 

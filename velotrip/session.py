@@ -16,6 +16,7 @@ that is already set.  Two things need a session:
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -28,6 +29,9 @@ from pyspark.sql import functions as F
 # so a broadcast stays within tens of megabytes.
 BROADCAST_MAX_ROWS = 500_000
 
+# Narrow rows that a task sorts or groups in some hundred megabytes of memory.
+ROWS_PER_TASK = 1_000_000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables."""
@@ -77,6 +81,13 @@ def stored(df: DataFrame, name: str, task_per_core: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(uri)
 
 
+def dealt_out(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, which has about ``rows`` rows, dealt out by ``keys`` to as many
+    tasks as it takes for each to get some ``ROWS_PER_TASK``."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    return df.repartition(tasks, *keys)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
