@@ -19,7 +19,7 @@ from velotrip.llm.elias_fano import EliasFano
 from velotrip.llm.license_scan import scan_licenses
 from velotrip.llm.page_text import extract_pages, main_text
 from velotrip.llm.piece_encoding import encode_pieces, piece_digests
-from velotrip.llm.quality import fit_preferences, score_quality
+from velotrip.llm.quality import FEATURES, fit_labelled, fit_preferences, middle_score, score_quality
 from velotrip.llm.token_files import read_token_files, write_token_files
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -275,3 +275,24 @@ def test_preferences_are_fitted_to_all_pairs():
     differences = (features[good][:, None] - features[~good][None]).reshape(-1, 4)
     slope = differences.T @ (1 / (1 + np.exp(differences @ weights))) - 1e-3 * len(differences) * weights
     assert np.abs(slope).max() < 1e-4 * len(differences) and weights[1] > abs(weights[[0, 2, 3]]).max()
+
+
+def test_every_labelled_document_is_learnt_from(spark):
+    """A table of 24,000 labelled documents gives the model of all of them, in one
+    task or many.  The features are made up for the test."""
+    draw = np.random.default_rng(4)
+    features, good = draw.random((24_000, len(FEATURES))), draw.random(24_000) < 0.4
+    features[good, 2] += 0.2
+    rows = [*zip(features.tolist(), good.astype(int).tolist())]
+    labelled = spark.createDataFrame(rows, "features array<double>, quality int").repartition(7)
+    model, expected = fit_labelled(labelled), fit_preferences(features, good)
+    assert np.allclose(model.weights, expected.weights, atol=1e-6) and abs(model.cut - expected.cut) < 1e-6
+    # The cut leaves as many documents below as there are bad ones.
+    assert (features @ np.array(model.weights) < model.cut).sum() == (~good).sum()
+
+
+def test_middle_score(spark):
+    values = [0.0, 1e9, 1.0, 1.0 + 1e-15, 2.0, 2.0, 2.0]
+    scores = spark.createDataFrame([(v,) for v in values], "score double")
+    ordered = sorted(values)
+    assert [middle_score(scores, n) for n in range(1, 7)] == [(a + b) / 2 for a, b in zip(ordered, ordered[1:])]
