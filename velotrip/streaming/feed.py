@@ -73,8 +73,10 @@ def trips_so_far(feed: DataFrame, columns: tuple[str, ...], *more: Column) -> Da
     its first delivery in feed order, ``is_new`` (whether that is in this
     micro-batch), ``read_at`` (the micro-batch's time) and the aggregates
     ``more`` over all its deliveries."""
+    # Few deliveries of a micro-batch share a trip, so they are dealt out before
+    # they are grouped: the one task that reads a file only passes them on.
     # ``read_at`` is the same for a whole micro-batch, also when it runs again.
-    held = feed.withColumn("read_at", F.current_timestamp()).groupBy("rental_id").agg(
+    held = feed.repartition("rental_id").withColumn("read_at", F.current_timestamp()).groupBy("rental_id").agg(
         F.min_by(F.struct(*columns), "feed_seq").alias("first"), F.min("read_at").alias("seen"), F.max("read_at").alias("read_at"), *more
     )
     others = [name for name in held.columns if name not in ("rental_id", "first", "seen")]
