@@ -55,17 +55,19 @@ class ByteEncoder:
         # The fast call leaves out the offsets, which nothing here needs.
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_spaced(self, words: list[str]) -> list[list[int]]:
+    def _encode_spaced(self, words: list[str]) -> list[bytes]:
         """Many words in one text, cut where a piece opens a word."""
-        found: list[list[int]] = []
+        found: list[bytes] = []
         for start in range(0, len(words), 1000):
             some = words[start : start + 1000]
-            ids = self._ids(" " + " ".join(some))
-            opened = [*np.flatnonzero(self._opens[ids]).tolist(), len(ids)]
-            if len(opened) == len(some) + 1:
-                found += [ids[a:b] for a, b in zip(opened, opened[1:])]
+            ids = np.array(self._ids(" " + " ".join(some)), np.int32)
+            opened = np.flatnonzero(self._opens[ids])
+            if len(opened) == len(some):
+                packed = ids.tobytes()
+                cuts = [*(opened * ids.itemsize).tolist(), len(packed)]
+                found += [packed[a:b] for a, b in zip(cuts, cuts[1:])]
             else:
-                found += [self._ids(" " + word) for word in some]
+                found += [np.array(self._ids(" " + word), np.int32).tobytes() for word in some]
         return found
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:

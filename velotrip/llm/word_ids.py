@@ -23,14 +23,15 @@ class WordEncoder:
     """Ids of whole texts as int32 arrays.
 
     ``encode_spaced(words)`` gives the ids that each word adds to a text
-    behind a space, ``encode_started(before, word)`` those of a word that
-    opens the text or a line, ``before`` ("" or a line break) included.
+    behind a space, packed as int32, ``encode_started(before, word)`` those of
+    a word that opens the text or a line, ``before`` ("" or a line break)
+    included.
     ``encode_text`` encodes a whole text and decides in every other case.
     """
 
     def __init__(
         self,
-        encode_spaced: Callable[[list[str]], Sequence[Sequence[int]]],
+        encode_spaced: Callable[[list[str]], Sequence[bytes]],
         encode_started: Callable[[str, str], Sequence[int]],
         encode_text: Callable[[str], Sequence[int]],
     ):
@@ -56,13 +57,13 @@ class WordEncoder:
         if len(self._spaced) + len(words) > MAX_WORDS // 2:
             self._older, self._spaced = self._spaced, {}
         new = words.difference(self._spaced)
-        again = {w: self._older[w] for w in new if w in self._older}
-        self._spaced.update(again)
+        again = new.intersection(self._older)
+        self._spaced.update(zip(again, map(self._older.__getitem__, again)))
         new.difference_update(again)
         plain = [w for w in new if _is_plain(w)]
-        self._spaced.update(dict.fromkeys(new))
-        for word, ids in zip(plain, self._encode_spaced(plain), strict=True):
-            self._spaced[word] = array("i", ids).tobytes()
+        if len(plain) < len(new):
+            self._spaced.update(dict.fromkeys(new))
+        self._spaced.update(zip(plain, self._encode_spaced(plain), strict=True))
 
     def _start(self, before: str, word: str) -> bytes:
         if not _is_plain(word):
@@ -90,4 +91,4 @@ class WordEncoder:
 
 def _is_plain(word: str) -> bool:
     """Whether no white space meets other white space at the word's ends."""
-    return bool(word) and not word[0].isspace() and not word[-1].isspace()
+    return word != "" and word == word.strip()
