@@ -129,3 +129,17 @@ def test_first_delivery_wins_within_a_batch(spark, scratch):
     )
     windows = {(r.start_station, r.rentals) for r in jobs.load_window_counts(spark, f"{scratch}/out").collect()}
     assert windows == {("X", 1), ("Y", 1)}
+
+
+def test_state_does_not_grow_with_repeats(spark, scratch):
+    """However often a trip is delivered, only its id is remembered."""
+    sizes = []
+    for repeats in (1, 5000):
+        folder = f"{scratch}/{repeats}"
+        # Made-up feed: one trip, delivered again and again after its window closed.
+        land(spark, f"{folder}/landing", [delivery(seq, 300, 5, 1000 + seq) for seq in range(repeats)], 0)
+        query = jobs.station_hourly_windows(jobs.read_feed(spark, f"{folder}/landing"), f"{folder}/out", f"{folder}/ckpt")
+        jobs.run_until_drained(query)
+        sizes.append(sum(state.memoryUsedBytes for state in query.lastProgress.stateOperators))
+        assert jobs.load_late_deliveries(spark, f"{folder}/out").where("NOT counted").count() == repeats
+    assert sizes[1] < 2 * sizes[0]

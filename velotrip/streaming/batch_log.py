@@ -21,8 +21,8 @@ def append_batch(rows: DataFrame, uri: str, batch_id: int) -> None:
     """Add the rows of micro-batch ``batch_id`` to the table at ``uri``."""
     run = uuid.uuid4().hex
     rows.withColumns({"batch": F.lit(batch_id).cast("long"), "run": F.lit(run)}).write.mode("append").parquet(f"{uri}/rows")
-    log = rows.sparkSession.createDataFrame([(batch_id, run)], _LOG_SCHEMA)
-    log.coalesce(1).write.mode("append").parquet(f"{uri}/log")
+    log = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(run).alias("run"))
+    log.write.mode("append").parquet(f"{uri}/log")
 
 
 def read_batches(spark: SparkSession, uri: str, schema: str, before: int | None = None, last_only: bool = False) -> DataFrame:

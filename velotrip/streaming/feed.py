@@ -18,9 +18,9 @@ losing or double counting a delivery:
   windows, emits each window when it closes and sets deliveries that come too
   late aside; ``load_window_counts`` and ``load_late_deliveries`` read both.
 
-State: Spark's state store holds the first delivery of every trip seen, because
-a repeat may come however late, so it grows with the number of trips.  It is
-kept by built-in aggregates; no Python runs per trip.  On a cluster run these
+State: Spark's state store holds the ``rental_id`` of every trip seen and nothing
+else of it, because a repeat may come however late, so it grows with the number
+of trips.  It is kept by ``dropDuplicates``; no Python runs per trip.  On a cluster run these
 jobs with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass =
 org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
@@ -68,23 +68,26 @@ def start_query(writer, checkpoint_uri: str, trigger: dict | None, path: str | N
 # ------------------------------------------------------- first deliveries
 
 
-def trips_so_far(feed: DataFrame, columns: tuple[str, ...], *more: Column) -> DataFrame:
-    """For each trip of which a micro-batch brings a delivery: ``columns`` of
-    its first delivery in feed order, ``is_new`` (whether that is in this
-    micro-batch), ``read_at`` (the micro-batch's time) and the aggregates
-    ``more`` over all its deliveries."""
-    # Few deliveries of a micro-batch share a trip, so they are dealt out before
-    # they are grouped: the one task that reads a file only passes them on.
-    # ``read_at`` is the same for a whole micro-batch, also when it runs again.
-    held = feed.repartition("rental_id").withColumn("read_at", F.current_timestamp()).groupBy("rental_id").agg(
-        F.min_by(F.struct(*columns), "feed_seq").alias("first"), F.min("read_at").alias("seen"), F.max("read_at").alias("read_at"), *more
-    )
-    others = [name for name in held.columns if name not in ("rental_id", "first", "seen")]
-    return held.select("rental_id", "first.*", (F.col("seen") == F.col("read_at")).alias("is_new"), *others)
+def with_new_trips(feed: DataFrame) -> DataFrame:
+    """The deliveries of each micro-batch (``is_new`` false) and one more row for
+    each trip that no earlier micro-batch brought: its ``rental_id`` with
+    ``is_new`` true.  ``first_deliveries`` puts the two together."""
+    # Which of several deliveries dropDuplicates keeps is open, so it only tells
+    # that a trip is new.
+    new = feed.select("rental_id").dropDuplicates(["rental_id"]).withColumn("is_new", F.lit(True))
+    return feed.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
+
 
+def first_deliveries(batch: DataFrame, *columns: str) -> DataFrame:
+    """``rental_id`` and ``columns`` of the first delivery, in feed order, of each
+    new trip in a micro-batch of ``with_new_trips``."""
+    first = F.min_by(F.struct(*columns), "feed_seq").alias("first")  # passes over rows without feed_seq
+    trips = batch.groupBy("rental_id").agg(first, F.max("is_new").alias("is_new"))
+    return trips.where("is_new").select("rental_id", "first.*")
 
-def _run(trips: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_uri: str, trigger: dict | None) -> StreamingQuery:
-    return start_query(trips.writeStream.outputMode("update").foreachBatch(write), checkpoint_uri, trigger)
+
+def _run(feed: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_uri: str, trigger: dict | None) -> StreamingQuery:
+    return start_query(with_new_trips(feed).writeStream.foreachBatch(write), checkpoint_uri, trigger)
 
 
 def append_new_trips(feed: DataFrame, table_uri: str, checkpoint_uri: str, trigger: dict | None = None) -> StreamingQuery:
@@ -93,9 +96,9 @@ def append_new_trips(feed: DataFrame, table_uri: str, checkpoint_uri: str, trigg
     however late they come."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.where("is_new").select(*RENTAL_COLUMNS), table_uri, batch_id)
+        append_batch(first_deliveries(batch, *RENTAL_COLUMNS[1:]), table_uri, batch_id)
 
-    return _run(trips_so_far(feed, RENTAL_COLUMNS[1:]), write, checkpoint_uri, trigger)
+    return _run(feed.select("feed_seq", *RENTAL_COLUMNS), write, checkpoint_uri, trigger)
 
 
 def load_new_trips(spark: SparkSession, table_uri: str) -> DataFrame:
@@ -116,10 +119,10 @@ def rentals_per_hour(feed: DataFrame, output_uri: str, checkpoint_uri: str, trig
     limit: every delivered trip counts once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        added = batch.where("is_new").groupBy(start_hour().alias("hour")).agg(F.count("*").alias("rentals"))
+        added = first_deliveries(batch, "start_time").groupBy(start_hour().alias("hour")).agg(F.count("*").alias("rentals"))
         append_batch(added, output_uri, batch_id)
 
-    return _run(trips_so_far(feed, ("start_time",)), write, checkpoint_uri, trigger)
+    return _run(feed.select("feed_seq", "rental_id", "start_time"), write, checkpoint_uri, trigger)
 
 
 def load_rentals_per_hour(spark: SparkSession, output_uri: str) -> DataFrame:
@@ -133,10 +136,10 @@ def revenue_per_day(feed: DataFrame, output_uri: str, checkpoint_uri: str, trigg
 
     def write(batch: DataFrame, batch_id: int) -> None:
         revenue = F.sum(F.col("price").cast("decimal(18,4)")).cast("decimal(28,4)").alias("revenue")
-        added = batch.where("is_new").groupBy(start_date().alias("rental_date")).agg(F.count("*").alias("rentals"), revenue)
+        added = first_deliveries(batch, "start_time", "price").groupBy(start_date().alias("rental_date")).agg(F.count("*").alias("rentals"), revenue)
         append_batch(added, output_uri, batch_id)
 
-    return _run(trips_so_far(feed, ("start_time", "price")), write, checkpoint_uri, trigger)
+    return _run(feed.select("feed_seq", "rental_id", "start_time", "price"), write, checkpoint_uri, trigger)
 
 
 def load_revenue_per_day(spark: SparkSession, output_uri: str) -> DataFrame:
@@ -148,7 +151,8 @@ def load_revenue_per_day(spark: SparkSession, output_uri: str) -> DataFrame:
 # --------------------------------------------------------- event-time windows
 
 WINDOW_COUNTS = "start_station string, window_start timestamp_ntz, window_end timestamp_ntz, rentals long"
-LATE_DELIVERIES = "feed_seq long, rental_id long, start_time timestamp_ntz, received_at timestamp_ntz, counted boolean"
+LATE_DELIVERIES = "feed_seq long, rental_id long, start_time timestamp_ntz, received_at timestamp_ntz"
+ON_TIME = "rental_id long, feed_seq long"
 
 
 def station_hourly_windows(
@@ -170,24 +174,25 @@ def station_hourly_windows(
     Each micro-batch adds the windows it closes to ``<output_uri>/closed``,
     and every window is there once.  Counts of windows still open are handed on
     from batch to batch in ``<output_uri>/open``.  Late deliveries go to
-    ``<output_uri>/late``.  ``received_at`` must not fall as ``feed_seq`` grows.
+    ``<output_uri>/late``, and the numbers of those on time to
+    ``<output_uri>/on_time``.  ``received_at`` must not fall as ``feed_seq`` grows.
     """
     window_end = F.date_trunc("hour", "start_time").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
     closes_at = window_end + F.make_dt_interval(hours=F.lit(close_after_hours))
-    late = F.struct("feed_seq", "start_time", "received_at", "read_at")
-    trips = trips_so_far(
-        feed.withColumn("on_time", F.col("received_at") <= closes_at),  # NULL without a start time
-        ("start_station", "start_time", "on_time"),
-        F.max("received_at").alias("last_received"),
-        F.min(F.when(F.col("on_time"), F.col("feed_seq"))).alias("first_on_time"),
-        F.collect_list(F.when(~F.col("on_time"), late)).alias("late"),
+    deliveries = feed.select(
+        "feed_seq",
+        "rental_id",
+        "start_station",
+        "start_time",
+        "received_at",
+        (F.col("received_at") <= closes_at).alias("on_time"),  # NULL without a start time
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        read_up_to = batch.agg(F.max("last_received").cast("string")).first()[0]
-        counted = batch.where("is_new AND on_time").select(
+        read_up_to = batch.agg(F.max("received_at").cast("string")).first()[0]
+        counted = first_deliveries(batch, "start_station", "start_time", "on_time").where("on_time").select(
             "start_station", (window_end - F.expr("INTERVAL 1 HOUR")).alias("window_start"), window_end.alias("window_end"), F.lit(1).cast("long").alias("rentals")
         )
         still_open = read_batches(spark, f"{output_uri}/open", WINDOW_COUNTS, before=batch_id, last_only=True)
@@ -197,22 +202,12 @@ def station_hourly_windows(
         closed = F.coalesce(closed, F.lit(False))
         append_batch(windows.where(closed), f"{output_uri}/closed", batch_id)
         append_batch(windows.where(~closed), f"{output_uri}/open", batch_id)
-        set_aside = (
-            batch.select("rental_id", "first_on_time", "read_at", F.explode("late").alias("late"))
-            .where("late.read_at = read_at")
-            .select(
-                "late.feed_seq",
-                "rental_id",
-                "late.start_time",
-                "late.received_at",
-                F.coalesce(F.col("first_on_time") < F.col("late.feed_seq"), F.lit(False)).alias("counted"),
-            )
-        )
-        append_batch(set_aside, f"{output_uri}/late", batch_id)
+        append_batch(batch.where("NOT on_time").select("feed_seq", "rental_id", "start_time", "received_at"), f"{output_uri}/late", batch_id)
+        append_batch(batch.where("on_time").select("rental_id", "feed_seq"), f"{output_uri}/on_time", batch_id)
         windows.unpersist()
         batch.unpersist()
 
-    return _run(trips, write, checkpoint_uri, trigger)
+    return _run(deliveries, write, checkpoint_uri, trigger)
 
 
 def load_window_counts(spark: SparkSession, output_uri: str) -> DataFrame:
@@ -226,7 +221,10 @@ def load_late_deliveries(spark: SparkSession, output_uri: str) -> DataFrame:
     """Deliveries that came after their window closed, with ``counted``: whether
     an earlier delivery of the same trip was on time, so that the trip is in
     the window counts.  Deliveries without a start time are not listed."""
-    return read_batches(spark, f"{output_uri}/late", LATE_DELIVERIES)
+    late = read_batches(spark, f"{output_uri}/late", LATE_DELIVERIES)
+    on_time = read_batches(spark, f"{output_uri}/on_time", ON_TIME).groupBy("rental_id").agg(F.min("feed_seq").alias("first_on_time"))
+    counted = F.coalesce(F.col("first_on_time") < F.col("feed_seq"), F.lit(False)).alias("counted")
+    return late.join(on_time, "rental_id", "left").select("feed_seq", "rental_id", "start_time", "received_at", counted)
 
 
 # ------------------------------------------------------------- final state
