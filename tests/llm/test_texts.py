@@ -20,7 +20,7 @@ from velotrip.llm.license_scan import scan_licenses
 from velotrip.llm.page_text import extract_pages, main_text
 from velotrip.llm.piece_encoding import encode_pieces, piece_digests
 from velotrip.llm.quality import FEATURES, fit_labelled, fit_preferences, middle_score, score_quality
-from velotrip.llm.token_files import read_token_files, write_token_files
+from velotrip.llm.token_files import ByteEncoder, read_token_files, write_token_files
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -256,6 +256,17 @@ def test_token_files(spark, docs, no_docs, texts, tokenizers, scratch):
     assert read_token_files(spark, f"file://{scratch}/none").count() == 0
 
 
+def test_words_that_open_lines_are_encoded_together(tokenizers, monkeypatch):
+    tokenizer = (tokenizers / "byte_bpe_50k.json").read_text()
+    library, encoder, calls = Tokenizer.from_str(tokenizer), ByteEncoder(tokenizer), []
+    ids_of = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: calls.append(text) or ids_of(text))
+    texts = ["\n".join(f"word{i}é, {i} lines" for i in range(2000)), "'s one\n'll <two\n\u00a0x", "a\n", "\n", "", "b \nc"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(calls) < 20
+
+
 def test_quality_on_held_out_documents(spark, medium_tables):
     docs, labels = (spark.read.parquet(f"{medium_tables}/{name}.parquet") for name in ("documents", "labels"))
     scored = score_quality(docs, labels).join(labels, "doc_id").where("held_out").collect()

@@ -46,28 +46,30 @@ class ByteEncoder:
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         size = self._tokenizer.get_vocab_size()
-        # A piece that opens a word behind a space starts with this letter.
-        self._opens = np.array([(self._tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.width = 2 if size <= 1 << 16 else 4
-        self._words = WordEncoder(self._encode_spaced, lambda before, word: self._ids(before + word), self._ids)
+        self._dtype = f"<u{self.width}"
+        # Pieces that open a word behind a space or a line break start with these letters.
+        pieces = [self._tokenizer.id_to_token(i) or "" for i in range(size)]
+        self._opens = {mark: np.array([piece.startswith(letter) for piece in pieces]) for mark, letter in ((" ", "Ġ"), ("\n", "Ċ"))}
+        self._words = WordEncoder(self._encode_words, self._ids, self._dtype)
 
     def _ids(self, text: str) -> list[int]:
         # The fast call leaves out the offsets, which nothing here needs.
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_spaced(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, mark: str, words: list[str]) -> list[bytes]:
         """Many words in one text, cut where a piece opens a word."""
         found: list[bytes] = []
         for start in range(0, len(words), 1000):
             some = words[start : start + 1000]
-            ids = np.array(self._ids(" " + " ".join(some)), np.int32)
-            opened = np.flatnonzero(self._opens[ids])
+            ids = np.array(self._ids(mark + mark.join(some)), self._dtype)
+            opened = np.flatnonzero(self._opens[mark][ids])
             if len(opened) == len(some):
                 packed = ids.tobytes()
-                cuts = [*(opened * ids.itemsize).tolist(), len(packed)]
+                cuts = [*(opened * self.width).tolist(), len(packed)]
                 found += [packed[a:b] for a, b in zip(cuts, cuts[1:])]
             else:
-                found += [np.array(self._ids(" " + word), np.int32).tobytes() for word in some]
+                found += [np.array(self._ids(mark + word), self._dtype).tobytes() for word in some]
         return found
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
@@ -95,6 +97,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, uri: str, end_id: int = 0
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(tokenizer)
+        end = end_id.to_bytes(encoder.width, "little")
         shard = TaskContext.get().partitionId()
         store, folder = _folder(uri)
         store.create_dir(folder)
@@ -103,7 +106,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, uri: str, end_id: int = 0
         with store.open_output_stream(f"{own}.ids") as out:
             for keys, texts in text_groups(batches):
                 for key, ids in zip(keys, encoder.encode(texts), strict=True):
-                    out.write(np.append(ids, end_id).astype(f"<u{encoder.width}").tobytes())
+                    out.write(ids.tobytes() + end)
                     doc_ids.append(key)
                     ends.append(ends[-1] + len(ids) + 1)
         with store.open_output_stream(f"{own}.index") as out:

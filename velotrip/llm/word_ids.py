@@ -9,7 +9,6 @@ tokenizer as a whole.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -20,73 +19,58 @@ MAX_WORDS = 400_000
 
 
 class WordEncoder:
-    """Ids of whole texts as int32 arrays.
+    """Ids of whole texts as arrays of ``dtype``.
 
-    ``encode_spaced(words)`` gives the ids that each word adds to a text
-    behind a space, packed as int32, ``encode_started(before, word)`` those of
-    a word that opens the text or a line, ``before`` ("" or a line break)
-    included.
-    ``encode_text`` encodes a whole text and decides in every other case.
+    ``encode_words(mark, words)`` gives the ids that each word adds to a text
+    behind ``mark``, a space or a line break, packed as ``dtype``.  A line break
+    has to be one id of its own.  ``encode_text`` encodes a whole text and
+    decides in every other case.
     """
 
     def __init__(
         self,
-        encode_spaced: Callable[[list[str]], Sequence[bytes]],
-        encode_started: Callable[[str, str], Sequence[int]],
+        encode_words: Callable[[str, list[str]], Sequence[bytes]],
         encode_text: Callable[[str], Sequence[int]],
+        dtype: str,
     ):
-        self._encode_spaced = encode_spaced
-        self._encode_started = encode_started
+        self._encode_words = encode_words
         self._encode_text = encode_text
-        self._spaced: dict[str, bytes | None] = {}
+        self._dtype = np.dtype(dtype)
+        # Words that open a line stand here with the line break before them.
+        self._known: dict[str, bytes | None] = {}
         self._older: dict[str, bytes | None] = {}
-        self._started: dict[tuple[str, str], bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
         """Ids of each text; the texts are held together, so give few MB."""
-        lines = [[line.split(" ") for line in text.split("\n")] for text in texts]
-        words: set[str] = set()
-        for text in lines:
-            for line in text:
-                words.update(line[1:])
-        self._learn(words)
-        for text, split in zip(texts, lines, strict=True):
-            yield np.frombuffer(self._joined(text, split), np.int32)
+        # The text itself opens a line, too; the id of that line break is left out again.
+        split = [f"\n{text}".replace("\n", " \n")[1:].split(" ") for text in texts]
+        self._learn(set().union(*split))
+        for text, words in zip(texts, split, strict=True):
+            yield self._joined(text, words)
 
     def _learn(self, words: set[str]) -> None:
-        if len(self._spaced) + len(words) > MAX_WORDS // 2:
-            self._older, self._spaced = self._spaced, {}
-        new = words.difference(self._spaced)
+        if len(self._known) + len(words) > MAX_WORDS // 2:
+            self._older, self._known = self._known, {}
+        new = words.difference(self._known)
         again = new.intersection(self._older)
-        self._spaced.update(zip(again, map(self._older.__getitem__, again)))
+        self._known.update(zip(again, map(self._older.__getitem__, again)))
         new.difference_update(again)
-        plain = [w for w in new if _is_plain(w)]
-        if len(plain) < len(new):
-            self._spaced.update(dict.fromkeys(new))
-        self._spaced.update(zip(plain, self._encode_spaced(plain), strict=True))
+        opening = [word[1:] for word in new if word[:1] == "\n"]
+        spaced = [word for word in new if word[:1] != "\n"]
+        for mark, before, some in ((" ", "", spaced), ("\n", "\n", opening)):
+            plain = [word for word in some if _is_plain(word)]
+            if len(plain) < len(some):
+                self._known.update(dict.fromkeys(before + word for word in some))
+            keys = [before + word for word in plain] if before else plain
+            self._known.update(zip(keys, self._encode_words(mark, plain), strict=True))
 
-    def _start(self, before: str, word: str) -> bytes:
-        if not _is_plain(word):
-            raise TypeError(word)
-        ids = self._started.get((before, word))
-        if ids is None:
-            if len(self._started) > MAX_WORDS // 8:
-                self._started.clear()
-            ids = self._started[before, word] = array("i", self._encode_started(before, word)).tobytes()
-        return ids
-
-    def _joined(self, text: str, lines: list[list[str]]) -> bytes:
+    def _joined(self, text: str, words: list[str]) -> np.ndarray:
         if not text:
-            return b""
-        parts, before = [], ""
+            return np.empty(0, self._dtype)
         try:
-            for first, *rest in lines:
-                parts.append(self._start(before, first))
-                parts.append(b"".join(map(self._spaced.__getitem__, rest)))
-                before = "\n"
+            return np.frombuffer(b"".join(map(self._known.__getitem__, words)), self._dtype)[1:]
         except TypeError:  # a word that is not plain
-            return array("i", self._encode_text(text)).tobytes()
-        return b"".join(parts)
+            return np.array(self._encode_text(text), self._dtype)
 
 
 def _is_plain(word: str) -> bool:
