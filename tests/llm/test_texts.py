@@ -13,6 +13,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from velotrip.llm import word_ids
 from velotrip.llm.character_map import CharacterMap
 from velotrip.llm.decontamination import benchmark_overlap
 from velotrip.llm.elias_fano import EliasFano
@@ -267,6 +268,31 @@ def test_words_that_open_lines_are_encoded_together(tokenizers, monkeypatch):
     assert len(calls) < 20
 
 
+def test_texts_with_blank_lines_are_encoded_together(tokenizers, monkeypatch):
+    """Each text has words of its own between blank lines, tabs and double spaces."""
+    tokenizer = (tokenizers / "byte_bpe_50k.json").read_text()
+    library, ids_of, calls = Tokenizer.from_str(tokenizer), ByteEncoder._ids, []
+    monkeypatch.setattr(ByteEncoder, "_ids", lambda self, text: calls.append(text) or ids_of(self, text))
+    texts = [f"The  word{i}é\n\n\tand {i}.\r\n  End\n\n" for i in range(300)]
+    for text, ids in zip(texts, ByteEncoder(tokenizer).encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(calls) < 20
+
+
+@pytest.mark.parametrize("max_words", [1_000_000, 40])
+def test_ids_of_any_white_space_are_the_librarys(tokenizers, monkeypatch, max_words):
+    """Random texts, also with a table that forgets most words at once."""
+    monkeypatch.setattr(word_ids, "MAX_WORDS", max_words)
+    tokenizer = (tokenizers / "byte_bpe_50k.json").read_text()
+    library, encoder, draw = Tokenizer.from_str(tokenizer), ByteEncoder(tokenizer), random.Random(3)
+    parts = [" ", " ", "  ", "\n", "\r\n", "\t", "\v", "\x1c", "\x85", "\u00a0", "\u3000", "\u2028", "it's", "'ll", "é", "x1", "…,", "<|endoftext|>", "日本", "😀"]
+    for _ in range(20):
+        texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(200)]
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert [len(ids) for ids in encoder.encode(["", ""])] == [0, 0]
+
+
 def test_quality_on_held_out_documents(spark, medium_tables):
     docs, labels = (spark.read.parquet(f"{medium_tables}/{name}.parquet") for name in ("documents", "labels"))
     scored = score_quality(docs, labels).join(labels, "doc_id").where("held_out").collect()

@@ -36,6 +36,9 @@ from velotrip.llm.word_ids import WordEncoder
 
 SHARDS = "shard int, n_docs long, n_ids long"
 
+# Characters of text encoded at once; the more, the fewer words are looked up twice.
+ENCODE_CHARS = 8_000_000
+
 # Ids read from a shard's file at once.
 READ_IDS = 4_000_000
 
@@ -48,28 +51,29 @@ class ByteEncoder:
         size = self._tokenizer.get_vocab_size()
         self.width = 2 if size <= 1 << 16 else 4
         self._dtype = f"<u{self.width}"
-        # Pieces that open a word behind a space or a line break start with these letters.
-        pieces = [self._tokenizer.id_to_token(i) or "" for i in range(size)]
-        self._opens = {mark: np.array([piece.startswith(letter) for piece in pieces]) for mark, letter in ((" ", "Ġ"), ("\n", "Ċ"))}
+        # Bytes of text behind each id: a piece has a letter for each of them.
+        added = {i: token.content.encode() for i, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._lengths = np.array([len(added.get(i) or self._tokenizer.id_to_token(i) or "") for i in range(size)])
         self._words = WordEncoder(self._encode_words, self._ids, self._dtype)
 
     def _ids(self, text: str) -> list[int]:
         # The fast call leaves out the offsets, which nothing here needs.
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_words(self, mark: str, words: list[str]) -> list[bytes]:
-        """Many words in one text, cut where a piece opens a word."""
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Many words in one text, cut where the bytes of a word end."""
         found: list[bytes] = []
         for start in range(0, len(words), 1000):
             some = words[start : start + 1000]
-            ids = np.array(self._ids(mark + mark.join(some)), self._dtype)
-            opened = np.flatnonzero(self._opens[mark][ids])
-            if len(opened) == len(some):
+            ids = np.array(self._ids("".join(some)), self._dtype)
+            ends = np.cumsum(self._lengths[ids])
+            borders = np.cumsum([len(word.encode()) for word in some])
+            if np.isin(borders, ends).all():
                 packed = ids.tobytes()
-                cuts = [*(opened * self.width).tolist(), len(packed)]
+                cuts = [0, *((np.searchsorted(ends, borders) + 1) * self.width).tolist()]
                 found += [packed[a:b] for a, b in zip(cuts, cuts[1:])]
             else:
-                found += [np.array(self._ids(mark + word), self._dtype).tobytes() for word in some]
+                found += [np.array(self._ids(word), self._dtype).tobytes() for word in some]
         return found
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
@@ -104,7 +108,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, uri: str, end_id: int = 0
         own = f"{folder}/.{uuid.uuid4().hex}"
         doc_ids, ends = [], [0]
         with store.open_output_stream(f"{own}.ids") as out:
-            for keys, texts in text_groups(batches):
+            for keys, texts in text_groups(batches, ENCODE_CHARS):
                 for key, ids in zip(keys, encoder.encode(texts), strict=True):
                     out.write(ids.tobytes() + end)
                     doc_ids.append(key)
