@@ -10,7 +10,7 @@ import pytest
 
 from velotrip.llm import suffix_dedup
 from velotrip.llm.chunk_dedup import SPACING, remove_repeated_chunks
-from velotrip.llm.embedding_links import embedding_links
+from velotrip.llm.embedding_links import embedding_links, unit_vectors
 from velotrip.llm.near_duplicates import near_duplicates
 from velotrip.llm.suffix_order import suffix_ranks
 
@@ -150,6 +150,15 @@ def test_embedding_links(spark):
     assert embedding_links(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_unit_vectors(spark):
+    """The length is worked out once for a vector, not for each of its numbers."""
+    rows = [(1, [3.0, -4.0]), (1, [0.0, -2e300]), (None, [1.0, 1.0]), (2, [1.0, None]), (3, None), (4, [0.0, -0.0])]
+    unit = unit_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted((r.vec_id, [round(x, 12) for x in r.embedding]) for r in unit.collect()) == [(1, [0.0, -1.0]), (1, [0.6, -0.8])]
+    plan = unit._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_repeat" in plan and "/ sqrt(aggregate(" not in plan and "/ array_max(" not in plan
+
+
 def test_groups_joined_by_few_vectors(spark):
     """Two groups on an arc, of which only the nearest ends are close."""
     angles = np.radians(np.concatenate([np.linspace(0, 20, 150), np.linspace(45, 65, 150)]))

op6_embedding_links: work out a vector's length once, compare hashes first

Symptom: Scaling vectors to length 1 was the slowest stage, 19 CPU seconds for 51,282 vectors, and the last join sorted whole vectors.
Evidence: The length stood inside the lambda over the numbers, so Spark summed all squares again for each number of a vector.
Fix: Divide by an array that repeats the length, and put a hash before the vector in the keys of the last join.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 657 -> 398 s, shuffle 2.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.49 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 302 -> 242 MB; at 6 GB of input CPU 6260 -> 1598 s, shuffle 54.20 -> 17.90 GB, spill 6.52 -> 0.00 GB, read 11.73 -> 5.38 GB, longest task 54 -> 17 s, peak JVM execution memory of a task 1785 -> 1785 MB; with hot keys, at 0.6 GB of input CPU 569 -> 350 s, shuffle 2.15 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.41 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 235 -> 169 MB.

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotrip.functions.components import connected_components
@@ -53,6 +53,30 @@ def table_shape(n_vectors: int, cosine: float, missed: float = MISSED) -> tuple[
     return hashes, math.ceil(math.log(missed) / math.log1p(-meets))
 
 
+def divided(values: str, by: Column) -> Column:
+    """An array's numbers divided by one number, which a lambda would work out
+    again for each of them."""
+    return F.zip_with(values, F.array_repeat(by, F.size(values)), lambda x, y: x / y + 0.0)
+
+
+def unit_vectors(embeddings: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding`` of the usable vectors, brought to length 1."""
+    values = F.transform("embedding", lambda x: x.cast("double"))
+    usable = F.forall("values", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    largest = F.array_max(F.transform("values", lambda x: F.abs(x)))
+    length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, x: total + x * x))
+    return (
+        embeddings.select("vec_id", values.alias("values"))
+        .where("vec_id IS NOT NULL AND size(values) > 0")
+        .where(usable)
+        .withColumn("largest", largest)
+        .where("largest > 0")
+        # Scaled first, so that squares neither vanish nor overflow.
+        .select("vec_id", divided("values", F.col("largest")).alias("values"))
+        .select("vec_id", divided("values", length).alias("embedding"))
+    )
+
+
 def hashed_vectors(vectors: DataFrame, hashes: int, tables: int) -> DataFrame:
     """``vec_id``, ``signs`` (of 64 projections) and ``keys``, one for a table."""
 
@@ -176,21 +200,7 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     round, as long as links turn up; then all vectors that share a bucket but
     no group are compared.  Within a group all links are counted.
     """
-    values = F.transform("embedding", lambda x: x.cast("double"))
-    usable = F.forall("values", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    largest = F.array_max(F.transform("values", lambda x: F.abs(x)))
-    length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, x: total + x * x))
-    unit = stored(
-        embeddings.select("vec_id", values.alias("values"))
-        .where("vec_id IS NOT NULL AND size(values) > 0")
-        .where(usable)
-        .withColumn("largest", largest)
-        .where("largest > 0")
-        # Scaled first, so that squares neither vanish nor overflow.
-        .select("vec_id", F.transform("values", lambda x: x / F.col("largest") + 0.0).alias("values"))
-        .select("vec_id", F.transform("values", lambda x: x / length).alias("embedding")),
-        "unit-vectors",
-    )
+    unit = stored(unit_vectors(embeddings), "unit-vectors")
     classes = stored(
         unit.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "different-vectors"
     )
@@ -252,7 +262,9 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
                 F.coalesce("n_close", F.col("copies") - 1).alias("n_links"),
             )
         )
-    linked = unit.join(found, "embedding").select("vec_id", "top", "n_links").distinct()
+    # Sorted by a number first, since whole vectors are slow to compare.
+    unit, found = (x.withColumn("hash", F.xxhash64("embedding")) for x in (unit, found))
+    linked = unit.join(found, ["hash", "embedding"]).select("vec_id", "top", "n_links").distinct()
     return (
         embeddings.select("vec_id")
         .join(linked, "vec_id", "left")
