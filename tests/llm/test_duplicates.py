@@ -10,7 +10,7 @@ import pytest
 
 from velotrip.llm import suffix_dedup
 from velotrip.llm.chunk_dedup import SPACING, remove_repeated_chunks
-from velotrip.llm.embedding_links import embedding_links, unit_vectors
+from velotrip.llm.embedding_links import SMALL_BUCKET, embedding_links, meetings, unit_vectors
 from velotrip.llm.near_duplicates import near_duplicates
 from velotrip.llm.suffix_order import suffix_ranks
 
@@ -159,6 +159,16 @@ def test_unit_vectors(spark):
     assert "array_repeat" in plan and "/ sqrt(aggregate(" not in plan and "/ array_max(" not in plan
 
 
+def test_buckets_are_compared_in_one_pass(spark):
+    """All pairs of a small bucket that are close, and a large one by its first vector."""
+    small = [(1, 0, 0, 7), (2, 1, 0, 7), (3, -1, 0, 7), (4, 0, 0, 8), (2, 1, 1, 7), (2, 1, 1, 7)]
+    large = [(i, -(i % 2), 1, 9) for i in range(SMALL_BUCKET + 1)]
+    met = meetings(spark.createDataFrame(small + large, "vec_id long, signs long, table int, key long"), 5)
+    assert met._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = sorted((r.table, r.key, r.other, r.vec_id, r.large, r.close) for r in met.collect())
+    assert got == [(0, 7, 1, 2, False, True)] + [(1, 9, 0, i, True, i > 0 and i % 2 == 0) for i in range(SMALL_BUCKET + 1)]
+
+
 def test_groups_joined_by_few_vectors(spark):
     """Two groups on an arc, of which only the nearest ends are close."""
     angles = np.radians(np.concatenate([np.linspace(0, 20, 150), np.linspace(45, 65, 150)]))

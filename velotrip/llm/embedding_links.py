op6_embedding_links: compare the vectors of small buckets in one pass

Symptom: CPU time and shuffle were many times the input, since every round grouped and joined all rows of all hash tables again.
Evidence: At 51,282 vectors the 4.6 million bucket rows went through three rounds of aggregations and joins, with 37 million rows read in all.
Fix: One window over the buckets finds all pairs of those with up to 16 vectors. Only rows of larger buckets go through the rounds.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 657 -> 398 s, shuffle 2.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.49 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 302 -> 242 MB; at 6 GB of input CPU 6260 -> 1598 s, shuffle 54.20 -> 17.90 GB, spill 6.52 -> 0.00 GB, read 11.73 -> 5.38 GB, longest task 54 -> 17 s, peak JVM execution memory of a task 1785 -> 1785 MB; with hot keys, at 0.6 GB of input CPU 569 -> 350 s, shuffle 2.15 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.41 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 235 -> 169 MB.

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotrip.functions.components import connected_components
@@ -32,7 +32,11 @@ MISSED = 0.02
 # Vectors of a group compared in one task.
 BLOCK = 2_000
 
-# Leaders of a bucket in every round but the first, which has one.
+# Vectors of a bucket that are all compared with each other at once.  Unrelated
+# ones hardly ever fill it, see ``table_shape``.
+SMALL_BUCKET = 16
+
+# Leaders of a larger bucket in a round.
 LEADERS = 3
 
 
@@ -116,6 +120,62 @@ def close_pairs(pairs: DataFrame, vectors: DataFrame, cosine: float) -> DataFram
     )
 
 
+def meetings(placed: DataFrame, few: float) -> DataFrame:
+    """Rows of ``placed`` with an earlier vector of the bucket (``other``),
+    whether both differ in at most ``few`` signs (``close``) and whether the
+    bucket is ``large``.
+
+    A small bucket has a row for each pair that is close.  A large one has a
+    row for each vector, with the first of the bucket.
+    """
+    bucket = Window.partitionBy("table", "key").orderBy("vec_id")
+    whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    others = F.when(F.col("large"), F.array("first")).otherwise(F.col("earlier"))
+    differ = F.bit_count(F.col("signs").bitwiseXOR(F.col("other_signs")))
+    return (
+        placed.withColumn("own", F.struct("vec_id", "signs"))
+        .withColumns(
+            {
+                "large": F.count("*").over(whole) > SMALL_BUCKET,
+                "first": F.first("own").over(whole),
+                "earlier": F.collect_list("own").over(bucket.rowsBetween(1 - SMALL_BUCKET, -1)),
+            }
+        )
+        .select(*placed.columns, "large", F.inline(others).alias("other", "other_signs"))
+        .withColumn("close", (F.col("other") < F.col("vec_id")) & (differ <= few))
+        .where("large OR close")
+        .drop("other_signs")
+    )
+
+
+def in_groups(placed: DataFrame, tops: DataFrame | None) -> DataFrame:
+    """``placed`` with ``top``, the group of the vector, at first itself."""
+    if tops is None:
+        return placed.withColumn("top", F.col("vec_id"))
+    return placed.join(tops, "vec_id", "left").withColumn("top", F.coalesce("top", "vec_id"))
+
+
+def led(grouped: DataFrame, few: float, rounds: int) -> DataFrame:
+    """``a`` and ``b``: vectors and leaders of their bucket that are in another
+    group and differ in at most ``few`` signs.  Every round has other leaders."""
+    bucket = ["table", "key"]
+    order = F.xxhash64("vec_id", F.lit(rounds))
+    several = grouped.groupBy(*bucket).agg(F.min("top").alias("low"), F.max("top").alias("high")).where("low < high")
+    leaders = (
+        grouped.groupBy(*bucket, F.pmod(order, F.lit(LEADERS)).alias("slot"))
+        .agg(F.min(F.struct(order.alias("order"), "vec_id", "top", "signs")).alias("leader"))
+        .join(several, bucket)
+        .select(*bucket, "leader")
+    )
+    return (
+        grouped.join(leaders, bucket)
+        .where(F.col("top") != F.col("leader.top"))
+        .where(F.bit_count(F.col("signs").bitwiseXOR(F.col("leader.signs"))) <= few)
+        .select(F.least("vec_id", "leader.vec_id").alias("a"), F.greatest("vec_id", "leader.vec_id").alias("b"))
+        .distinct()
+    )
+
+
 def bridges(grouped: DataFrame, few: float) -> DataFrame:
     """``a`` and ``b``: pairs of vectors that share a bucket but no group, and
     differ in at most ``few`` signs.
@@ -195,10 +255,11 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     not finite, link with nothing; so do vectors of different lengths and
     rows without a ``vec_id``.  Other columns are ignored.
 
-    Equal vectors are compared once, with their number.  Groups are found by
-    comparing the vectors of a bucket with a few leaders, different ones each
-    round, as long as links turn up; then all vectors that share a bucket but
-    no group are compared.  Within a group all links are counted.
+    Equal vectors are compared once, with their number.  In small buckets, which
+    is most of them, all pairs are compared at once.  The vectors of a large one
+    are compared with a few leaders, different ones each round, as long as links
+    turn up, and then with all that share the bucket but no group.  Within a
+    group all links are counted.
     """
     unit = stored(unit_vectors(embeddings), "unit-vectors")
     classes = stored(
@@ -206,47 +267,28 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     )
     hashes, tables = table_shape(classes.count(), cosine)
     placed = hashed_vectors(classes, hashes, tables).select("vec_id", "signs", F.posexplode("keys").alias("table", "key"))
-    placed = stored(placed, "vector-buckets")
     # Vectors so close differ in few signs: six deviations above the mean.
     angle = math.acos(cosine) / math.pi
     few = 64 * angle + 6 * math.sqrt(64 * angle * (1 - angle))
 
+    met = stored(meetings(placed, few), "vector-meetings")
+    large = met.where("large").select(*placed.columns)
+    pairs = met.where("close").select(F.col("other").alias("a"), F.col("vec_id").alias("b")).distinct()
+    new = stored(close_pairs(pairs, classes, cosine), "vector-links", True)
     links = tops = None
     rounds = 0
-    while True:
-        grouped = (
-            placed.withColumn("top", F.col("vec_id"))
-            if tops is None
-            else placed.join(tops, "vec_id", "left").withColumn("top", F.coalesce("top", "vec_id"))
-        )
-        order = F.xxhash64("vec_id", F.lit(rounds))
-        slot = F.pmod(order, F.lit(LEADERS)) if rounds else F.lit(0)
-        mixed_buckets = (
-            grouped.groupBy("table", "key").agg(F.min("top").alias("low"), F.max("top").alias("high")).where("low < high")
-        )
-        leaders = (
-            grouped.groupBy("table", "key", slot.alias("slot"))
-            .agg(F.min(F.struct((order if rounds else F.lit(0)).alias("order"), "vec_id", "top", "signs")).alias("leader"))
-            .join(mixed_buckets, ["table", "key"])
-            .select("table", "key", "leader")
-        )
-        pairs = (
-            grouped.join(leaders, ["table", "key"])
-            .where(F.col("top") != F.col("leader.top"))
-            .where(F.bit_count(F.col("signs").bitwiseXOR(F.col("leader.signs"))) <= few)
-            .select(F.least("vec_id", "leader.vec_id").alias("a"), F.greatest("vec_id", "leader.vec_id").alias("b"))
-            .distinct()
-        )
-        new = stored(close_pairs(pairs, classes, cosine), "vector-links", True)
-        rounds += 1
-        if new.isEmpty():
-            break
+    while not new.isEmpty():
         links = new if links is None else links.union(new)
         tops = connected_components(links).toDF("vec_id", "top")
-    last = stored(close_pairs(bridges(grouped, few), classes, cosine), "vector-links", True)
-    if not last.isEmpty():
-        links = last if links is None else links.union(last)
-        tops = connected_components(links).toDF("vec_id", "top")
+        if large.isEmpty():
+            break
+        rounds += 1
+        new = stored(close_pairs(led(in_groups(large, tops), few, rounds), classes, cosine), "vector-links", True)
+    if not large.isEmpty():
+        last = stored(close_pairs(bridges(in_groups(large, tops), few), classes, cosine), "vector-links", True)
+        if not last.isEmpty():
+            links = last if links is None else links.union(last)
+            tops = connected_components(links).toDF("vec_id", "top")
 
     found = classes.select("vec_id", "copies", "embedding")
     if tops is None:
