@@ -59,8 +59,10 @@ def readings(spark):
     return spark.createDataFrame([(i, ts(at), *rest) for i, at, *rest in rows], DOCK_STATUS_SCHEMA)
 
 
-def test_journeys(rentals):
-    got = sorted(tuple(r) for r in riders.journeys(rentals).collect())
+@pytest.mark.parametrize("busy", [riders.BUSY_ACCOUNT, 3, 0])
+def test_journeys(rentals, busy):
+    """The same whether an account is joined at once or day by day."""
+    got = sorted(tuple(r) for r in riders.journeys(rentals, busy=busy).collect())
     assert got == [
         (1, ts("2024-05-01 08:00:00"), ts("2024-05-01 08:40:00"), 2, "Quay", "Park"),
         (1, ts("2024-05-01 08:50:01"), ts("2024-05-01 09:00:00"), 1, "Park", None),
@@ -69,6 +71,16 @@ def test_journeys(rentals):
     ]
 
 
+@pytest.mark.parametrize("busy", [riders.BUSY_ACCOUNT, 0])
+def test_journeys_of_repeated_ids(spark, busy):
+    """Only rows that are equal in all columns used are copies, also without names."""
+    start, end = "2024-05-01 23:00:00", "2024-05-03 01:00:00"
+    rows = [trip(None, 1, start, end, None, None)] * 3 + [trip(7, 1, start, end, "Quay", name) for name in (None, "Hill", "Hill", "Park")]
+    made = riders.journeys(rentals_frame(spark, [*rows, trip(8, 1, "2024-05-03 01:10:00", "2024-05-03 01:10:00")]), busy=busy)
+    assert "hashpartitioning(rental_id" not in made._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in made.collect()] == [(1, ts(start), ts("2024-05-03 01:10:00"), 5, None, "Hill")]
+
+
 def test_bikes_in_use(rentals):
     got = {r.use_date.day: tuple(r)[1:] for r in fleet.bikes_in_use_daily(rentals).collect()}
     assert got[1][:2] == (2, ts("2024-05-01 08:10:00"))

rider_journeys: bring the rentals of a rider together in one shuffle

Symptom: The query shuffled 545 MB for 0.08 GB of input.
Evidence: All rentals were exchanged three times, to drop copies, to join them within a day and to join the days.
Fix: Exchange them once by rider and drop copies in the order of the window. Only accounts with more than 1,000 rentals are still joined day by day first; a broadcast of their ids is bounded.
Effect: at 1 GB of input CPU 637 -> 470 s, shuffle 5.61 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.89 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 2685 -> 1776 s, shuffle 33.71 -> 10.56 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 11.36 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 619 -> 390 s, shuffle 5.25 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.87 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -13,11 +13,19 @@ inside each task before the exchange.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotrip.functions import age_band, count_rows, exact_revenue
 from velotrip.schema import AGE_BANDS, OTHER_AGE_BAND
+from velotrip.session import bounded_broadcast, stored
+
+# Rentals of an account that are no burden to one task.  Few riders take more in
+# a year, but accounts of firms do.
+BUSY_ACCOUNT = 1_000
 
 
 def average_age(df: DataFrame) -> DataFrame:
@@ -105,7 +113,7 @@ def monthly_retention(df: DataFrame) -> DataFrame:
     )
 
 
-def journeys(rentals: DataFrame, pause_minutes: int = 10) -> DataFrame:
+def journeys(rentals: DataFrame, pause_minutes: int = 10, busy: int = BUSY_ACCOUNT) -> DataFrame:
     """Rentals of a rider that follow each other closely, joined into journeys.
 
     A rental belongs to the journey before it if it starts at most
@@ -114,41 +122,51 @@ def journeys(rentals: DataFrame, pause_minutes: int = 10) -> DataFrame:
     ``start_station`` is that of the rental that starts first (then: lowest
     id), ``end_station`` that of the one that ends last (then: highest id).
 
-    Rentals are first joined within a rider's day and then what is left over
-    all days, so an account with very many rentals is spread over its days.
+    All rentals of a rider meet in one task.  Those of an account with more than
+    ``busy`` are first joined within each day, and then what is left.
     """
-    ride = (
-        rentals.where("user_id IS NOT NULL AND end_time >= start_time")
-        .select("rental_id", "user_id", "start_time", "end_time", "start_station", "end_station")
-        .distinct()
-        .select(
-            "user_id",
-            F.to_date("start_time").alias("day"),
-            F.struct("start_time", "rental_id", "start_station").alias("first"),
-            F.struct("end_time", "rental_id", "end_station").alias("last"),
-            F.lit(1).cast("bigint").alias("rentals"),
-        )
+    rides = rentals.where("user_id IS NOT NULL AND end_time >= start_time").select(
+        "user_id",
+        F.to_date("start_time").alias("day"),
+        "start_time",
+        F.col("rental_id").alias("first_id"),
+        "start_station",
+        "end_time",
+        F.col("rental_id").alias("last_id"),
+        "end_station",
+        F.lit(1).cast("bigint").alias("rentals"),
     )
     pause = F.make_dt_interval(mins=F.lit(pause_minutes))
+    first, last = ["start_time", "first_id", "start_station"], ["end_time", "last_id", "end_station"]
 
     def joined(rides: DataFrame, *own: str) -> DataFrame:
-        in_order = Window.partitionBy(*own).orderBy("first")
-        latest_end = F.max("last.end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        begins = F.coalesce(F.col("first.start_time") > latest_end + pause, F.lit(False))
+        # Copies follow each other.
+        in_order = Window.partitionBy(*own).orderBy(*first, *last)
+        copy = reduce(and_, (F.col(c).eqNullSafe(F.lag(c).over(in_order)) for c in (*first, *last)))
+        latest_end = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        begins = F.coalesce(F.col("start_time") > latest_end + pause, F.lit(False))
         return (
-            rides.withColumn("begins", begins.cast("int"))
+            rides.withColumns({"begins": begins.cast("int"), "rentals": F.when(copy, 0).otherwise(F.col("rentals"))})
             .withColumn("journey", F.sum("begins").over(in_order))
             .groupBy(*own, "journey")
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rentals").alias("rentals"))
+            .agg(F.min(F.struct(*first)).alias("first"), F.max(F.struct(*last)).alias("last"), F.sum("rentals").alias("rentals"))
+            .select(*own, "first.*", "last.*", "rentals")
         )
 
-    return joined(joined(ride, "user_id", "day"), "user_id").select(
-        "user_id",
-        F.col("first.start_time").alias("journey_start"),
-        F.col("last.end_time").alias("journey_end"),
-        "rentals",
-        "first.start_station",
-        "last.end_station",
+    accounts = rides.groupBy("user_id").count().where(F.col("count") > busy).select("user_id")
+    accounts = bounded_broadcast(stored(accounts, "busy-accounts", True))
+    days = joined(rides.join(accounts, "user_id", "left_semi"), "user_id", "day")
+    return (
+        joined(rides.join(accounts, "user_id", "left_anti"), "user_id")
+        .union(joined(days.drop("day"), "user_id"))
+        .select(
+            "user_id",
+            F.col("start_time").alias("journey_start"),
+            F.col("end_time").alias("journey_end"),
+            "rentals",
+            "start_station",
+            "end_station",
+        )
     )
 
 
