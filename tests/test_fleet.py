@@ -113,6 +113,21 @@ def test_flow_audit(readings, register, rentals):
     assert got == [(0, 1, 2, 1, 2), (5, 0, 1, 0, -4)]
 
 
+def test_flow_audit_reads_the_docks_once(readings, register, rentals):
+    plan = docks.flow_audit(readings, register, rentals)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD[status_id") == 1
+
+
+def test_flow_audit_of_odd_readings(spark, register, rentals):
+    """Without a time a reading still begins a span, and a long span has all its trips."""
+    rows = [(1, None, 1, 3), (2, None, 1, 4), (3, ts("2024-05-01 08:00:00"), 1, 5), (4, ts("2024-05-03 00:00:00"), 1, 5)]
+    got = sorted(docks.flow_audit(spark.createDataFrame(rows, DOCK_STATUS_SCHEMA), register, rentals).collect(), key=lambda r: r.to_time)
+    assert [tuple(r) for r in got] == [
+        (1, None, ts("2024-05-01 08:00:00"), 4, 5, 0, 0, 1),
+        (1, ts("2024-05-01 08:00:00"), ts("2024-05-03 00:00:00"), 5, 5, 3, 1, 2),
+    ]
+
+
 def test_no_rows(readings, register, rentals):
     none = rentals.where("false")
     for made in (riders.journeys(none), fleet.bikes_in_use_daily(none), fleet.rebalancing_need(none)):

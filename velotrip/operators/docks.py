dock_flow_audit: read the docks once and sum trips where they meet a span

Symptom: The query shuffled 686 MB for 0.09 GB of input.
Evidence: Readings were grouped, exchanged and windowed twice, and trips were exchanged once more to sum those of one moment, which hardly ever has two.
Fix: The latest of equal readings is picked in the window that pairs them, and trips are counted straight from a left join with the spans. No new broadcast.
Effect: at 1 GB of input CPU 701 -> 385 s, shuffle 4.13 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.58 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 2433 -> 1487 s, shuffle 22.48 -> 14.12 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.44 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 673 -> 481 s, shuffle 4.13 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.58 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -18,13 +18,18 @@ from velotrip.operators.stations import name_key
 def reading_spans(readings: DataFrame, register: DataFrame) -> DataFrame:
     """One row per pair of successive readings of a station: ``station_id``,
     ``capacity``, ``start_time``, ``end_time``, ``bikes`` and ``bikes_after``."""
+    station = Window.partitionBy("station_id")
+    in_order = station.orderBy("start_time", "capacity", "status_id")
+    same_time, same_capacity = (F.lead(c).over(in_order).eqNullSafe(F.col(c)) for c in ("start_time", "capacity"))
     used = (
         readings.join(register.select("station_id", "capacity"), "station_id")
         .where("bikes_available BETWEEN 0 AND capacity")
-        .groupBy("station_id", "capacity", F.col("reported_at").alias("start_time"))
-        .agg(F.max_by("bikes_available", "status_id").alias("bikes"))
+        .select("station_id", "capacity", F.col("reported_at").alias("start_time"), F.col("bikes_available").alias("bikes"), "status_id")
+        .withColumn("replaced", same_time & same_capacity)
+        .where("NOT replaced")
+        .select("station_id", "capacity", "start_time", F.when(F.col("status_id").isNotNull(), F.col("bikes")).alias("bikes"))
     )
-    own = Window.partitionBy("station_id").orderBy("start_time")
+    own = station.orderBy("start_time")
     return (
         used.withColumn("end_time", F.lead("start_time").over(own))
         .withColumn("bikes_after", F.lead("bikes").over(own))
@@ -57,41 +62,35 @@ def flow_audit(readings: DataFrame, register: DataFrame, rentals: DataFrame) ->
     names match whatever their case and outer spaces; copies of a rental count
     once.
 
-    Trips are summed per station and moment and meet the spans of the same
-    station and date, so a busy station is spread over its dates.
+    Trips meet the spans of the same station and date, so a busy station is
+    spread over its dates.
     """
     spans = reading_spans(readings, register)
     trips = rentals.select("rental_id", "start_station", "start_time", "end_station", "end_time").distinct()
-    leaves = F.struct(name_key("start_station").alias("name"), F.col("start_time").alias("at"), F.lit(1).alias("left"), F.lit(0).alias("came"))
-    arrives = F.struct(name_key("end_station").alias("name"), F.col("end_time").alias("at"), F.lit(0).alias("left"), F.lit(1).alias("came"))
+    leaves = F.struct(name_key("start_station").alias("name"), F.col("start_time").alias("at"), F.lit(True).alias("leaves"))
+    arrives = F.struct(name_key("end_station").alias("name"), F.col("end_time").alias("at"), F.lit(False).alias("leaves"))
     moves = (
         trips.select(F.inline(F.array(leaves, arrives)))
-        .groupBy("name", "at")
-        .agg(F.sum("left").alias("left"), F.sum("came").alias("came"))
         .join(register.select("station_id", name_key("station_name").alias("name")), "name")
-        .select("station_id", F.to_date("at").alias("date"), "at", "left", "came")
+        .select("station_id", F.to_date("at").alias("date"), "at", "leaves")
     )
-    pieces = split_at_midnight(spans.withColumn("from_time", F.col("start_time")), "date")
-    explained = (
-        pieces.join(moves, ["station_id", "date"])
-        .where("at >= start_time AND at < end_time")
-        .groupBy("station_id", "from_time")
-        .agg(F.sum("left").alias("departures"), F.sum("came").alias("arrivals"))
+    span = ["station_id", "from_time", "to_time", "bikes_before", "bikes_after"]
+    # A span without a start has no trips, but a row in the result.
+    start = F.least("start_time", F.col("end_time") - F.expr("INTERVAL '0.000001' SECOND"))
+    pieces = split_at_midnight(
+        spans.withColumns({"from_time": F.col("start_time"), "to_time": F.col("end_time"), "start_time": start}), "date"
+    ).withColumnRenamed("bikes", "bikes_before")
+    during = (
+        (pieces["station_id"] == moves["station_id"])
+        & (pieces["date"] == moves["date"])
+        & (moves["at"] >= pieces["from_time"])
+        & (moves["at"] < pieces["to_time"])
     )
     return (
-        spans.withColumnsRenamed({"start_time": "from_time", "end_time": "to_time", "bikes": "bikes_before"})
-        .join(explained, ["station_id", "from_time"], "left")
-        .fillna(0, ["departures", "arrivals"])
-        .select(
-            "station_id",
-            "from_time",
-            "to_time",
-            "bikes_before",
-            "bikes_after",
-            "departures",
-            "arrivals",
-            (F.col("bikes_after") - F.col("bikes_before") - F.col("arrivals") + F.col("departures")).alias("unexplained"),
-        )
+        pieces.join(moves, during, "left")
+        .groupBy(*(pieces[c] for c in span))
+        .agg(F.count_if("leaves").alias("departures"), F.count_if(~F.col("leaves")).alias("arrivals"))
+        .withColumn("unexplained", F.col("bikes_after") - F.col("bikes_before") - F.col("arrivals") + F.col("departures"))
     )
 
 
